@@ -423,3 +423,26 @@ def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_lc_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approximate.approx_lc_lag_quantiles(_shipment(spark, source_dir))
+
+
+# Scorecard.
+
+
+def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One headline KPI per report rated On Target, Watch or At Risk against
+    the example cut-offs."""
+    from tradelens.operators import scorecard
+
+    x = _x(spark, source_dir)
+    shipment = silver.silver_shipment(x.trading)
+    landed = costs.landed_cost(x.shipment_costs, x.trading)
+    factors = risk.risk_factors(x.trading, x.logistics, silver.silver_product_hs(x.product_master), x.risk_positions)
+    headlines = scorecard.headline_kpis(
+        documents.document_completion_pct(x.logistics),
+        shipments.shipment_monitoring_kpis(shipment, x.logistics),
+        classification.hs_coverage_kpis(silver.silver_product_hs(x.product_master)),
+        costs.duty_exposure_kpis(landed),
+        fta.fta_coo_kpis(fta.fta_eligibility(landed, x.logistics)),
+        risk.risk_kpis(risk.scored_risk(factors), x.risk_positions),
+    )
+    return scorecard.kpi_scorecard(headlines)

@@ -40,8 +40,9 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as delimited text with a header line.
 
     Fields holding the delimiter, a quote or a line break are quoted; a null
-    is an empty field and an empty string is ``""``, so a reader with the
-    same header gets the same rows back. Each task writes its own part file.
+    is an empty field, an empty text is ``""`` and surrounding blanks are
+    kept, so ``read_delimited`` with the same header gets the same rows back.
+    Each task writes its own part file.
     """
     (
         df.write.mode("overwrite")
@@ -49,6 +50,28 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", False)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
+# Read-side marker for "no value": an unquoted empty field becomes this
+# marker and then null, while a quoted ``""`` stays an empty text.
+_NULL_MARKER = "\u0001NULL\u0001"
+
+
+def read_delimited(spark, path: str, schema: str, sep: str = ",") -> DataFrame:
+    """Read text written by ``write_delimited`` with its header and ``schema``."""
+    return (
+        spark.read.option("header", True)
+        .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", _NULL_MARKER)
+        .schema(schema)
         .csv(path)
     )
