@@ -1,0 +1,100 @@
+"""Silver layer, gold reports, risk export and bundle: outputs, reruns and
+round trips."""
+
+import glob
+import json
+import os
+
+from tests.compare import as_rows
+from tests.conftest import data_dir
+from tradelens.plans import pipeline, queries
+from tradelens.sources import read_extract
+
+
+def test_silver_layer_writes_ten_tables_and_reruns_cleanly(spark, scratch):
+    source = os.path.join(data_dir(), "odd")
+    out = os.path.join(scratch, "silver")
+    first = {r.table_name: r.row_count for r in pipeline.build_silver_layer(spark, source, out).collect()}
+    second = {r.table_name: r.row_count for r in pipeline.build_silver_layer(spark, source, out).collect()}
+    assert first == second and len(first) == 10
+    trading_rows = spark.read.parquet(os.path.join(source, "trading.parquet")).count()
+    assert first["silver_contract"] == first["silver_shipment"] == first["silver_invoice"] == trading_rows
+    hs = spark.read.parquet(os.path.join(out, "silver_product_hs"))
+    assert dict(hs.dtypes)["commodity_code_hs"] == "string"
+    codes = {r.commodity_code_hs for r in hs.collect() if r.commodity_code_hs}
+    assert any(c.endswith("0") for c in codes)
+
+
+def test_csv_extracts_read_by_name_keep_text(spark, scratch):
+    source = os.path.join(data_dir(), "sf0.001")
+    product = spark.read.parquet(os.path.join(source, "product_master.parquet"))
+    # Reverse the column order: columns must bind by name, not position.
+    csv_dir = os.path.join(scratch, "product_csv")
+    product.select(*reversed(product.columns)).coalesce(1).write.option("header", True).csv(csv_dir)
+    back = read_extract(spark, csv_dir, "product_master", "csv")
+    assert back.columns == product.columns
+    original = {r.material_code: r.commodity_code_hs for r in product.collect()}
+    assert {r.material_code: r.commodity_code_hs for r in back.collect() if r.commodity_code_hs} == {
+        k: v for k, v in original.items() if v
+    }
+
+
+def test_gold_reports_write_summaries_details_and_export(spark, scratch):
+    source = os.path.join(data_dir(), "sf0.001")
+    out = os.path.join(scratch, "gold")
+    counts = {r.report: r.detail_rows for r in pipeline.build_gold_reports(spark, source, out).collect()}
+    assert set(counts) == set(pipeline.REPORTS)
+    assert counts["trade_overview"] == 0 and counts["duty_exposure"] == 0
+    assert counts["trade_risk_score"] == queries.risk_score_detail(spark, source).count()
+    for report in pipeline.REPORTS:
+        files = glob.glob(os.path.join(out, report, "summary", "part-*"))
+        assert len(files) == 1
+        lines = open(files[0]).read().splitlines()
+        assert len(lines) == 1
+        json.loads(lines[0])
+    risk_doc = json.loads(open(glob.glob(os.path.join(out, "trade_risk_score", "summary", "part-*"))[0]).read())
+    assert [b["rag"] for b in risk_doc["rag_distribution"]] == ["Green", "Amber", "Red"]
+    duty = json.loads(open(glob.glob(os.path.join(out, "duty_exposure", "summary", "part-*"))[0]).read())
+    assert "label" in duty
+    detail = spark.read.json(os.path.join(out, "shipment_bl_monitoring", "detail"))
+    assert detail.count() == counts["shipment_bl_monitoring"]
+    # Rerunning replaces every output instead of adding to it.
+    again = {r.report: r.detail_rows for r in pipeline.build_gold_reports(spark, source, out).collect()}
+    assert again == counts
+    assert spark.read.json(os.path.join(out, "shipment_bl_monitoring", "detail")).count() == counts["shipment_bl_monitoring"]
+
+
+def test_gold_summary_keeps_null_fields(spark, scratch):
+    source = os.path.join(data_dir(), "sf0.001")
+    out = os.path.join(scratch, "gold")
+    pipeline.build_gold_reports(spark, source, out).collect()
+    doc = json.loads(open(glob.glob(os.path.join(out, "customs_document_compliance", "summary", "part-*"))[0]).read())
+    assert set(doc["doc_completion_pct"]) == {
+        "k2", "k2_chit", "customs_release", "customs_official_receipt", "certificate_of_origin",
+        "bill_of_lading", "shipment_tender", "loi",
+    }
+
+
+def test_risk_export_round_trips(spark, scratch):
+    source = os.path.join(data_dir(), "odd")
+    out = os.path.join(scratch, "risk.csv")
+    back = pipeline.risk_detail_export(spark, source, out)
+    want = queries.risk_factors(spark, source)
+    assert back.columns[:17] == want.columns
+    assert back.columns[17:] == ["risk_score", "rag"]
+    assert as_rows(back.drop("risk_score", "rag").collect()) == as_rows(want.collect())
+    header = open(sorted(glob.glob(os.path.join(out, "part-*")))[0]).readline().strip()
+    assert header.split(",") == back.columns
+
+
+def test_bundle_holds_all_reports(spark, scratch):
+    source = os.path.join(data_dir(), "sf0.001")
+    out = os.path.join(scratch, "bundle")
+    rows = pipeline.build_report_bundle(spark, source, out, generated_at="2026-08-06").collect()
+    assert sorted(r.report for r in rows) == sorted(pipeline.REPORTS)
+    files = glob.glob(os.path.join(out, "bundle", "part-*"))
+    assert len(files) == 1
+    doc = json.loads(open(files[0]).read())
+    assert doc["generated_at"] == "2026-08-06"
+    assert set(doc) - {"generated_at"} == set(pipeline.REPORTS)
+    assert doc["trade_overview"]["total_contracts"] > 0

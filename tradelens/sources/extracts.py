@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tradelens.schemas import EXTRACTS
 
@@ -43,15 +43,10 @@ def read_extract(
     """
     schema = EXTRACTS[table]
     if fmt == "csv":
-        text_schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
-        raw = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("enforceSchema", False)
-            .schema(text_schema)
-            .csv(path)
-        )
+        # No schema is given to the reader: every column comes in as text
+        # named by the header line, and the declared types are applied by
+        # name afterwards, so the column order of the file does not matter.
+        raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
         return _typed(raw, schema, lenient=True)
     raw = spark.read.format(fmt).load(path)
     return _typed(raw, schema, lenient=False)
