@@ -1,8 +1,9 @@
 """Approximate distinct counts and lag quantiles for very large extracts.
 
-Both run as mergeable sketches (HyperLogLog++ and a quantile summary) in a
-single aggregate, so their cost stays one scan however many distinct values
-or rows there are.
+Both run as mergeable sketches (HyperLogLog and a quantile summary) in a
+single aggregate, so their cost stays one scan and one small merge however
+many distinct values or rows there are; no exact distinct set is ever
+shuffled.
 """
 
 from __future__ import annotations
@@ -10,17 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_RELATIVE_SD = 0.01
+# HLL sketch size: 2^16 buckets give a relative standard error near 0.4%.
+DEFAULT_LG_CONFIG_K = 16
 DEFAULT_QUANTILES = [0.5, 0.9, 0.99]
 DEFAULT_ACCURACY = 10000
 
 
-def approx_distinct_counts(trading: DataFrame, rsd: float = DEFAULT_RELATIVE_SD) -> DataFrame:
+def distinct_estimate(col: str, lg_config_k: int = DEFAULT_LG_CONFIG_K):
+    """Estimated number of distinct non-null values of ``col``.
+
+    Each task updates a DataSketches HLL sketch and the final step merges
+    the sketches; the sketch itself (``hll_sketch_agg``) can also be stored
+    and merged later with ``hll_union_agg`` to count across extracts.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
+
+
+def approx_distinct_counts(trading: DataFrame, lg_config_k: int = DEFAULT_LG_CONFIG_K) -> DataFrame:
     """Estimated distinct contracts, counterparties and products traded."""
     return trading.agg(
-        F.approx_count_distinct("contract_ref", rsd).cast("double").alias("approx_contracts"),
-        F.approx_count_distinct("counterparty_id", rsd).cast("double").alias("approx_counterparties"),
-        F.approx_count_distinct("product", rsd).cast("double").alias("approx_products"),
+        distinct_estimate("contract_ref", lg_config_k).alias("approx_contracts"),
+        distinct_estimate("counterparty_id", lg_config_k).alias("approx_counterparties"),
+        distinct_estimate("product", lg_config_k).alias("approx_products"),
     )
 
 
