@@ -16,5 +16,8 @@ def parse_iso_date(col: Column | str) -> Column:
     The shape check keeps the parser from accepting one-digit months or days;
     ``try_to_date`` returns null instead of raising under ANSI mode.
     """
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    if isinstance(col, str):
+        t = "trim(`" + col.replace("`", "``") + "`)"
+        return F.expr(f"CASE WHEN {t} RLIKE '{ISO_DATE_SHAPE}' THEN try_to_date({t}, 'yyyy-MM-dd') END")
+    c = F.trim(col)
     return F.when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ["", "N/A", "NA", "NULL", "NaN", "None"]
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+_TOKEN_LIST = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def null_if_token(col: Column | str) -> Column:
     """The text itself, or null when it is null or one of ``NULL_TOKENS``."""
-    c = _c(col)
-    return F.when(~c.isin(NULL_TOKENS), c)
+    if isinstance(col, str):
+        n = sql_name(col)
+        return F.expr(f"CASE WHEN {n} NOT IN ({_TOKEN_LIST}) THEN {n} END")
+    return F.when(~col.isin(NULL_TOKENS), col)
 
 
 def is_present(col: Column | str) -> Column:
@@ -25,10 +31,13 @@ def is_present(col: Column | str) -> Column:
 
     A blank ``' '`` or a tab counts as present.
     """
-    c = _c(col)
-    return F.coalesce(~c.isin(NULL_TOKENS), F.lit(False))
+    if isinstance(col, str):
+        return F.expr(f"coalesce({sql_name(col)} NOT IN ({_TOKEN_LIST}), false)")
+    return F.coalesce(~col.isin(NULL_TOKENS), F.lit(False))
 
 
 def blank_if_null(col: Column | str) -> Column:
     """The text, with null shown as ``''``."""
-    return F.coalesce(_c(col), F.lit(""))
+    if isinstance(col, str):
+        return F.expr(f"coalesce({sql_name(col)}, '')")
+    return F.coalesce(col, F.lit(""))

@@ -18,10 +18,11 @@ from tradelens.schemas import EXTRACTS
 
 
 def _typed(df: DataFrame, schema: StructType, lenient: bool) -> DataFrame:
+    found = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
-        if df.schema[f.name].dataType != f.dataType:
+        if found[f.name] != f.dataType:
             # Text sources carry every value as a string; a value that does not
             # fit the declared type becomes null instead of failing the scan.
             c = c.try_cast(f.dataType) if lenient else c.cast(f.dataType)
@@ -48,6 +49,11 @@ def read_extract(
         # name afterwards, so the column order of the file does not matter.
         raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
         return _typed(raw, schema, lenient=True)
+    if fmt == "parquet":
+        # Parquet resolves the requested columns by name, so handing the
+        # declared schema to the reader binds by name without inferring
+        # the schema from file footers first.
+        return spark.read.schema(schema).parquet(path)
     raw = spark.read.format(fmt).load(path)
     return _typed(raw, schema, lenient=False)
 
