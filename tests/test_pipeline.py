@@ -98,3 +98,22 @@ def test_bundle_holds_all_reports(spark, scratch):
     assert doc["generated_at"] == "2026-08-06"
     assert set(doc) - {"generated_at"} == set(pipeline.REPORTS)
     assert doc["trade_overview"]["total_contracts"] > 0
+
+
+def test_grouping_set_breakdowns_equal_stand_alone_operators(spark):
+    from tradelens.operators import overview
+    from tradelens.sources import Extracts
+
+    trading = Extracts(spark, os.path.join(data_dir(), "odd")).trading
+    got = overview.breakdowns_from_groups(overview.overview_groups(trading))
+    want = {
+        "by_product": overview.value_by_product(trading),
+        "by_counterparty": overview.top_counterparties_by_value(trading),
+        "by_incoterm": overview.contracts_by_incoterm(trading),
+        "by_port": overview.top_ports_by_volume(trading),
+        "payment_term_mix": overview.payment_term_mix(trading),
+        "monthly_value": overview.monthly_contract_value(trading),
+    }
+    for name, df in want.items():
+        assert got[name].columns == df.columns, name
+        assert [tuple(r) for r in got[name].collect()] == [tuple(r) for r in df.collect()], name

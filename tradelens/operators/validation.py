@@ -87,28 +87,20 @@ def date_parse_failures(trading: DataFrame, product_master: DataFrame) -> DataFr
 
 
 def _key_profile(df: DataFrame, table: str, key: str) -> DataFrame:
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    key_stats = per_key.select(
-        F.col("_n").alias("_rows"),
-        F.col(key).isNotNull().alias("_keyed"),
-        (F.col(key).isNotNull() & (F.col("_n") > 1)).alias("_repeated"),
-        F.lit(None).cast("long").alias("_distinct_rows"),
-    )
-    whole_rows = df.distinct().select(
-        F.lit(None).cast("long").alias("_rows"),
-        F.lit(None).cast("boolean").alias("_keyed"),
-        F.lit(None).cast("boolean").alias("_repeated"),
-        F.lit(1).cast("long").alias("_distinct_rows"),
-    )
-    return key_stats.unionByName(whole_rows).agg(
+    # Count each distinct whole row, then roll those counts up per key: one
+    # scan, and both aggregates combine map-side, so a heavily repeated row
+    # or key reaches the shuffle once per task.
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_row.groupBy(key).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
+    return per_key.agg(
         F.lit(table).alias("table_name"),
         F.lit(key).alias("key_column"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.count_if("_keyed").alias("distinct_keys"),
-        F.count_if("_repeated").alias("repeated_keys"),
-        (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_distinct_rows"), F.lit(0)))
-        .cast("bigint")
-        .alias("exact_repeat_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.count(key).alias("distinct_keys"),
+        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
+        (F.coalesce(F.sum("_n"), F.lit(0)) - F.coalesce(F.sum("_rows"), F.lit(0))).cast("bigint").alias(
+            "exact_repeat_rows"
+        ),
     )
 
 
@@ -116,8 +108,8 @@ def repeated_key_counts(tables: list[tuple[str, str, DataFrame]]) -> DataFrame:
     """Per (table, key, frame): rows, distinct keys, keys on more than one
     row, and rows that exactly repeat another row.
 
-    Both counts come from partial aggregates (per key and per whole row), so
-    a hot key or a heavily repeated row is combined in the map tasks.
+    Whole rows are counted first and the counts rolled up per key, so each
+    table is scanned once.
     """
     return reduce(DataFrame.unionByName, [_key_profile(df, t, k) for t, k, df in tables])
 
