@@ -85,3 +85,34 @@ def hs_code_detail(product_hs: DataFrame) -> DataFrame:
         _bool_text("has_hs_code").alias("has_hs_code"),
         _bool_text("hs_expired").alias("hs_expired"),
     )
+
+
+def expired_hs_in_use(trading: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Shipment rows whose product's HS code had expired before the BL date.
+
+    The tariff lookup prices every shipment with the master's current code
+    regardless of its validity; these rows were shipped under a code whose
+    validity had already ended, and need reclassification review.
+    """
+    from tradelens.functions import null_if_token, parse_iso_date
+
+    codes = product_master.select(
+        "material_code",
+        null_if_token("commodity_code_hs").alias("hs_code"),
+        parse_iso_date("hs_valid_to").alias("hs_valid_to"),
+    ).where(F.col("hs_code").isNotNull() & F.col("hs_valid_to").isNotNull())
+    shipped = trading.select("shipment_id", "material_code", "product", parse_iso_date("bl_date").alias("bl_date"))
+    return (
+        shipped.where(F.col("bl_date").isNotNull())
+        .join(codes, "material_code", "inner")
+        .where(F.col("hs_valid_to") < F.col("bl_date"))
+        .select(
+            "shipment_id",
+            "material_code",
+            "product",
+            "hs_code",
+            "hs_valid_to",
+            "bl_date",
+            F.datediff("bl_date", "hs_valid_to").alias("days_after_expiry"),
+        )
+    )

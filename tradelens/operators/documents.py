@@ -99,3 +99,22 @@ def document_compliance_kpis(logistics: DataFrame) -> DataFrame:
         F.coalesce(F.sum(missing_cells()), F.lit(0)).cast("bigint").alias("missing_document_count"),
         F.count_if(_mismatch()).alias("sap_complete_lct_open_count"),
     )
+
+
+def document_backlog_by_gate(logistics: DataFrame) -> DataFrame:
+    """Per stage gate (blank gate its own group): rows, rows missing at least
+    one core customs document and the number of missing core documents,
+    showing where shipments stall for paperwork."""
+    from tradelens.functions import CORE_DOCUMENT_FLAGS
+
+    missing = sum((F.when(F.col(c) == "N", 1).otherwise(0) for c in CORE_DOCUMENT_FLAGS), F.lit(0))
+    return (
+        logistics.select(blank_if_null("stage_gate").alias("stage_gate"), missing.alias("_missing"))
+        .groupBy("stage_gate")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("_missing") > 0).alias("rows_missing_core_documents"),
+            F.sum("_missing").cast("bigint").alias("missing_core_documents"),
+        )
+        .orderBy("stage_gate")
+    )

@@ -39,7 +39,11 @@ DETAIL_COLUMNS = ["shipment_id", "contract_ref", "counterparty_name", "product",
 
 
 def risk_factors(
-    trading: DataFrame, logistics: DataFrame, product_hs: DataFrame, risk_positions: DataFrame
+    trading: DataFrame,
+    logistics: DataFrame,
+    product_hs: DataFrame,
+    risk_positions: DataFrame,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Trading rows with the score inputs looked up; unmatched rows are kept.
 
@@ -48,9 +52,11 @@ def risk_factors(
     (never multiplies) and the limit utilisation by ``contract_ref``
     (repeated positions multiply). Three lookups on three different keys;
     adaptive execution broadcasts the small sides and splits skewed
-    partitions of the rest.
+    partitions of the rest. ``carry`` names further trading columns to keep
+    after the factor columns, such as ``shipment_month`` for trends.
     """
-    base = trading.select(*[null_if_token(c).alias(c) for c in FACTOR_COLUMNS[:7]])
+    extra = list(carry or [])
+    base = trading.select(*[null_if_token(c).alias(c) for c in FACTOR_COLUMNS[:7]], *extra)
     flags = logistics.select("shipment_id", *[blank_if_null(c).alias(c) for c in TRACKED_FLAGS])
     hs = classification_by_name(product_hs)
     limits = risk_positions.select("contract_ref", "limit_utilisation_pct")
@@ -58,7 +64,7 @@ def risk_factors(
         base.join(flags, "shipment_id", "left")
         .join(hs, "product", "left")
         .join(limits, "contract_ref", "left")
-        .select(*FACTOR_COLUMNS)
+        .select(*FACTOR_COLUMNS, *extra)
     )
 
 
@@ -170,3 +176,65 @@ def risk_kpis(scored: DataFrame, risk_positions: DataFrame, limit_pct: float = D
         F.count_if("_red").alias("high_risk_shipment_count"),
         F.count_if("_near").alias("near_limit_contracts"),
     )
+
+
+def monthly_rag_trend(scored: DataFrame) -> DataFrame:
+    """Scored rows per shipment month and band, with the Red share in
+    percent, to show whether trade risk is improving. Needs ``scored`` built
+    with ``shipment_month`` carried; months compare as text."""
+    counts = (
+        scored.where(F.col("shipment_month").isNotNull())
+        .groupBy("shipment_month")
+        .agg(
+            *[F.count_if(F.col("rag") == b).alias(b.lower()) for b in BANDS],
+            F.count(F.lit(1)).alias("scored"),
+        )
+    )
+    from tradelens.functions import ratio, round_half_even
+
+    return counts.withColumn(
+        "red_pct", round_half_even(ratio(F.col("red"), F.col("scored")) * F.lit(100.0), 1)
+    ).orderBy("shipment_month")
+
+
+def counterparty_limit_exposure(
+    trading: DataFrame, risk_positions: DataFrame, limit_pct: float = DEFAULT_LIMIT_PCT
+) -> DataFrame:
+    """Per counterparty id: contract value and rows traded, risk positions,
+    positions at or above the limit threshold and the highest utilisation.
+
+    Trading and position rows are stacked and grouped once by counterparty
+    id, so the two extracts are never joined and a counterparty with a large
+    share of rows is combined map-side.
+    """
+    from tradelens.functions import round_half_even
+
+    from_trading = trading.select(
+        "counterparty_id",
+        F.col("invoice_amount_usd").alias("_value"),
+        F.lit(1).alias("_trade"),
+        F.lit(None).cast("int").alias("_position"),
+        F.lit(None).cast("boolean").alias("_near"),
+        F.lit(None).cast("double").alias("_util"),
+    )
+    from_positions = risk_positions.select(
+        "counterparty_id",
+        F.lit(None).cast("double").alias("_value"),
+        F.lit(None).cast("int").alias("_trade"),
+        F.lit(1).alias("_position"),
+        near_limit_condition(limit_pct).alias("_near"),
+        F.col("limit_utilisation_pct").alias("_util"),
+    )
+    return (
+        from_trading.unionByName(from_positions)
+        .where(F.col("counterparty_id").isNotNull())
+        .groupBy("counterparty_id")
+        .agg(
+            round_half_even(F.coalesce(F.sum("_value"), F.lit(0.0)), 2).alias("contract_value_usd"),
+            F.count("_trade").alias("shipment_rows"),
+            F.count("_position").alias("positions"),
+            F.count_if("_near").alias("near_limit_positions"),
+            F.max("_util").alias("max_utilisation_pct"),
+        )
+        .orderBy(F.col("near_limit_positions").desc(), F.col("contract_value_usd").desc(), "counterparty_id")
+    )

@@ -446,3 +446,32 @@ def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         risk.risk_kpis(risk.scored_risk(factors), x.risk_positions),
     )
     return scorecard.kpi_scorecard(headlines)
+
+
+# Further monitoring views.
+
+
+def monthly_rag_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Red/Amber/Green counts and Red share per shipment month."""
+    x = _x(spark, source_dir)
+    factors = risk.risk_factors(
+        x.trading, x.logistics, silver.silver_product_hs(x.product_master), x.risk_positions, carry=["shipment_month"]
+    )
+    return risk.monthly_rag_trend(risk.scored_risk(factors))
+
+
+def expired_hs_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment rows shipped after their product's HS code expired."""
+    x = _x(spark, source_dir)
+    return classification.expired_hs_in_use(x.trading, x.product_master)
+
+
+def counterparty_limit_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contract value and risk-limit use per counterparty id."""
+    x = _x(spark, source_dir)
+    return risk.counterparty_limit_exposure(x.trading, x.risk_positions)
+
+
+def document_backlog_by_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing core customs documents per stage gate."""
+    return documents.document_backlog_by_gate(_x(spark, source_dir).logistics)
