@@ -81,3 +81,21 @@ def test_rag_stream_matches_batch(spark):
     got = streams.streaming_rag_distribution(spark, source)
     want = queries.rag_distribution(spark, source)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    source = os.path.join(data_dir(), "odd")
+    trading = Extracts(spark, source).trading
+    parts = _split(spark, trading, os.path.join(scratch, "parts"), 3)
+    inbox = os.path.join(scratch, "inbox")
+    target, checkpoint = running.job_paths(os.path.join(scratch, "job"))
+    want = as_rows(validation.latest_shipment_versions(trading).collect())
+    for n, part in enumerate(parts):
+        _arrive(spark, part, inbox, n)
+        stream = spark.readStream.schema(trading.schema).parquet(os.path.join(inbox, "*"))
+        upsert.run_upsert(stream, target, checkpoint)
+        if n == 1:
+            assert upsert.compact(spark, target)
+    assert as_rows(upsert.current_shipments(spark, target).collect()) == want
+    upsert.compact(spark, target)
+    assert as_rows(upsert.current_shipments(spark, target).collect()) == want

@@ -67,9 +67,9 @@ def limit_utilisation(
     row: position over limit in percent, capped, one decimal.
 
     The semi join keeps each position row once however many open rows its
-    contract has. A null ratio stays null rather than becoming the cap.
+    contract has; open contracts are reduced to distinct references first. A null ratio stays null rather than becoming the cap.
     """
-    open_contracts = trading.where(F.col("status") == "Open").select("contract_ref")
+    open_contracts = trading.where(F.col("status") == "Open").select("contract_ref").distinct()
     raw = ratio(F.col("open_position_usd"), F.col("limit_usd")) * F.lit(100.0)
     capped = F.when(raw > F.lit(float(cap)), F.lit(float(cap))).otherwise(raw)
     return risk_positions.join(open_contracts, "contract_ref", "left_semi").select(

@@ -115,8 +115,12 @@ def repeated_key_counts(tables: list[tuple[str, str, DataFrame]]) -> DataFrame:
 
 
 def unmatched_count(left: DataFrame, right: DataFrame, left_key: str, right_key: str, name: str) -> DataFrame:
-    """Rows of ``left`` whose key has no partner in ``right``; a null key never matches."""
-    partners = right.select(F.col(right_key).alias("_partner")).where(F.col("_partner").isNotNull())
+    """Rows of ``left`` whose key has no partner in ``right``; a null key never matches.
+
+    The partner side is reduced to distinct keys first (combined map-side),
+    so a key repeated on many rows costs one row per task in the join.
+    """
+    partners = right.select(F.col(right_key).alias("_partner")).where(F.col("_partner").isNotNull()).distinct()
     orphans = left.select(left_key).join(partners, F.col(left_key) == F.col("_partner"), "left_anti")
     return orphans.agg(F.lit(name).alias("relationship"), F.count(F.lit(1)).alias("unmatched_rows"))
 

@@ -11,13 +11,22 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # partition counts from runtime sizes, splits skewed join partitions (one
 # counterparty or product can hold a large share of all rows) and turns a join
-# into a broadcast only when the measured side is under the threshold.
+# into a broadcast only when the measured side is under its threshold. Before
+# execution, a side is broadcast only when its estimated size is under
+# ``spark.sql.autoBroadcastJoinThreshold``; the compression factor scales
+# Parquet file sizes to their decoded size, so a compressed file that would
+# expand past the threshold in memory is not broadcast. Everything larger is
+# joined by sort-merge. Shuffle partitions are coalesced towards the advisory
+# size, so ``spark.sql.shuffle.partitions`` can be set high for the largest
+# shuffle without leaving small stages with thousands of tiny tasks.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
-    "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.sources.fileCompressionFactor": "4.0",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",

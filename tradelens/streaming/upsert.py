@@ -3,26 +3,34 @@
 Each micro-batch is reduced to the newest row per shipment and written to
 its own folder ``changes/batch=<id>``; a replayed batch overwrites exactly
 that folder, so a restart never doubles or loses a shipment. The current
-table is the newest row per shipment across all change folders, so a late
-row older than the one already held never rolls a shipment back, whatever
-order or batch split the rows arrive in. ``compact`` folds the change
-folders into one base table when they grow numerous.
+table is the newest row per shipment across the latest compacted base and
+the change folders after it, so a late row older than the one already held
+never rolls a shipment back, whatever order or batch split the rows arrive
+in. ``compact`` folds the changes into a new base so reads stay bounded as
+batches accumulate; older folders are left in place for the owner of the
+storage to expire.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.operators.validation import latest_shipment_versions
 from tradelens.schemas import TRADING
 
-
 def changes_path(target: str) -> str:
     return os.path.join(target, "changes")
 
 
+def base_path(target: str) -> str:
+    return os.path.join(target, "base")
+
+
 def run_upsert(
     trading_stream: DataFrame,
     target: str,
@@ -52,7 +60,47 @@ def run_upsert(
     return query
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a folder of partition-style sub-folders, or None if it does not exist yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def current_shipments(spark: SparkSession, target: str) -> DataFrame:
-    """The current-shipment table: newest row per shipment over all changes."""
-    changes = spark.read.schema(TRADING).parquet(os.path.join(changes_path(target), "batch=*"))
-    return latest_shipment_versions(changes)
+    """The current-shipment table: newest row per shipment over the latest
+    compacted base and the change folders written after it.
+
+    Change folders are ``batch=<id>`` partitions, so the ``batch > upto``
+    filter prunes folders already folded into the base without listing them.
+    """
+    columns = TRADING.fieldNames()
+    changes = _read(spark, changes_path(target))
+    base = _read(spark, base_path(target))
+    parts = []
+    if base is not None:
+        upto = base.agg(F.max("upto")).first()[0]
+        parts.append(base.where(F.col("upto") == upto).select(*columns))
+        if changes is not None:
+            changes = changes.where(F.col("batch") > upto)
+    if changes is not None:
+        parts.append(changes.select(*columns))
+    if not parts:
+        return spark.createDataFrame([], TRADING)
+    return latest_shipment_versions(reduce(DataFrame.unionByName, parts))
+
+
+def compact(spark: SparkSession, target: str) -> str:
+    """Write the current table as a new base covering every change so far;
+    later reads start from it instead of replaying all change folders."""
+    changes = _read(spark, changes_path(target))
+    if changes is None:
+        return ""
+    upto = changes.agg(F.max("batch")).first()[0]
+    path = os.path.join(base_path(target), f"upto={upto}")
+    current_shipments(spark, target).write.mode("overwrite").parquet(path)
+    return path
+
+
+__all__ = ["compact", "current_shipments", "run_upsert"]
