@@ -79,3 +79,31 @@ def fta_opportunity_by_country(eligibility: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("potential_saving_usd").desc_nulls_last(), "discharge_country")
     )
+
+
+def savings_summary(eligibility: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Both saving totals side by side: the scheme-based potential saving of
+    ``fta_eligibility`` rows and the unclaimed saving priced from the tariff
+    masters (``tariff_lookup`` rows). They answer different questions and
+    need not agree. The two row sets are stacked and reduced by one aggregate.
+    """
+    from tradelens.operators import tariffs
+
+    scheme_rows = eligibility.select(
+        F.when(F.col("fta_eligible"), F.col("potential_saving_usd")).alias("_potential"),
+        F.col("fta_eligible").alias("_eligible"),
+        F.lit(None).cast("double").alias("_unclaimed"),
+        F.lit(None).cast("boolean").alias("_available"),
+    )
+    tariff_rows = lookup.select(
+        F.lit(None).cast("double").alias("_potential"),
+        F.lit(None).cast("boolean").alias("_eligible"),
+        tariffs.saving_amount().alias("_unclaimed"),
+        (tariffs.availability() == "Yes").alias("_available"),
+    )
+    return scheme_rows.unionByName(tariff_rows).agg(
+        round_half_even(F.coalesce(F.sum("_potential"), F.lit(0.0)), 2).alias("total_potential_saving_usd"),
+        round_half_even(F.coalesce(F.sum("_unclaimed"), F.lit(0.0)), 2).alias("total_saving_opportunity_usd"),
+        F.count_if("_eligible").alias("fta_eligible_shipments"),
+        F.count_if("_available").alias("shipments_fta_available"),
+    )

@@ -267,32 +267,7 @@ def fta_savings_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     x = _x(spark, source_dir)
     eligibility = fta.fta_eligibility(costs.landed_cost(x.shipment_costs, x.trading), x.logistics)
     lookup = tariffs.tariff_lookup(x.trading, x.product_master, x.logistics, x.mfn_rates, x.fta_rates)
-    return fta_summary(eligibility, lookup)
-
-
-def fta_summary(eligibility: DataFrame, lookup: DataFrame) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from tradelens.functions import round_half_even
-
-    scheme_rows = eligibility.select(
-        F.when(F.col("fta_eligible"), F.col("potential_saving_usd")).alias("_potential"),
-        F.col("fta_eligible").alias("_eligible"),
-        F.lit(None).cast("double").alias("_unclaimed"),
-        F.lit(None).cast("boolean").alias("_available"),
-    )
-    tariff_rows = lookup.select(
-        F.lit(None).cast("double").alias("_potential"),
-        F.lit(None).cast("boolean").alias("_eligible"),
-        tariffs.saving_amount().alias("_unclaimed"),
-        (tariffs.availability() == "Yes").alias("_available"),
-    )
-    return scheme_rows.unionByName(tariff_rows).agg(
-        round_half_even(F.coalesce(F.sum("_potential"), F.lit(0.0)), 2).alias("total_potential_saving_usd"),
-        round_half_even(F.coalesce(F.sum("_unclaimed"), F.lit(0.0)), 2).alias("total_saving_opportunity_usd"),
-        F.count_if("_eligible").alias("fta_eligible_shipments"),
-        F.count_if("_available").alias("shipments_fta_available"),
-    )
+    return fta.savings_summary(eligibility, lookup)
 
 
 # Trade risk score.

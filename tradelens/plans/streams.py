@@ -41,7 +41,7 @@ def streaming_rag_distribution(spark: SparkSession, source_dir: str) -> DataFram
     stream = extract_stream(spark, extract_file(source_dir, "trading"), "trading")
     aggregate = running.rag_count_aggregate(stream, x.logistics, x.product_master, x.risk_positions)
     running.run_complete_aggregate(aggregate, table, checkpoint)
-    return running.rag_distribution_from_counts(spark, spark.read.parquet(table))
+    return running.rag_distribution_from_counts(spark.read.parquet(table))
 
 
 def streaming_shipment_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

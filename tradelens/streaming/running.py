@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import TRACKED_FLAGS, round_half_even
+from tradelens.functions import round_half_even
 from tradelens.operators import documents, risk
 from tradelens.operators.silver import silver_product_hs
 
@@ -82,7 +82,7 @@ def rag_count_aggregate(
     return risk.scored_risk(factors, limit_pct).groupBy("rag").agg(F.count(F.lit(1)).alias("count"))
 
 
-def rag_distribution_from_counts(spark: SparkSession, counts: DataFrame) -> DataFrame:
+def rag_distribution_from_counts(counts: DataFrame) -> DataFrame:
     """All three bands in order, zero-filled, from the running band counts."""
     totals = counts.agg(
         *[F.coalesce(F.sum(F.when(F.col("rag") == b, F.col("count"))), F.lit(0)).cast("bigint").alias(b) for b in risk.BANDS]
@@ -95,14 +95,3 @@ def job_paths(folder: str) -> tuple[str, str]:
     """(result table, checkpoint) below a job folder."""
     return os.path.join(folder, "result"), os.path.join(folder, "checkpoint")
 
-
-__all__ = [
-    "TRACKED_FLAGS",
-    "document_completion_from_counts",
-    "document_counts_aggregate",
-    "job_paths",
-    "monthly_value_aggregate",
-    "rag_count_aggregate",
-    "rag_distribution_from_counts",
-    "run_complete_aggregate",
-]
