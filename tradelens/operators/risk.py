@@ -38,6 +38,34 @@ FACTOR_COLUMNS = [
 DETAIL_COLUMNS = ["shipment_id", "contract_ref", "counterparty_name", "product", "discharge_port", "risk_score", "rag"]
 
 
+def risk_lookups(
+    logistics: DataFrame, product_hs: DataFrame, risk_positions: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three lookups of the score inputs: tracked flags per shipment
+    (null shown as ``''``), HS classification per product name (lowest
+    material code wins) and limit utilisation per contract."""
+    flags = logistics.select("shipment_id", *[blank_if_null(c).alias(c) for c in TRACKED_FLAGS])
+    hs = classification_by_name(product_hs)
+    limits = risk_positions.select("contract_ref", "limit_utilisation_pct")
+    return flags, hs, limits
+
+
+def join_risk_lookups(
+    trading: DataFrame, lookups: tuple[DataFrame, DataFrame, DataFrame], carry: list[str] | None = None
+) -> DataFrame:
+    """Trading rows extended by ``risk_lookups``; unmatched rows are kept and
+    null keys never match."""
+    flags, hs, limits = lookups
+    extra = list(carry or [])
+    base = trading.select(*[null_if_token(c).alias(c) for c in FACTOR_COLUMNS[:7]], *extra)
+    return (
+        base.join(flags, "shipment_id", "left")
+        .join(hs, "product", "left")
+        .join(limits, "contract_ref", "left")
+        .select(*FACTOR_COLUMNS, *extra)
+    )
+
+
 def risk_factors(
     trading: DataFrame,
     logistics: DataFrame,
@@ -55,17 +83,7 @@ def risk_factors(
     partitions of the rest. ``carry`` names further trading columns to keep
     after the factor columns, such as ``shipment_month`` for trends.
     """
-    extra = list(carry or [])
-    base = trading.select(*[null_if_token(c).alias(c) for c in FACTOR_COLUMNS[:7]], *extra)
-    flags = logistics.select("shipment_id", *[blank_if_null(c).alias(c) for c in TRACKED_FLAGS])
-    hs = classification_by_name(product_hs)
-    limits = risk_positions.select("contract_ref", "limit_utilisation_pct")
-    return (
-        base.join(flags, "shipment_id", "left")
-        .join(hs, "product", "left")
-        .join(limits, "contract_ref", "left")
-        .select(*FACTOR_COLUMNS, *extra)
-    )
+    return join_risk_lookups(trading, risk_lookups(logistics, product_hs, risk_positions), carry)
 
 
 def _point(condition):

@@ -39,8 +39,12 @@ def streaming_rag_distribution(spark: SparkSession, source_dir: str) -> DataFram
     table, checkpoint = running.job_paths(job_folder(spark, "streaming_rag_distribution", fresh=True))
     x = Extracts(spark, source_dir)
     stream = extract_stream(spark, extract_file(source_dir, "trading"), "trading")
-    aggregate = running.rag_count_aggregate(stream, x.logistics, x.product_master, x.risk_positions)
-    running.run_complete_aggregate(aggregate, table, checkpoint)
+    lookups = running.static_risk_lookups(x.logistics, x.product_master, x.risk_positions)
+    try:
+        running.run_complete_aggregate(running.rag_count_aggregate(stream, lookups), table, checkpoint)
+    finally:
+        for df in lookups:
+            df.unpersist()
     return running.rag_distribution_from_counts(spark.read.parquet(table))
 
 

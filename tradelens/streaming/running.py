@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,16 +70,30 @@ def document_completion_from_counts(counts: DataFrame) -> DataFrame:
     return documents.completion_rows(counts)
 
 
+def static_risk_lookups(
+    logistics: DataFrame, product_master: DataFrame, risk_positions: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The score lookups prepared once for a stream and persisted.
+
+    A stream-static join re-runs the static side's plan in every
+    micro-batch; persisting the three reduced lookups (only the columns the
+    score reads, one classification row per product) means each batch reads
+    them from executor memory or local disk instead of rescanning and
+    re-aggregating the extracts. Call ``unpersist`` on them when the stream
+    stops.
+    """
+    lookups = risk.risk_lookups(logistics, silver_product_hs(product_master), risk_positions)
+    return tuple(df.persist(StorageLevel.MEMORY_AND_DISK) for df in lookups)
+
+
 def rag_count_aggregate(
     trading_stream: DataFrame,
-    logistics: DataFrame,
-    product_master: DataFrame,
-    risk_positions: DataFrame,
+    lookups: tuple[DataFrame, DataFrame, DataFrame],
     limit_pct: float = risk.DEFAULT_LIMIT_PCT,
 ) -> DataFrame:
     """Rows per risk band, each streamed trading row scored against the
-    static extracts (stream-static left joins, fan-out included)."""
-    factors = risk.risk_factors(trading_stream, logistics, silver_product_hs(product_master), risk_positions)
+    static lookups (stream-static left joins, fan-out included)."""
+    factors = risk.join_risk_lookups(trading_stream, lookups)
     return risk.scored_risk(factors, limit_pct).groupBy("rag").agg(F.count(F.lit(1)).alias("count"))
 
 
