@@ -58,6 +58,12 @@ def test_gold_reports_write_summaries_details_and_export(spark, scratch):
     assert "label" in duty
     detail = spark.read.json(os.path.join(out, "shipment_bl_monitoring", "detail"))
     assert detail.count() == counts["shipment_bl_monitoring"]
+    first_lines = [
+        json.loads(open(f).readline())
+        for f in glob.glob(os.path.join(out, "shipment_bl_monitoring", "detail", "part-*"))
+        if os.path.getsize(f)
+    ]
+    assert all(len(line) == 14 for line in first_lines)
     # Rerunning replaces every output instead of adding to it.
     again = {r.report: r.detail_rows for r in pipeline.build_gold_reports(spark, source, out).collect()}
     assert again == counts

@@ -21,6 +21,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer = writer.option("header", True).option("escape", '"')
+    if fmt == "json":
+        # Keep null fields, so every record carries every key.
+        writer = writer.option("ignoreNullFields", False)
     writer.format(fmt).save(path)
 
 
