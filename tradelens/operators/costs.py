@@ -13,11 +13,13 @@ from tradelens.functions import ratio, round_half_even
 from tradelens.functions.ranking import top_k
 
 
-def landed_cost(shipment_costs: DataFrame, trading: DataFrame) -> DataFrame:
+def landed_cost(shipment_costs: DataFrame, trading: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Costs matched to trading rows on ``shipment_id`` (inner; repeats on
     either side multiply) with freight, port, estimated duty, landed cost and
-    the freight-plus-duty share of invoice."""
-    facts = trading.select("shipment_id", "product", "quantity_mt", "invoice_amount_usd")
+    the freight-plus-duty share of invoice. ``carry`` names further trading
+    columns to keep at the end, such as ``shipment_month``."""
+    extra = list(carry or [])
+    facts = trading.select("shipment_id", "product", "quantity_mt", "invoice_amount_usd", *extra)
     joined = shipment_costs.join(facts, "shipment_id", "inner")
     freight = round_half_even(F.col("freight_cost_usd_per_mt") * F.col("quantity_mt"), 2)
     port = round_half_even(F.col("port_cost_usd_per_mt") * F.col("quantity_mt"), 2)
@@ -37,6 +39,7 @@ def landed_cost(shipment_costs: DataFrame, trading: DataFrame) -> DataFrame:
         freight.alias("freight_total_usd"),
         port.alias("port_total_usd"),
         duty.alias("est_export_duty_usd"),
+        *extra,
     )
     landed = round_half_even(
         F.col("invoice_amount_usd")
@@ -50,7 +53,10 @@ def landed_cost(shipment_costs: DataFrame, trading: DataFrame) -> DataFrame:
         ratio(F.col("freight_total_usd") + F.col("est_export_duty_usd"), F.col("invoice_amount_usd")) * F.lit(100.0),
         2,
     )
-    return priced.withColumns({"landed_cost_usd": landed, "freight_duty_pct_of_invoice": burden})
+    columns = [c for c in priced.columns if c not in extra]
+    return priced.withColumns({"landed_cost_usd": landed, "freight_duty_pct_of_invoice": burden}).select(
+        *columns, "landed_cost_usd", "freight_duty_pct_of_invoice", *extra
+    )
 
 
 def duty_exposure_kpis(landed: DataFrame) -> DataFrame:
@@ -85,3 +91,18 @@ def top_products_by_burden(landed: DataFrame, k: int = 8) -> DataFrame:
 def top_lanes_by_burden(landed: DataFrame, k: int = 8) -> DataFrame:
     """The ``k`` destination countries (lanes) with the highest mean burden."""
     return _burden_by(landed, "discharge_country", k)
+
+
+def duty_exposure_by_month(landed: DataFrame) -> DataFrame:
+    """Per shipment month: costed rows, total landed cost and mean burden, to
+    follow cost trends. Needs ``landed`` built with ``shipment_month`` carried."""
+    return (
+        landed.where(F.col("shipment_month").isNotNull())
+        .groupBy("shipment_month")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            round_half_even(F.coalesce(F.sum("landed_cost_usd"), F.lit(0.0)), 2).alias("total_landed_cost_usd"),
+            round_half_even(F.avg("freight_duty_pct_of_invoice"), 2).alias("avg_freight_duty_pct_of_invoice"),
+        )
+        .orderBy("shipment_month")
+    )

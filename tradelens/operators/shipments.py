@@ -168,3 +168,28 @@ def shipment_monitoring_kpis(
             "lc_backdated_pct"
         ),
     )
+
+
+def lc_backdating_by_counterparty(trading: DataFrame) -> DataFrame:
+    """Per counterparty name: LC-and-BL rows, those with the LC dated on or
+    after the BL and their share, most backdated first, to target
+    trade-finance reviews."""
+    from tradelens.functions import is_present, parse_iso_date
+    from tradelens.operators.silver import lc_bl_timing_columns
+
+    bl_date = parse_iso_date("bl_date")
+    lc_available = is_present("lc_number")
+    _, backdated = lc_bl_timing_columns(bl_date, parse_iso_date("lc_issue_date"), lc_available)
+    rows = trading.where(F.col("counterparty_name").isNotNull()).select(
+        "counterparty_name",
+        (lc_available & bl_date.isNotNull()).alias("_applicable"),
+        backdated.alias("_backdated"),
+    )
+    counts = rows.groupBy("counterparty_name").agg(
+        F.count_if("_applicable").alias("lc_bl_applicable_count"),
+        F.count_if("_backdated").alias("lc_backdated_count"),
+    )
+    return counts.withColumn(
+        "lc_backdated_pct",
+        F.coalesce(_pct(F.col("lc_backdated_count"), F.col("lc_bl_applicable_count")), F.lit(0.0)),
+    ).orderBy(F.col("lc_backdated_count").desc(), "counterparty_name")

@@ -187,3 +187,18 @@ def tariff_optimisation_kpis(lookup: DataFrame) -> DataFrame:
         F.count_if(status == "Yes").alias("shipments_fta_available"),
         F.count_if(status == UNKNOWN_HS).alias("shipments_unknown_hs"),
     )
+
+
+def coo_gap_by_lane(lookup: DataFrame) -> DataFrame:
+    """Per (origin, destination): rows with a preference available but no
+    certificate of origin on file, and their unclaimed saving, largest first."""
+    missed = (availability() == "Yes") & ~F.col("coo_present")
+    return (
+        lookup.where(missed & F.col("country_of_origin").isNotNull() & F.col("destination_country").isNotNull())
+        .groupBy("country_of_origin", "destination_country")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            round_half_even(F.coalesce(F.sum(saving_amount()), F.lit(0.0)), 2).alias("unclaimed_saving_usd"),
+        )
+        .orderBy(F.col("unclaimed_saving_usd").desc(), "country_of_origin", "destination_country")
+    )

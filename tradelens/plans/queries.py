@@ -450,3 +450,19 @@ def counterparty_limit_exposure(spark: SparkSession, source_dir: str) -> DataFra
 def document_backlog_by_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing core customs documents per stage gate."""
     return documents.document_backlog_by_gate(_x(spark, source_dir).logistics)
+
+
+def duty_exposure_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed cost and freight-plus-duty burden per shipment month."""
+    x = _x(spark, source_dir)
+    return costs.duty_exposure_by_month(costs.landed_cost(x.shipment_costs, x.trading, carry=["shipment_month"]))
+
+
+def lc_backdating_by_counterparty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """LC backdating counts and share per counterparty name."""
+    return shipments.lc_backdating_by_counterparty(_x(spark, source_dir).trading)
+
+
+def coo_gap_by_lane(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unclaimed preferential saving for lack of a certificate, per lane."""
+    return tariffs.coo_gap_by_lane(_lookup(spark, source_dir))
