@@ -55,11 +55,11 @@ def test_status_filter_reaches_the_scan(spark):
 @pytest.mark.parametrize("name", ["risk_score_detail", "fta_eligibility", "tariff_optimisation_detail", "latest_shipment_versions"])
 def test_results_do_not_depend_on_partitioning(spark, name):
     source = os.path.join(data_dir(), "odd")
-    baseline = as_rows(getattr(queries, name)(spark, source).collect())
+    first = as_rows(getattr(queries, name)(spark, source).collect())
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "37")
     try:
-        assert as_rows(getattr(queries, name)(spark, source).collect()) == baseline
+        assert as_rows(getattr(queries, name)(spark, source).collect()) == first
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
