@@ -90,15 +90,22 @@ def _point(condition):
     return F.when(condition, 1).otherwise(0)
 
 
-def score_expression(limit_pct: float = DEFAULT_LIMIT_PCT):
-    """The 0-7 score of a ``risk_factors`` row, as an integer column."""
+def point_conditions(limit_pct: float = DEFAULT_LIMIT_PCT) -> dict:
+    """The seven score conditions of a ``risk_factors`` row, by name. A
+    condition on a null value is null, which scores nothing."""
     lc_missing = F.col("payment_terms_id").contains("LC") & (
         F.col("lc_number").isNull() | F.col("lc_number").rlike(r"^\s*$")
     )
-    points = [_point(F.col(c) == "N") for c in RISK_DOCUMENT_FLAGS]
-    points.append(_point(~F.col("has_hs_code")))
-    points.append(_point(lc_missing))
-    points.append(_point(F.col("limit_utilisation_pct") >= F.lit(float(limit_pct))))
+    conditions = {f"{c[: -len('_flag')]}_missing": F.col(c) == "N" for c in RISK_DOCUMENT_FLAGS}
+    conditions["hs_code_missing"] = ~F.col("has_hs_code")
+    conditions["lc_missing"] = lc_missing
+    conditions["near_limit"] = F.col("limit_utilisation_pct") >= F.lit(float(limit_pct))
+    return conditions
+
+
+def score_expression(limit_pct: float = DEFAULT_LIMIT_PCT):
+    """The 0-7 score of a ``risk_factors`` row, as an integer column."""
+    points = [_point(c) for c in point_conditions(limit_pct).values()]
     return sum(points[1:], points[0]).cast("int")
 
 
@@ -256,3 +263,27 @@ def counterparty_limit_exposure(
         )
         .orderBy(F.col("near_limit_positions").desc(), F.col("contract_value_usd").desc(), "counterparty_id")
     )
+
+
+def risk_score_drivers(scored: DataFrame, limit_pct: float = DEFAULT_LIMIT_PCT) -> DataFrame:
+    """For each of the seven score points: scored rows it applies to and Red
+    rows it applies to, showing what drives high risk. One aggregate over
+    the scored rows; seven rows in score order."""
+    conditions = point_conditions(limit_pct)
+    red = F.col("rag") == "Red"
+    counts = scored.agg(
+        *[
+            agg
+            for name, cond in conditions.items()
+            for agg in (F.count_if(cond).alias(f"{name}__all"), F.count_if(cond & red).alias(f"{name}__red"))
+        ]
+    )
+    rows = [
+        F.struct(
+            F.lit(name).alias("point"),
+            F.col(f"{name}__all").alias("rows"),
+            F.col(f"{name}__red").alias("red_rows"),
+        )
+        for name in conditions
+    ]
+    return counts.select(F.inline(F.array(*rows)))

@@ -466,3 +466,8 @@ def lc_backdating_by_counterparty(spark: SparkSession, source_dir: str) -> DataF
 def coo_gap_by_lane(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unclaimed preferential saving for lack of a certificate, per lane."""
     return tariffs.coo_gap_by_lane(_lookup(spark, source_dir))
+
+
+def risk_score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and Red rows per score point."""
+    return risk.risk_score_drivers(_scored(spark, source_dir))
