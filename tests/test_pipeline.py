@@ -123,3 +123,38 @@ def test_grouping_set_breakdowns_equal_stand_alone_operators(spark):
     for name, df in want.items():
         assert got[name].columns == df.columns, name
         assert [tuple(r) for r in got[name].collect()] == [tuple(r) for r in df.collect()], name
+
+
+def test_csv_extracts_give_the_same_reports(spark, scratch):
+    from tradelens.operators import documents, overview, risk, silver, tariffs
+    from tradelens.sources import Extracts
+
+    source = os.path.join(data_dir(), "odd")
+    parquet = Extracts(spark, source)
+    folder = os.path.join(scratch, "csv")
+    for table in ["trading", "logistics", "product_master", "risk_positions", "mfn_rates", "fta_rates"]:
+        (
+            parquet.table(table)
+            .write.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(os.path.join(folder, f"{table}.csv"))
+        )
+    text = Extracts(spark, folder, "csv")
+
+    def reports(x):
+        scored = risk.scored_risk(
+            risk.risk_factors(x.trading, x.logistics, silver.silver_product_hs(x.product_master), x.risk_positions)
+        )
+        lookup = tariffs.tariff_lookup(x.trading, x.product_master, x.logistics, x.mfn_rates, x.fta_rates)
+        return [
+            overview.overview_kpis(x.trading),
+            overview.top_ports_by_volume(x.trading),
+            documents.document_completion_pct(x.logistics),
+            risk.rag_distribution(scored),
+            tariffs.tariff_optimisation_kpis(lookup),
+        ]
+
+    for from_csv, from_parquet in zip(reports(text), reports(parquet)):
+        assert as_rows(from_csv.collect()) == as_rows(from_parquet.collect())

@@ -47,7 +47,14 @@ def read_extract(
         # No schema is given to the reader: every column comes in as text
         # named by the header line, and the declared types are applied by
         # name afterwards, so the column order of the file does not matter.
-        raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        raw = (
+            spark.read.option("header", True)
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
         return _typed(raw, schema, lenient=True)
     if fmt == "parquet":
         # Parquet resolves the requested columns by name, so handing the
