@@ -99,3 +99,23 @@ def test_compaction_keeps_the_current_table(spark, scratch):
     assert as_rows(upsert.current_shipments(spark, target).collect()) == want
     upsert.compact(spark, target)
     assert as_rows(upsert.current_shipments(spark, target).collect()) == want
+
+
+def test_running_stream_picks_up_arriving_files(spark, scratch):
+    source = os.path.join(data_dir(), "odd")
+    trading = Extracts(spark, source).trading
+    parts = _split(spark, trading, os.path.join(scratch, "parts"), 3)
+    inbox = os.path.join(scratch, "inbox")
+    _arrive(spark, parts[0], inbox, 0)
+    table, checkpoint = running.job_paths(os.path.join(scratch, "job"))
+    stream = spark.readStream.schema(trading.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(inbox, "*"))
+    query = running.run_complete_aggregate(running.monthly_value_aggregate(stream), table, checkpoint, available_now=False)
+    try:
+        query.processAllAvailable()
+        for n in (1, 2):
+            _arrive(spark, parts[n], inbox, n)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(table)
+    assert as_rows(got.collect()) == as_rows(overview.monthly_contract_value(trading).collect())
