@@ -104,6 +104,12 @@ def test_bundle_holds_all_reports(spark, scratch):
     assert doc["generated_at"] == "2026-08-06"
     assert set(doc) - {"generated_at"} == set(pipeline.REPORTS)
     assert doc["trade_overview"]["total_contracts"] > 0
+    # Each bundled report is exactly the summary document returned for it.
+    for r in rows:
+        assert doc[r.report] == json.loads(r.summary_json)
+    kpis = queries.overview_kpis(spark, source).collect()[0]
+    assert doc["trade_overview"]["total_contracts"] == kpis.total_contracts
+    assert doc["trade_overview"]["total_contract_value_usd"] == kpis.total_contract_value_usd
 
 
 def test_grouping_set_breakdowns_equal_stand_alone_operators(spark):
