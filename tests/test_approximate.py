@@ -36,3 +36,14 @@ def test_approx_lag_quantiles_bracket_the_rank(spark, folder):
         at_or_below = sum(1 for x in lags if x <= r.lag_days) / n
         below = sum(1 for x in lags if x < r.lag_days) / n
         assert below - 0.01 <= r.quantile <= at_or_below + 0.01
+
+
+def test_lag_quantiles_without_lags_are_null(spark):
+    from tests.builders import frame
+    from tradelens.operators import approximate, silver
+
+    rows = [{"shipment_id": "S1", "bl_date": "TBC", "lc_number": "LC-1", "lc_issue_date": "2025-01-01"}]
+    out = approximate.approx_lc_lag_quantiles(silver.silver_shipment(frame(spark, "trading", rows))).collect()
+    assert [(r.quantile, r.lag_days) for r in out] == [(0.5, None), (0.9, None), (0.99, None)]
+    empty = approximate.approx_distinct_counts(frame(spark, "trading", [])).collect()[0]
+    assert (empty.approx_contracts, empty.approx_counterparties, empty.approx_products) == (0.0, 0.0, 0.0)
