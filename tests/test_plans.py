@@ -75,3 +75,18 @@ def test_invariants_on_odd_tables(spark):
     trading_rows = x.trading.count()
     assert queries.silver_shipment(spark, source).count() == trading_rows
     assert queries.fta_scheme_assignment(spark, source).count() == trading_rows
+
+
+def test_report_job_plans_are_jvm_only_and_have_no_cartesian_product(spark, scratch):
+    from tradelens.plans import pipeline
+
+    keep = pipeline._Intermediates(spark, scratch, "persist")
+    try:
+        parts = pipeline._report_parts(Extracts(spark, os.path.join(data_dir(), "sf0.001")), keep, "2026-08-06", False)
+        for report, part in parts.items():
+            for name, df in {"summary": part.summary, **part.datasets}.items():
+                text = plan_text(df)
+                for word in FORBIDDEN:
+                    assert word not in text, f"{report}/{name} plan contains {word}"
+    finally:
+        keep.release()
