@@ -164,3 +164,22 @@ def test_csv_extracts_give_the_same_reports(spark, scratch):
 
     for from_csv, from_parquet in zip(reports(text), reports(parquet)):
         assert as_rows(from_csv.collect()) == as_rows(from_parquet.collect())
+
+
+def test_month_partitioned_shipments_prune_by_month(spark, scratch):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    source = os.path.join(data_dir(), "odd")
+    out = os.path.join(scratch, "silver")
+    counts = {r.table_name: r.row_count for r in pipeline.build_silver_layer(spark, source, out, partition_by_month=True).collect()}
+    assert counts["silver_shipment"] == spark.read.parquet(os.path.join(source, "trading.parquet")).count()
+    shipments = spark.read.parquet(os.path.join(out, "silver_shipment"))
+    month = shipments.where(F.col("shipment_month") == "2025-03")
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        month.explain()
+    assert "PartitionFilters: [isnotnull(shipment_month" in buffer.getvalue()
+    assert month.count() == queries.silver_shipment(spark, source).where(F.col("shipment_month") == "2025-03").count()
