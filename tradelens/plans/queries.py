@@ -405,20 +405,26 @@ def approx_lc_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """One headline KPI per report rated On Target, Watch or At Risk against
-    the example cut-offs."""
+    the example cut-offs. Each KPI is computed from only the inputs it needs."""
+    from pyspark.sql import functions as F
+
     from tradelens.operators import scorecard
 
     x = _x(spark, source_dir)
-    shipment = silver.silver_shipment(x.trading)
     landed = costs.landed_cost(x.shipment_costs, x.trading)
-    factors = risk.risk_factors(x.trading, x.logistics, silver.silver_product_hs(x.product_master), x.risk_positions)
+    product_hs = silver.silver_product_hs(x.product_master)
+    scored = risk.scored_risk(risk.risk_factors(x.trading, x.logistics, product_hs, x.risk_positions))
+    risk_counts = scored.agg(
+        F.count(F.lit(1)).alias("scored_shipments"),
+        F.count_if(F.col("rag") == "Red").alias("high_risk_shipment_count"),
+    )
     headlines = scorecard.headline_kpis(
         documents.document_completion_pct(x.logistics),
-        shipments.shipment_monitoring_kpis(shipment, x.logistics),
-        classification.hs_coverage_kpis(silver.silver_product_hs(x.product_master)),
+        shipments.missing_bl_summary(silver.silver_shipment(x.trading)),
+        classification.hs_coverage_kpis(product_hs),
         costs.duty_exposure_kpis(landed),
         fta.fta_coo_kpis(fta.fta_eligibility(landed, x.logistics)),
-        risk.risk_kpis(risk.scored_risk(factors), x.risk_positions),
+        risk_counts,
     )
     return scorecard.kpi_scorecard(headlines)
 
