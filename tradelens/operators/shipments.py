@@ -53,7 +53,8 @@ def pending_sailings(logistics: DataFrame, final_gate: str = DEFAULT_FINAL_GATE)
 
 
 def shipments_by_load_port(shipment: DataFrame) -> DataFrame:
-    """Rows with a shipment id per loading port; null ports left out."""
+    """Rows with a shipment id per loading port, compared as exact text;
+    null ports left out. Works on trading rows or standardised shipments."""
     return (
         shipment.where(F.col("load_port").isNotNull())
         .groupBy("load_port")

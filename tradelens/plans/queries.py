@@ -145,7 +145,7 @@ def pending_sailings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shipments_by_load_port(spark: SparkSession, source_dir: str) -> DataFrame:
-    return shipments.shipments_by_load_port(_shipment(spark, source_dir))
+    return shipments.shipments_by_load_port(_x(spark, source_dir).trading)
 
 
 def lc_backdating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
