@@ -183,3 +183,20 @@ def test_month_partitioned_shipments_prune_by_month(spark, scratch):
         month.explain()
     assert "PartitionFilters: [isnotnull(shipment_month" in buffer.getvalue()
     assert month.count() == queries.silver_shipment(spark, source).where(F.col("shipment_month") == "2025-03").count()
+
+
+def test_validated_reads_reject_missing_columns(spark, scratch):
+    import pytest
+
+    from tradelens.sources import read_extract
+
+    source = os.path.join(data_dir(), "sf0.001")
+    path = os.path.join(scratch, "product_master.parquet")
+    spark.read.parquet(os.path.join(source, "product_master.parquet")).drop("commodity_code_hs").write.parquet(path)
+    assert read_extract(spark, path, "product_master").where("commodity_code_hs IS NOT NULL").count() == 0
+    with pytest.raises(ValueError, match="commodity_code_hs"):
+        read_extract(spark, path, "product_master", validate=True)
+    orc = os.path.join(scratch, "product_master.orc")
+    spark.read.parquet(os.path.join(source, "product_master.parquet")).write.orc(orc)
+    back = read_extract(spark, orc, "product_master", "orc", validate=True)
+    assert as_rows(back.collect()) == as_rows(read_extract(spark, os.path.join(source, "product_master.parquet"), "product_master").collect())

@@ -30,19 +30,33 @@ def _typed(df: DataFrame, schema: StructType, lenient: bool) -> DataFrame:
     return df.select(*cols)
 
 
+def missing_columns(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> list[str]:
+    """Declared columns of ``table`` that the files at ``path`` do not carry."""
+    reader = spark.read.option("header", True) if fmt == "csv" else spark.read
+    found = set(reader.format(fmt).load(path).columns)
+    return [f.name for f in EXTRACTS[table].fields if f.name not in found]
+
+
 def read_extract(
     spark: SparkSession,
     path: str,
     table: str,
     fmt: str = "parquet",
+    validate: bool = False,
 ) -> DataFrame:
     """Read one extract at ``path`` as ``table``'s declared schema.
 
     ``fmt`` is ``parquet`` (the default), ``csv`` (header line, every field read
     as text, quoted fields may hold commas and quotes) or any other format
-    Spark reads by name, such as ``orc`` or ``json``.
+    Spark reads by name, such as ``orc`` or ``json``. A Parquet file without a
+    declared column reads it as null; with ``validate`` such a file raises
+    instead (the check reads the file schema once on the driver).
     """
     schema = EXTRACTS[table]
+    if validate:
+        missing = missing_columns(spark, path, table, fmt)
+        if missing:
+            raise ValueError(f"{path} lacks declared {table} columns: {', '.join(missing)}")
     if fmt == "csv":
         # No schema is given to the reader: every column comes in as text
         # named by the header line, and the declared types are applied by
@@ -76,12 +90,13 @@ class Extracts:
     spark: SparkSession
     folder: str
     fmt: str = "parquet"
+    validate: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             path = os.path.join(self.folder, f"{name}.{self.fmt}")
-            self._cache[name] = read_extract(self.spark, path, name, self.fmt)
+            self._cache[name] = read_extract(self.spark, path, name, self.fmt, self.validate)
         return self._cache[name]
 
     @property
