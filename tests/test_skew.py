@@ -62,7 +62,8 @@ def skew_conf(spark):
 @pytest.mark.parametrize(
     "name",
     ["risk_factors", "risk_score_detail", "tariff_lookup", "landed_cost", "volume_missing_hs",
-     "top_counterparties_by_value", "latest_shipment_versions", "unmatched_keys", "limit_utilisation"],
+     "top_counterparties_by_value", "latest_shipment_versions", "unmatched_keys", "limit_utilisation",
+     "expired_hs_in_use", "counterparty_limit_exposure", "counterparty_name_variants", "repeated_key_counts"],
 )
 def test_skewed_keys_give_exact_results(spark, skewed_dir, skew_conf, name):
     columns, rows = duckdb_rows(skewed_dir, reference_sql.load(name))
