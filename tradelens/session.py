@@ -54,7 +54,13 @@ def build_session(
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        # On a cluster, coalesce shuffle partitions towards the advisory size
+        # instead of keeping as many as possible, so tasks stay large enough
+        # to amortise their scheduling cost.
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
