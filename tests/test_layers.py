@@ -7,15 +7,15 @@ import os
 
 from tests.compare import as_rows
 from tests.conftest import data_dir
-from tradelens.plans import pipeline, queries
+from tradelens.plans import layers, queries
 from tradelens.sources import read_extract
 
 
 def test_silver_layer_writes_ten_tables_and_reruns_cleanly(spark, scratch):
     source = os.path.join(data_dir(), "odd")
     out = os.path.join(scratch, "silver")
-    first = {r.table_name: r.row_count for r in pipeline.build_silver_layer(spark, source, out).collect()}
-    second = {r.table_name: r.row_count for r in pipeline.build_silver_layer(spark, source, out).collect()}
+    first = {r.table_name: r.row_count for r in layers.build_silver_layer(spark, source, out).collect()}
+    second = {r.table_name: r.row_count for r in layers.build_silver_layer(spark, source, out).collect()}
     assert first == second and len(first) == 10
     trading_rows = spark.read.parquet(os.path.join(source, "trading.parquet")).count()
     assert first["silver_contract"] == first["silver_shipment"] == first["silver_invoice"] == trading_rows
@@ -42,11 +42,11 @@ def test_csv_extracts_read_by_name_keep_text(spark, scratch):
 def test_gold_reports_write_summaries_details_and_export(spark, scratch):
     source = os.path.join(data_dir(), "sf0.001")
     out = os.path.join(scratch, "gold")
-    counts = {r.report: r.detail_rows for r in pipeline.build_gold_reports(spark, source, out).collect()}
-    assert set(counts) == set(pipeline.REPORTS)
+    counts = {r.report: r.detail_rows for r in layers.build_gold_reports(spark, source, out).collect()}
+    assert set(counts) == set(layers.REPORTS)
     assert counts["trade_overview"] == 0 and counts["duty_exposure"] == 0
     assert counts["trade_risk_score"] == queries.risk_score_detail(spark, source).count()
-    for report in pipeline.REPORTS:
+    for report in layers.REPORTS:
         files = glob.glob(os.path.join(out, report, "summary", "part-*"))
         assert len(files) == 1
         lines = open(files[0]).read().splitlines()
@@ -65,7 +65,7 @@ def test_gold_reports_write_summaries_details_and_export(spark, scratch):
     ]
     assert all(len(line) == 14 for line in first_lines)
     # Rerunning replaces every output instead of adding to it.
-    again = {r.report: r.detail_rows for r in pipeline.build_gold_reports(spark, source, out).collect()}
+    again = {r.report: r.detail_rows for r in layers.build_gold_reports(spark, source, out).collect()}
     assert again == counts
     assert spark.read.json(os.path.join(out, "shipment_bl_monitoring", "detail")).count() == counts["shipment_bl_monitoring"]
 
@@ -73,7 +73,7 @@ def test_gold_reports_write_summaries_details_and_export(spark, scratch):
 def test_gold_summary_keeps_null_fields(spark, scratch):
     source = os.path.join(data_dir(), "sf0.001")
     out = os.path.join(scratch, "gold")
-    pipeline.build_gold_reports(spark, source, out).collect()
+    layers.build_gold_reports(spark, source, out).collect()
     doc = json.loads(open(glob.glob(os.path.join(out, "customs_document_compliance", "summary", "part-*"))[0]).read())
     assert set(doc["doc_completion_pct"]) == {
         "k2", "k2_chit", "customs_release", "customs_official_receipt", "certificate_of_origin",
@@ -84,7 +84,7 @@ def test_gold_summary_keeps_null_fields(spark, scratch):
 def test_risk_export_round_trips(spark, scratch):
     source = os.path.join(data_dir(), "odd")
     out = os.path.join(scratch, "risk.csv")
-    back = pipeline.risk_detail_export(spark, source, out)
+    back = layers.risk_detail_export(spark, source, out)
     want = queries.risk_factors(spark, source)
     assert back.columns[:17] == want.columns
     assert back.columns[17:] == ["risk_score", "rag"]
@@ -96,13 +96,13 @@ def test_risk_export_round_trips(spark, scratch):
 def test_bundle_holds_all_reports(spark, scratch):
     source = os.path.join(data_dir(), "sf0.001")
     out = os.path.join(scratch, "bundle")
-    rows = pipeline.build_report_bundle(spark, source, out, generated_at="2026-08-06").collect()
-    assert sorted(r.report for r in rows) == sorted(pipeline.REPORTS)
+    rows = layers.build_report_bundle(spark, source, out, generated_at="2026-08-06").collect()
+    assert sorted(r.report for r in rows) == sorted(layers.REPORTS)
     files = glob.glob(os.path.join(out, "bundle", "part-*"))
     assert len(files) == 1
     doc = json.loads(open(files[0]).read())
     assert doc["generated_at"] == "2026-08-06"
-    assert set(doc) - {"generated_at"} == set(pipeline.REPORTS)
+    assert set(doc) - {"generated_at"} == set(layers.REPORTS)
     assert doc["trade_overview"]["total_contracts"] > 0
     # Each bundled report is exactly the summary document returned for it.
     for r in rows:
@@ -174,7 +174,7 @@ def test_month_partitioned_shipments_prune_by_month(spark, scratch):
 
     source = os.path.join(data_dir(), "odd")
     out = os.path.join(scratch, "silver")
-    counts = {r.table_name: r.row_count for r in pipeline.build_silver_layer(spark, source, out, partition_by_month=True).collect()}
+    counts = {r.table_name: r.row_count for r in layers.build_silver_layer(spark, source, out, partition_by_month=True).collect()}
     assert counts["silver_shipment"] == spark.read.parquet(os.path.join(source, "trading.parquet")).count()
     shipments = spark.read.parquet(os.path.join(out, "silver_shipment"))
     month = shipments.where(F.col("shipment_month") == "2025-03")

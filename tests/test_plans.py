@@ -78,11 +78,11 @@ def test_invariants_on_odd_tables(spark):
 
 
 def test_report_job_plans_are_jvm_only_and_have_no_cartesian_product(spark, scratch):
-    from tradelens.plans import pipeline
+    from tradelens.plans import layers
 
-    keep = pipeline._Intermediates(spark, scratch, "persist")
+    keep = layers._Intermediates(spark, scratch, "persist")
     try:
-        parts = pipeline._report_parts(Extracts(spark, os.path.join(data_dir(), "sf0.001")), keep, "2026-08-06", False)
+        parts = layers._report_parts(Extracts(spark, os.path.join(data_dir(), "sf0.001")), keep, "2026-08-06", False)
         for report, part in parts.items():
             for name, df in {"summary": part.summary, **part.datasets}.items():
                 text = plan_text(df)

@@ -17,7 +17,7 @@ import argparse
 import inspect
 import sys
 
-from tradelens.plans import pipeline, queries, streams
+from tradelens.plans import layers, queries, streams
 from tradelens.session import build_session
 from tradelens.sources import write_delimited, write_table
 
@@ -32,7 +32,7 @@ def available() -> dict:
             if not name.startswith("_") and fn.__module__ == module.__name__ and params == ["spark", "source_dir"]:
                 jobs[name] = fn
     for name in WRITING_JOBS:
-        jobs[name] = getattr(pipeline, name)
+        jobs[name] = getattr(layers, name)
     return jobs
 
 
