@@ -200,3 +200,12 @@ def test_validated_reads_reject_missing_columns(spark, scratch):
     spark.read.parquet(os.path.join(source, "product_master.parquet")).write.orc(orc)
     back = read_extract(spark, orc, "product_master", "orc", validate=True)
     assert as_rows(back.collect()) == as_rows(read_extract(spark, os.path.join(source, "product_master.parquet"), "product_master").collect())
+
+
+def test_silver_layer_as_csv_counts_records(spark, scratch):
+    source = os.path.join(data_dir(), "sf0.001")
+    out = os.path.join(scratch, "silver_csv")
+    counts = {r.table_name: r.row_count for r in layers.build_silver_layer(spark, source, out, out_format="csv").collect()}
+    assert counts["silver_contract"] == spark.read.parquet(os.path.join(source, "trading.parquet")).count()
+    header = open(sorted(glob.glob(os.path.join(out, "silver_product_hs", "part-*")))[0]).readline().strip()
+    assert header.split(",")[-2:] == ["has_hs_code", "hs_expired"]

@@ -112,7 +112,11 @@ def _row_counts(
     """
     parts = []
     for name, path in tables.items():
-        written = spark.read.parquet(path) if fmt == "parquet" else spark.read.option("header", True).csv(path)
+        if fmt == "parquet":
+            written = spark.read.parquet(path)
+        else:
+            # Quoted fields may hold line breaks, so parse records, not lines.
+            written = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
         parts.append(written.agg(F.lit(name).alias(label), F.count(F.lit(1)).alias(count)))
     return reduce(DataFrame.unionByName, parts)
 
