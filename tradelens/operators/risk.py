@@ -17,6 +17,7 @@ from tradelens.functions import RISK_DOCUMENT_FLAGS, TRACKED_FLAGS, blank_if_nul
 from tradelens.functions.ranking import top_k
 from tradelens.operators.classification import classification_by_name
 
+# Limit utilisation, in percent, at or above which a contract is near its limit.
 DEFAULT_LIMIT_PCT = 80.0
 
 # Band names in ascending order of risk.

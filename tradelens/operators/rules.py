@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tradelens.functions import CORE_DOCUMENT_FLAGS, blank_if_null, parse_iso_date, ratio, round_half_even
 
+# Highest utilisation a position is reported with, in percent.
 DEFAULT_UTILISATION_CAP = 140.0
+# Scheme text of a lane without a preferential tariff.
 NO_SCHEME = "None"
 
 

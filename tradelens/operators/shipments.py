@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tradelens.functions import ratio, round_half_even
 
+# BL-versus-contract quantity deviation, in percent, above which a row is an exception.
 DEFAULT_TOLERANCE_PCT = 1.5
+# Stage gate reached when the vessel has sailed.
 DEFAULT_FINAL_GATE = "SG10"
 
 

@@ -20,6 +20,7 @@ from tradelens.functions import (
     round_half_even,
 )
 
+# Date against which HS-code validity is judged unless the caller gives one.
 DEFAULT_AS_OF = "2026-08-06"
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tradelens.functions import blank_if_null, null_if_token, round_half_even
 
+# Availability label of a shipment whose product has no HS code.
 UNKNOWN_HS = "Unknown (No HS Code)"
 
 LOOKUP_COLUMNS = [
