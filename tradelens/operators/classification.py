@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import blank_if_null, ratio, round_half_even
+from tradelens.functions import blank_if_null, null_if_token, parse_iso_date, ratio, round_half_even
 
 
 def hs_coverage_kpis(product_hs: DataFrame) -> DataFrame:
@@ -76,8 +76,6 @@ def hs_code_detail(product_hs: DataFrame) -> DataFrame:
     """The master with its HS flags, every value as text for the report:
     null becomes ``''``, booleans ``True``/``False``, and the validity end
     is the parsed date in ISO form."""
-    from tradelens.functions import parse_iso_date
-
     return product_hs.select(
         *[blank_if_null(c).alias(c) for c in HS_DETAIL_TEXT],
         blank_if_null(F.date_format(parse_iso_date("hs_valid_to"), "yyyy-MM-dd")).alias("hs_valid_to"),
@@ -94,8 +92,6 @@ def expired_hs_in_use(trading: DataFrame, product_master: DataFrame) -> DataFram
     regardless of its validity; these rows were shipped under a code whose
     validity had already ended, and need reclassification review.
     """
-    from tradelens.functions import null_if_token, parse_iso_date
-
     codes = product_master.select(
         "material_code",
         null_if_token("commodity_code_hs").alias("hs_code"),

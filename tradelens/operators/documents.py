@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import TRACKED_FLAGS, blank_if_null, ratio, round_half_even
+from tradelens.functions import CORE_DOCUMENT_FLAGS, TRACKED_FLAGS, blank_if_null, ratio, round_half_even
 
 
 def _flag(name: str):
@@ -105,8 +105,6 @@ def document_backlog_by_gate(logistics: DataFrame) -> DataFrame:
     """Per stage gate (blank gate its own group): rows, rows missing at least
     one core customs document and the number of missing core documents,
     showing where shipments stall for paperwork."""
-    from tradelens.functions import CORE_DOCUMENT_FLAGS
-
     missing = sum((F.when(F.col(c) == "N", 1).otherwise(0) for c in CORE_DOCUMENT_FLAGS), F.lit(0))
     return (
         logistics.select(blank_if_null("stage_gate").alias("stage_gate"), missing.alias("_missing"))

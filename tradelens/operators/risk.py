@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import RISK_DOCUMENT_FLAGS, TRACKED_FLAGS, blank_if_null, null_if_token
+from tradelens.functions import (
+    RISK_DOCUMENT_FLAGS,
+    TRACKED_FLAGS,
+    blank_if_null,
+    null_if_token,
+    ratio,
+    round_half_even,
+)
 from tradelens.functions.ranking import top_k
 from tradelens.operators.classification import classification_by_name
 
@@ -216,8 +223,6 @@ def monthly_rag_trend(scored: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("scored"),
         )
     )
-    from tradelens.functions import ratio, round_half_even
-
     return counts.withColumn(
         "red_pct", round_half_even(ratio(F.col("red"), F.col("scored")) * F.lit(100.0), 1)
     ).orderBy("shipment_month")
@@ -233,8 +238,6 @@ def counterparty_limit_exposure(
     id, so the two extracts are never joined and a counterparty with a large
     share of rows is combined map-side.
     """
-    from tradelens.functions import round_half_even
-
     from_trading = trading.select(
         "counterparty_id",
         F.col("invoice_amount_usd").alias("_value"),

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import ratio, round_half_even
+from tradelens.functions import is_present, parse_iso_date, ratio, round_half_even
+from tradelens.operators.silver import lc_bl_timing_columns
 
 # BL-versus-contract quantity deviation, in percent, above which a row is an exception.
 DEFAULT_TOLERANCE_PCT = 1.5
@@ -177,9 +178,6 @@ def lc_backdating_by_counterparty(trading: DataFrame) -> DataFrame:
     """Per counterparty name: LC-and-BL rows, those with the LC dated on or
     after the BL and their share, most backdated first, to target
     trade-finance reviews."""
-    from tradelens.functions import is_present, parse_iso_date
-    from tradelens.operators.silver import lc_bl_timing_columns
-
     bl_date = parse_iso_date("bl_date")
     lc_available = is_present("lc_number")
     _, backdated = lc_bl_timing_columns(bl_date, parse_iso_date("lc_issue_date"), lc_available)

@@ -8,6 +8,7 @@ until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelens.operators import (
     approximate,
@@ -18,6 +19,7 @@ from tradelens.operators import (
     overview,
     risk,
     rules,
+    scorecard,
     shipments,
     silver,
     tariffs,
@@ -476,10 +478,6 @@ def approx_lc_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """One headline KPI per report rated On Target, Watch or At Risk against
     the example cut-offs. Each KPI is computed from only the inputs it needs."""
-    from pyspark.sql import functions as F
-
-    from tradelens.operators import scorecard
-
     x = _x(spark, source_dir)
     landed = costs.landed_cost(x.shipment_costs, x.trading)
     product_hs = silver.silver_product_hs(x.product_master)
