@@ -209,3 +209,15 @@ def test_silver_layer_as_csv_counts_records(spark, scratch):
     assert counts["silver_contract"] == spark.read.parquet(os.path.join(source, "trading.parquet")).count()
     header = open(sorted(glob.glob(os.path.join(out, "silver_product_hs", "part-*")))[0]).readline().strip()
     assert header.split(",")[-2:] == ["has_hs_code", "hs_expired"]
+
+
+def test_bundle_reuses_gold_summaries(spark, scratch):
+    source = os.path.join(data_dir(), "sf0.001")
+    gold = os.path.join(scratch, "gold")
+    layers.build_gold_reports(spark, source, gold).collect()
+    rows = layers.build_report_bundle(spark, source, os.path.join(scratch, "bundle"), "2026-08-06", gold_dir=gold).collect()
+    for r in rows:
+        written = open(glob.glob(os.path.join(gold, r.report, "summary", "part-*"))[0]).read().strip()
+        assert json.loads(r.summary_json) == json.loads(written)
+    doc = json.loads(open(glob.glob(os.path.join(scratch, "bundle", "bundle", "part-*"))[0]).read())
+    assert set(doc) == {"generated_at", *layers.REPORTS}

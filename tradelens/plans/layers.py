@@ -444,26 +444,31 @@ def build_report_bundle(
     generated_at: str | None = None,
     source_format: str = "parquet",
     concurrent_jobs: int = DEFAULT_CONCURRENT_JOBS,
+    gold_dir: str | None = None,
 ) -> DataFrame:
     """Write one bundled JSON document holding every report summary under
     its name plus ``generated_at``, for the dashboard.
 
     Only the report summaries are computed (row-level details are the gold
     job's); each is written as one line, read back as text and the seven
-    small strings meet in one final task. Returns one row per report with
-    its summary JSON.
+    small strings meet in one final task. With ``gold_dir`` the summaries
+    of an earlier ``build_gold_reports`` run in that folder are bundled as
+    they are, and nothing is recomputed. Returns one row per report with its
+    summary JSON.
     """
     out_dir = out_dir or job_folder(spark, "bundle")
-    gold_dir = os.path.join(out_dir, "reports")
-    keep = _Intermediates(spark, os.path.join(out_dir, "_work"), "persist")
-    try:
-        parts = _report_parts(Extracts(spark, source_dir, source_format), keep, silver.DEFAULT_AS_OF, False)
-        keep.fill(concurrent_jobs)
-        run_concurrently(
-            [lambda r=report: _Writer(gold_dir, r).summary(parts[r].summary) for report in REPORTS], concurrent_jobs
-        )
-    finally:
-        keep.release()
+    if gold_dir is None:
+        gold_dir = os.path.join(out_dir, "reports")
+        keep = _Intermediates(spark, os.path.join(out_dir, "_work"), "persist")
+        try:
+            parts = _report_parts(Extracts(spark, source_dir, source_format), keep, silver.DEFAULT_AS_OF, False)
+            keep.fill(concurrent_jobs)
+            run_concurrently(
+                [lambda r=report: _Writer(gold_dir, r).summary(parts[r].summary) for report in REPORTS],
+                concurrent_jobs,
+            )
+        finally:
+            keep.release()
     if not generated_at:
         generated_at = datetime.now(timezone.utc).isoformat(timespec="seconds")
     parts = [
