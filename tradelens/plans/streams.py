@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradelens.operators import tariffs
 from tradelens.session import job_folder
 from tradelens.sources import Extracts
 from tradelens.streaming import running, upsert
@@ -54,3 +55,16 @@ def streaming_shipment_upsert(spark: SparkSession, source_dir: str) -> DataFrame
     stream = extract_stream(spark, extract_file(source_dir, "trading"), "trading")
     upsert.run_upsert(stream, target, checkpoint)
     return upsert.current_shipments(spark, target)
+
+
+def streaming_unclaimed_saving(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total unclaimed preferential saving and the missed-saving, preference
+    and unknown-code row counts, maintained from the trading stream priced
+    against the product master, certificates and tariff masters as static
+    lookups."""
+    table, checkpoint = running.job_paths(job_folder(spark, "streaming_unclaimed_saving", fresh=True))
+    x = Extracts(spark, source_dir)
+    stream = extract_stream(spark, extract_file(source_dir, "trading"), "trading")
+    lookup = tariffs.tariff_lookup(stream, x.product_master, x.logistics, x.mfn_rates, x.fta_rates)
+    running.run_complete_aggregate(tariffs.tariff_optimisation_kpis(lookup), table, checkpoint)
+    return spark.read.parquet(table)
