@@ -36,32 +36,13 @@ LOOKUP_COLUMNS = [
 ]
 
 
-def tariff_lookup(
-    trading: DataFrame,
-    product_master: DataFrame,
-    logistics: DataFrame,
-    mfn_rates: DataFrame,
-    fta_rates: DataFrame,
-) -> DataFrame:
-    """Trading rows extended with HS code, certificate flag, standard rate and
-    preferential rate; every lookup keeps unmatched rows.
-
-    A shipment without a known code joins the tariff masters on a null code,
-    so it matches nothing there and all unknown codes do not pile up in one
-    join partition under the ``''`` key. Adaptive execution broadcasts the
-    tariff masters while their measured size is under the threshold and
-    falls back to a sort-merge join beyond it.
-    """
-    base = trading.select(
-        "shipment_id",
-        "contract_ref",
-        "counterparty_name",
-        "product",
-        "material_code",
-        "country_of_origin",
-        F.col("discharge_port_country").alias("destination_country"),
-        "invoice_amount_usd",
-    )
+def tariff_lookups(
+    product_master: DataFrame, logistics: DataFrame, mfn_rates: DataFrame, fta_rates: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The four lookups of the tariff view, reduced to the columns it reads:
+    HS code per material, certificate flag per shipment, standard rate per
+    destination and code, preferential rate and scheme per origin,
+    destination and code."""
     codes = product_master.select("material_code", null_if_token("commodity_code_hs").alias("_hs_key"))
     coo = logistics.select("shipment_id", "certificate_of_origin_flag")
     mfn = mfn_rates.select(
@@ -76,6 +57,23 @@ def tariff_lookup(
         "fta_scheme",
         "preferential_duty_rate_pct",
     )
+    return codes, coo, mfn, fta
+
+
+def join_tariff_lookups(trading: DataFrame, lookups: tuple[DataFrame, DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """Trading rows extended by ``tariff_lookups``; every lookup keeps
+    unmatched rows, and a shipment without a known code matches no tariff row."""
+    codes, coo, mfn, fta = lookups
+    base = trading.select(
+        "shipment_id",
+        "contract_ref",
+        "counterparty_name",
+        "product",
+        "material_code",
+        "country_of_origin",
+        F.col("discharge_port_country").alias("destination_country"),
+        "invoice_amount_usd",
+    )
     joined = (
         base.join(codes, "material_code", "left")
         .join(coo, "shipment_id", "left")
@@ -105,6 +103,25 @@ def tariff_lookup(
     )
 
 
+def tariff_lookup(
+    trading: DataFrame,
+    product_master: DataFrame,
+    logistics: DataFrame,
+    mfn_rates: DataFrame,
+    fta_rates: DataFrame,
+) -> DataFrame:
+    """Trading rows extended with HS code, certificate flag, standard rate and
+    preferential rate; every lookup keeps unmatched rows.
+
+    A shipment without a known code joins the tariff masters on a null code,
+    so it matches nothing there and all unknown codes do not pile up in one
+    join partition under the ``''`` key. Adaptive execution broadcasts the
+    tariff masters while their measured size is under the threshold and
+    falls back to a sort-merge join beyond it.
+    """
+    return join_tariff_lookups(trading, tariff_lookups(product_master, logistics, mfn_rates, fta_rates))
+
+
 def availability():
     """``Unknown (No HS Code)``, else ``Yes`` when a preferential rate exists, else ``No``."""
     return (

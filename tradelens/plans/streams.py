@@ -9,6 +9,7 @@ restart resumes from the recorded progress.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import tariffs
@@ -65,6 +66,15 @@ def streaming_unclaimed_saving(spark: SparkSession, source_dir: str) -> DataFram
     table, checkpoint = running.job_paths(job_folder(spark, "streaming_unclaimed_saving", fresh=True))
     x = Extracts(spark, source_dir)
     stream = extract_stream(spark, extract_file(source_dir, "trading"), "trading")
-    lookup = tariffs.tariff_lookup(stream, x.product_master, x.logistics, x.mfn_rates, x.fta_rates)
-    running.run_complete_aggregate(tariffs.tariff_optimisation_kpis(lookup), table, checkpoint)
+    # Prepared once and persisted, so micro-batches do not rescan the extracts.
+    lookups = tuple(
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        for df in tariffs.tariff_lookups(x.product_master, x.logistics, x.mfn_rates, x.fta_rates)
+    )
+    try:
+        kpis = tariffs.tariff_optimisation_kpis(tariffs.join_tariff_lookups(stream, lookups))
+        running.run_complete_aggregate(kpis, table, checkpoint)
+    finally:
+        for df in lookups:
+            df.unpersist()
     return spark.read.parquet(table)
