@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import lines, mixing, packing, simhash, toxicity
+from tradelens.llm import language_model, lines, mixing, neighbours, packing, quality, simhash, toxicity
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -61,3 +61,28 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", _held_out(4, 2).alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability of good quality for every document, with a fifth of the
+    labelled documents held out of training."""
+    documents, labels = _read(spark, source_dir, "documents"), _read(spark, source_dir, "labels")
+    model = quality.train_quality(documents, labels.where(~_held_out(5, 0)))
+    scored = documents.select(
+        "doc_id", _held_out(5, 0).alias("held_out"), quality.quality_score(model, F.col("text")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """log10 probability of every document under a model of nine tenths of them."""
+    scored = language_model.score_texts(_read(spark, source_dir, "documents"), ~_held_out(10, 0))
+    return scored.select(
+        F.col("id").alias("doc_id"), (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    found = neighbours.nearest_neighbours(_read(spark, source_dir, "embeddings"), F.col("id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
