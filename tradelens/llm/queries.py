@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import language_model, lines, mixing, neighbours, packing, quality, simhash, toxicity
+from tradelens.llm import language_model, lines, mixing, neighbours, packing, quality, simhash, surrogates, toxicity
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -86,3 +86,9 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     found = neighbours.nearest_neighbours(_read(spark, source_dir, "embeddings"), F.col("id") % 50 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def personal_data_surrogates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with personal data and secrets replaced by surrogates."""
+    key = os.environ.get("SURROGATE_KEY", "set SURROGATE_KEY to a secret of your own")
+    return surrogates.replace_personal_data(_read(spark, source_dir, "documents"), key).select("doc_id", "text", "replaced")
