@@ -85,7 +85,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     # The last digit of a card number is a check on the others.
     body = F.substring(plain, F.lit(1), F.length(plain) - 1)
     digits = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string"))
-    check = F.filter(digits, lambda d: F.luhn_check(F.concat(F.regexp_replace(body, "[ -]", ""), d)))
+    check = F.filter(digits, lambda d: F.call_function("luhn_check", F.concat(F.regexp_replace(body, "[ -]", ""), d)))
     card = F.concat(body, F.try_element_at(check, F.lit(1)))
 
     is_address = entity.rlike("^" + KINDS["ip_address"] + "$")
@@ -101,7 +101,7 @@ def _parts(text: Column) -> Column:
 
 def _is_entity(part: Column, at: Column) -> Column:
     """Whether a part is an entity; a long number with a wrong check digit is none."""
-    return (at % 2 == 1) & (~part.rlike(CARD) | F.luhn_check(F.regexp_replace(part, "[ -]", "")))
+    return (at % 2 == 1) & (~part.rlike(CARD) | F.call_function("luhn_check", F.regexp_replace(part, "[ -]", "")))
 
 
 def _settled(entities: DataFrame, key: str) -> DataFrame:
