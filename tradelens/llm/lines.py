@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ DOCUMENTS_PER_BUCKET = 4000
 LAST = np.iinfo(np.int64).max
 
 PLACE = ["id", "text_key", "line"]
-ENTRY = np.dtype([("token", "<u8"), ("line_hash", "<u8"), ("id", "<i8"), ("text_key", "<i8"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4")])
+ENTRY = np.dtype([("token", "<u8"), ("line_hash", "<u8"), ("id", "<i8"), ("text_key", "<i4"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4")])
 
 
 class Lines:
@@ -146,6 +147,16 @@ def prefix_entries(lines: Lines, frequency: np.ndarray, threshold: float) -> np.
     return out
 
 
+def _packed(entries: np.ndarray) -> bytes:
+    """Entries by byte position, where most bytes repeat, and compressed."""
+    return zstandard.compress(entries.view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(block: bytes) -> np.ndarray:
+    columns = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(ENTRY.itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(ENTRY).ravel()
+
+
 def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: float, buckets: int) -> DataFrame:
     """Entries of the shingles at which two or more distinct lines meet, with
     ``rank``, the line's place among them from the earliest."""
@@ -157,11 +168,11 @@ def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: floa
             order = np.argsort(bucket, kind="stable")
             entries, bucket = entries[order], bucket[order]
             starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else []
-            blocks = [part.tobytes() for part in np.split(entries, starts[1:])] if len(bucket) else []
+            blocks = [_packed(part) for part in np.split(entries, starts[1:])] if len(bucket) else []
             yield pa.RecordBatch.from_arrays([pa.array(bucket[starts] if len(bucket) else [], pa.int64()), pa.array(blocks, pa.binary())], ["bucket", "entries"])
 
     def meet(table: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(table.column("entries").to_pylist()), ENTRY)
+        entries = np.concatenate([_unpacked(block) for block in table.column("entries").to_pylist()])
         # Most shingles occur once; drop them before the costly sort.
         order = np.argsort(entries["token"])
         token = entries["token"][order]
@@ -183,7 +194,7 @@ def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: floa
         return pa.table({**{k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()}, "rank": pa.array(rank), "slot": pa.array(slot)})
 
     dealt = documents.mapInArrow(deal, "bucket long, entries binary")
-    schema = "token long, id long, text_key long, line int, size int, at int, rank long, slot long"
+    schema = "token long, id long, text_key int, line int, size int, at int, rank long, slot long"
     return dealt.groupBy("bucket").applyInArrow(meet, schema)
 
 
@@ -200,11 +211,12 @@ def _shingle_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches):
             lines = Lines(*portion, wanted=shared.value)
-            sets = np.split(lines.tokens.view(np.int64), np.flatnonzero(np.diff(lines.owner)) + 1) if len(lines.owner) else []
-            columns = [pa.array(lines.id), pa.array(lines.text_key), pa.array(lines.line), pa.array([np.unique(s) for s in sets], pa.list_(pa.int64()))]
+            # Four bytes a shingle: within two lines, equal ones by chance are out of reach.
+            sets = np.split((lines.tokens >> np.uint64(32)).astype(np.uint32).view(np.int32), np.flatnonzero(np.diff(lines.owner)) + 1) if len(lines.owner) else []
+            columns = [pa.array(lines.id), pa.array(lines.text_key), pa.array(lines.line), pa.array([np.unique(s) for s in sets], pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, [*PLACE, "shingles"])
 
-    return documents.mapInArrow(read, "id long, text_key long, line int, shingles array<long>")
+    return documents.mapInArrow(read, "id long, text_key int, line int, shingles array<int>")
 
 
 def _near_matches(documents: DataFrame, threshold: float, buckets: int) -> DataFrame:
@@ -252,7 +264,7 @@ def drop_repeated_lines(
     checkpoint_root(spark)
     buckets = max(32, documents.count() // DOCUMENTS_PER_BUCKET)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    identity = [F.coalesce(F.col(id_column).cast("long"), F.lit(int(LAST))).alias("id"), F.xxhash64(text).alias("text_key")]
+    identity = [F.coalesce(F.col(id_column).cast("long"), F.lit(int(LAST))).alias("id"), F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("text_key")]
     narrow = documents.select(*identity, text.alias("text"))
 
     near = _near_matches(narrow, threshold, buckets)
