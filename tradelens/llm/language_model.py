@@ -293,7 +293,7 @@ def score_texts(documents: DataFrame, trained: Column, id_column: str = "doc_id"
             count = np.where(words[at] == tokens, seen[at], 0)
         keys, at = np.unique(rows, return_inverse=True)
         values = [np.bincount(at, v, len(keys)) for v in (count > 0, np.log10(count + SMOOTHING))]
-        return pa.table({"row": keys, "more": values[0].astype(np.int64), "more_value": values[1]})
+        return pa.table({"row": keys, "more": values[0].astype(np.int64), "more_value": values[1].astype(float)})
 
     schema = "id long, trained boolean, n_tokens long, found long, value double, score double, rest binary"
     narrow = documents.select(F.col(id_column).cast("long").alias("id"), trained.alias("trained"), text.alias("text"))
