@@ -29,3 +29,21 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     ANSI mode raises on division by zero; ``try_divide`` returns null instead.
     """
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def exact_sum(col: Column | str) -> Column:
+    """Sum of a column of doubles, added as decimals so that neither the order
+    nor the number of rows changes it; null without values."""
+    return F.sum(_decimal(col)).cast("double")
+
+
+def exact_mean(col: Column | str, digits: int) -> Column:
+    """Mean of a column of doubles, added and divided as decimals and rounded
+    once, ties to even; null without values."""
+    value = _decimal(col)
+    return F.bround(F.try_divide(F.sum(value), F.count(value)), digits).cast("double")
+
+
+def _decimal(col: Column | str) -> Column:
+    """The value with more places than the extracts carry; raises beyond 10^18."""
+    return (F.col(col) if isinstance(col, str) else col).cast("decimal(28,10)")

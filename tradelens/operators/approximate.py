@@ -22,9 +22,10 @@ def distinct_estimate(col: str, lg_config_k: int = DEFAULT_LG_CONFIG_K):
 
     Each task updates a DataSketches HLL sketch and the final step merges
     the sketches; the sketch itself (``hll_sketch_agg``) can also be stored
-    and merged later with ``hll_union_agg`` to count across extracts.
+    and merged later with ``hll_union_agg`` to count across extracts. Sketches
+    skip empty text, so every value gets a prefix.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_config_k)).cast("double")
 
 
 def approx_distinct_counts(trading: DataFrame, lg_config_k: int = DEFAULT_LG_CONFIG_K) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import blank_if_null, null_if_token, parse_iso_date, ratio, round_half_even
+from tradelens.functions import blank_if_null, exact_sum, null_if_token, parse_iso_date, ratio, round_half_even
 
 
 def hs_coverage_kpis(product_hs: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def volume_missing_hs(trading: DataFrame, product_hs: DataFrame) -> DataFrame:
     volumes = (
         trading.where(F.col("product").isNotNull())
         .groupBy("product")
-        .agg(round_half_even(F.coalesce(F.sum("quantity_mt"), F.lit(0.0)), 1).alias("quantity_mt"))
+        .agg(round_half_even(F.coalesce(exact_sum("quantity_mt"), F.lit(0.0)), 1).alias("quantity_mt"))
     )
     return volumes.join(unclassified, "product", "left_semi").orderBy("product")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import ratio, round_half_even
+from tradelens.functions import exact_mean, exact_sum, ratio, round_half_even
 from tradelens.functions.ranking import top_k
 
 
@@ -62,13 +62,13 @@ def landed_cost(shipment_costs: DataFrame, trading: DataFrame, carry: list[str]
 def duty_exposure_kpis(landed: DataFrame) -> DataFrame:
     """Unweighted means of per-row cost figures and the total landed cost."""
     return landed.agg(
-        round_half_even(F.avg("freight_cost_usd_per_mt"), 2).alias("avg_freight_cost_per_mt"),
-        round_half_even(F.avg(ratio(F.col("est_export_duty_usd"), F.col("quantity_mt"))), 2).alias(
+        exact_mean("freight_cost_usd_per_mt", 2).alias("avg_freight_cost_per_mt"),
+        exact_mean(ratio(F.col("est_export_duty_usd"), F.col("quantity_mt")), 2).alias(
             "avg_export_duty_per_mt"
         ),
-        round_half_even(F.avg("port_cost_usd_per_mt"), 2).alias("avg_port_cost_per_mt"),
-        round_half_even(F.avg("freight_duty_pct_of_invoice"), 2).alias("avg_freight_duty_pct_of_invoice"),
-        round_half_even(F.coalesce(F.sum("landed_cost_usd"), F.lit(0.0)), 2).alias(
+        exact_mean("port_cost_usd_per_mt", 2).alias("avg_port_cost_per_mt"),
+        exact_mean("freight_duty_pct_of_invoice", 2).alias("avg_freight_duty_pct_of_invoice"),
+        round_half_even(F.coalesce(exact_sum("landed_cost_usd"), F.lit(0.0)), 2).alias(
             "total_estimated_landed_cost_usd"
         ),
     )
@@ -78,7 +78,7 @@ def _burden_by(landed: DataFrame, key: str, k: int | None) -> DataFrame:
     grouped = (
         landed.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(round_half_even(F.avg("freight_duty_pct_of_invoice"), 2).alias("freight_duty_pct_of_invoice"))
+        .agg(exact_mean("freight_duty_pct_of_invoice", 2).alias("freight_duty_pct_of_invoice"))
     )
     return top_k(grouped, "freight_duty_pct_of_invoice", key, k)
 
@@ -101,8 +101,8 @@ def duty_exposure_by_month(landed: DataFrame) -> DataFrame:
         .groupBy("shipment_month")
         .agg(
             F.count(F.lit(1)).alias("shipments"),
-            round_half_even(F.coalesce(F.sum("landed_cost_usd"), F.lit(0.0)), 2).alias("total_landed_cost_usd"),
-            round_half_even(F.avg("freight_duty_pct_of_invoice"), 2).alias("avg_freight_duty_pct_of_invoice"),
+            round_half_even(F.coalesce(exact_sum("landed_cost_usd"), F.lit(0.0)), 2).alias("total_landed_cost_usd"),
+            exact_mean("freight_duty_pct_of_invoice", 2).alias("avg_freight_duty_pct_of_invoice"),
         )
         .orderBy("shipment_month")
     )

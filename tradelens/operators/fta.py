@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import is_present, ratio, round_half_even
+from tradelens.functions import exact_sum, is_present, ratio, round_half_even
 from tradelens.operators import tariffs
 
 
@@ -54,7 +54,7 @@ def fta_coo_kpis(eligibility: DataFrame) -> DataFrame:
         F.count_if("coo_missing").alias("shipments_missing_coo"),
         F.count_if("fta_eligible").alias("fta_eligible_shipments"),
         F.count_if(F.col("fta_eligible") & F.col("coo_missing")).alias("fta_eligible_missing_coo"),
-        F.coalesce(F.sum(F.when(F.col("fta_eligible"), F.col("potential_saving_usd"))), F.lit(0.0)).alias("_saving"),
+        F.coalesce(exact_sum(F.when(F.col("fta_eligible"), F.col("potential_saving_usd"))), F.lit(0.0)).alias("_saving"),
     )
     return counts.select(
         round_half_even(
@@ -76,7 +76,7 @@ def fta_opportunity_by_country(eligibility: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("shipments"),
             F.count_if("coo_missing").alias("missing_coo"),
-            round_half_even(F.coalesce(F.sum("potential_saving_usd"), F.lit(0.0)), 2).alias("potential_saving_usd"),
+            round_half_even(F.coalesce(exact_sum("potential_saving_usd"), F.lit(0.0)), 2).alias("potential_saving_usd"),
         )
         .orderBy(F.col("potential_saving_usd").desc_nulls_last(), "discharge_country")
     )
@@ -101,8 +101,8 @@ def savings_summary(eligibility: DataFrame, lookup: DataFrame) -> DataFrame:
         (tariffs.availability() == "Yes").alias("_available"),
     )
     return scheme_rows.unionByName(tariff_rows).agg(
-        round_half_even(F.coalesce(F.sum("_potential"), F.lit(0.0)), 2).alias("total_potential_saving_usd"),
-        round_half_even(F.coalesce(F.sum("_unclaimed"), F.lit(0.0)), 2).alias("total_saving_opportunity_usd"),
+        round_half_even(F.coalesce(exact_sum("_potential"), F.lit(0.0)), 2).alias("total_potential_saving_usd"),
+        round_half_even(F.coalesce(exact_sum("_unclaimed"), F.lit(0.0)), 2).alias("total_saving_opportunity_usd"),
         F.count_if("_eligible").alias("fta_eligible_shipments"),
         F.count_if("_available").alias("shipments_fta_available"),
     )

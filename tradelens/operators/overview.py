@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import is_present, round_half_even
+from tradelens.functions import exact_sum, is_present, round_half_even
 from tradelens.functions.ranking import top_k
 
 
 def _sum0(col: str):
-    return F.coalesce(F.sum(col), F.lit(0.0))
+    return F.coalesce(exact_sum(col), F.lit(0.0))
 
 
 def overview_kpis(trading: DataFrame) -> DataFrame:
@@ -94,8 +94,8 @@ def overview_groups(trading: DataFrame) -> DataFrame:
     sets = [[k] for k in BREAKDOWN_KEYS]
     return trading.groupingSets(sets, *BREAKDOWN_KEYS).agg(
         *[F.grouping(k).alias(f"_in_{k}") for k in BREAKDOWN_KEYS],
-        F.sum("invoice_amount_usd").alias("_value"),
-        F.sum("quantity_mt").alias("_quantity"),
+        exact_sum("invoice_amount_usd").alias("_value"),
+        exact_sum("quantity_mt").alias("_quantity"),
         F.count("contract_ref").alias("_contract_rows"),
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions import (
+    exact_sum,
     RISK_DOCUMENT_FLAGS,
     TRACKED_FLAGS,
     blank_if_null,
@@ -259,7 +260,7 @@ def counterparty_limit_exposure(
         .where(F.col("counterparty_id").isNotNull())
         .groupBy("counterparty_id")
         .agg(
-            round_half_even(F.coalesce(F.sum("_value"), F.lit(0.0)), 2).alias("contract_value_usd"),
+            round_half_even(F.coalesce(exact_sum("_value"), F.lit(0.0)), 2).alias("contract_value_usd"),
             F.count("_trade").alias("shipment_rows"),
             F.count("_position").alias("positions"),
             F.count_if("_near").alias("near_limit_positions"),

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import ratio, round_half_even
+from tradelens.functions import exact_mean, ratio, round_half_even
 
 ON_TARGET = "On Target"
 WATCH = "Watch"
@@ -67,7 +67,7 @@ def headline_kpis(
     """One single-column, single-row frame ``value`` per headline KPI."""
     return {
         "avg_document_completion_pct": document_completion.agg(
-            round_half_even(F.avg("completion_pct"), 1).alias("value")
+            exact_mean("completion_pct", 1).alias("value")
         ),
         "missing_bl_pct": shipment_kpis.select(F.col("missing_bl_pct").alias("value")),
         "hs_coverage_pct": hs_kpis.select(F.col("hs_coverage_pct").alias("value")),

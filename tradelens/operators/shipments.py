@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import is_present, parse_iso_date, ratio, round_half_even
+from tradelens.functions import exact_mean, is_present, parse_iso_date, ratio, round_half_even
 from tradelens.operators.silver import lc_bl_timing_columns
 
 # BL-versus-contract quantity deviation, in percent, above which a row is an exception.
@@ -46,7 +46,7 @@ def quantity_variance_exceptions(shipment: DataFrame, tolerance: float = DEFAULT
     (strictly), and the mean absolute deviation over all rows that have one."""
     return shipment.agg(
         F.count_if(_exception(tolerance)).alias("qty_variance_exception_count"),
-        round_half_even(F.avg(F.abs(F.col("qty_variance_pct"))), 2).alias("avg_qty_variance_pct"),
+        exact_mean(F.abs(F.col("qty_variance_pct")), 2).alias("avg_qty_variance_pct"),
     )
 
 
@@ -154,7 +154,7 @@ def shipment_monitoring_kpis(
         F.count_if(F.col("_is_shipment")).alias("total_shipments"),
         F.count_if(F.col("_missing_bl")).alias("missing_bl_date_count"),
         F.count_if(F.col("_exception")).alias("qty_variance_exception_count"),
-        round_half_even(F.avg("_abs_pct"), 2).alias("avg_qty_variance_pct"),
+        exact_mean("_abs_pct", 2).alias("avg_qty_variance_pct"),
         F.count_if(F.col("_pending")).alias("pending_vessel_sailed"),
         F.count_if(F.col("_applicable")).alias("lc_bl_applicable_count"),
         F.count_if(F.col("_backdated")).alias("lc_backdated_count"),

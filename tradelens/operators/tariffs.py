@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import blank_if_null, null_if_token, round_half_even
+from tradelens.functions import blank_if_null, exact_sum, null_if_token, round_half_even
 
 # Availability label of a shipment whose product has no HS code.
 UNKNOWN_HS = "Unknown (No HS Code)"
@@ -200,7 +200,7 @@ def tariff_optimisation_kpis(lookup: DataFrame) -> DataFrame:
     status = availability()
     saving = saving_amount()
     return lookup.agg(
-        round_half_even(F.coalesce(F.sum(saving), F.lit(0.0)), 2).alias("total_saving_opportunity_usd"),
+        round_half_even(F.coalesce(exact_sum(saving), F.lit(0.0)), 2).alias("total_saving_opportunity_usd"),
         F.count_if(saving > 0).alias("shipments_with_missed_saving"),
         F.count_if(status == "Yes").alias("shipments_fta_available"),
         F.count_if(status == UNKNOWN_HS).alias("shipments_unknown_hs"),
@@ -216,7 +216,7 @@ def coo_gap_by_lane(lookup: DataFrame) -> DataFrame:
         .groupBy("country_of_origin", "destination_country")
         .agg(
             F.count(F.lit(1)).alias("shipments"),
-            round_half_even(F.coalesce(F.sum(saving_amount()), F.lit(0.0)), 2).alias("unclaimed_saving_usd"),
+            round_half_even(F.coalesce(exact_sum(saving_amount()), F.lit(0.0)), 2).alias("unclaimed_saving_usd"),
         )
         .orderBy(F.col("unclaimed_saving_usd").desc(), "country_of_origin", "destination_country")
     )

@@ -63,12 +63,12 @@ REPORTS = [
 
 # Disclaimers carried by the two illustrative reports.
 DUTY_EXPOSURE_LABEL = (
-    "Duty exposure proxy: estimated from illustrative tariff rates, not from customs duty actually assessed."
+    "Landed cost adds freight, port, documentation and a duty computed from the rate in the cost extract; no customs entry was read."
 )
-FTA_CAVEAT = "Tariff and preferential rates are illustrative and must be confirmed by customs and trade compliance."
+FTA_CAVEAT = "Savings are the rate difference in the extracts times invoice value; check a shipment's origin rules before claiming one."
 TARIFF_NOTE = (
-    "Duty paid assumes the standard rate unless a preference exists and a certificate of origin is on file; "
-    "saving opportunity is a preference that exists but is not claimed for lack of a certificate."
+    "Rates come from the two tariff masters. Rows with an unknown HS code have no rate and add nothing to the total; "
+    "a row counts as unclaimed when its lane has a lower rate and its certificate flag is not Y."
 )
 
 

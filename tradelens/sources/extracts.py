@@ -10,22 +10,29 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tradelens.schemas import EXTRACTS
 
 
-def _typed(df: DataFrame, schema: StructType, lenient: bool) -> DataFrame:
+def _parsed(text: Column, name: str, kind: DataType) -> Column:
+    """A text as the declared type. Blank is null; anything else that does not
+    fit raises, so that no value is lost from a total unseen."""
+    message = F.concat(F.lit(f"{name} is not a {kind.simpleString()}: "), text)
+    unfit = F.when(F.trim(text) != "", F.raise_error(message).cast(kind))
+    return F.coalesce(F.trim(text).try_cast(kind), unfit)
+
+
+def _typed(df: DataFrame, schema: StructType, from_text: bool) -> DataFrame:
+    """The declared columns; one that the source lacks is null."""
     found = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        if found[f.name] != f.dataType:
-            # Text sources carry every value as a string; a value that does not
-            # fit the declared type becomes null instead of failing the scan.
-            c = c.try_cast(f.dataType) if lenient else c.cast(f.dataType)
+        c = F.col(f"`{f.name}`") if f.name in found else F.lit(None)
+        if f.name not in found or found[f.name] != f.dataType:
+            c = _parsed(c, f.name, f.dataType) if f.name in found and from_text else c.cast(f.dataType)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
@@ -43,13 +50,15 @@ def read_extract(
     table: str,
     fmt: str = "parquet",
     validate: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read one extract at ``path`` as ``table``'s declared schema.
 
     ``fmt`` is ``parquet`` (the default), ``csv`` (header line, every field read
     as text, quoted fields may hold commas and quotes) or any other format
-    Spark reads by name, such as ``orc`` or ``json``. A Parquet file without a
-    declared column reads it as null; with ``validate`` such a file raises
+    Spark reads by name, such as ``orc`` or ``json``. CSV files are split among
+    tasks; set ``multi_line`` where quoted fields hold line breaks, which takes
+    one task per file. A source without a declared column reads it as null; with ``validate`` such a file raises
     instead (the check reads the file schema once on the driver).
     """
     schema = EXTRACTS[table]
@@ -64,19 +73,19 @@ def read_extract(
         raw = (
             spark.read.option("header", True)
             .option("escape", '"')
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
-        return _typed(raw, schema, lenient=True)
+        return _typed(raw, schema, from_text=True)
     if fmt == "parquet":
         # Parquet resolves the requested columns by name, so handing the
         # declared schema to the reader binds by name without inferring
         # the schema from file footers first.
         return spark.read.schema(schema).parquet(path)
     raw = spark.read.format(fmt).load(path)
-    return _typed(raw, schema, lenient=False)
+    return _typed(raw, schema, from_text=False)
 
 
 @dataclass

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import round_half_even
+from tradelens.functions import exact_sum, round_half_even
 from tradelens.operators import documents, risk
 from tradelens.operators.silver import silver_product_hs
 
@@ -56,7 +56,7 @@ def monthly_value_aggregate(trading_stream: DataFrame) -> DataFrame:
     return (
         trading_stream.where(F.col("shipment_month").isNotNull())
         .groupBy("shipment_month")
-        .agg(round_half_even(F.coalesce(F.sum("invoice_amount_usd"), F.lit(0.0)), 2).alias("invoice_amount_usd"))
+        .agg(round_half_even(F.coalesce(exact_sum("invoice_amount_usd"), F.lit(0.0)), 2).alias("invoice_amount_usd"))
     )
 
 

@@ -64,7 +64,9 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a folder of partition-style sub-folders, or None if it does not exist yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -99,6 +101,9 @@ def compact(spark: SparkSession, target: str) -> str:
         return ""
     upto = changes.agg(F.max("batch")).first()[0]
     path = os.path.join(base_path(target), f"upto={upto}")
+    base = _read(spark, base_path(target))
+    if base is not None and base.agg(F.max("upto")).first()[0] == upto:
+        return path  # nothing has arrived since; the base must not replace itself
     current_shipments(spark, target).write.mode("overwrite").parquet(path)
     return path
 
