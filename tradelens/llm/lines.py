@@ -19,13 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.text import mix, shingle_hashes, utf8_texts, word_hashes
-from tradelens.session import checkpoint_root
+from tradelens.llm.text import hashed_words, mix, shingle_hashes, utf8_texts
+from tradelens.session import checkpoint_root, job_folder
 
 SHINGLE = 5
 # Counters for the frequency of shingles. Sharing a counter only makes the
@@ -44,30 +43,33 @@ ENTRY = np.dtype([("token", "<u8"), ("line_hash", "<u8"), ("id", "<i8"), ("text_
 
 
 class Lines:
-    """The lines of at least ``SHINGLE`` words of some documents."""
+    """The lines of at least ``SHINGLE`` words of some documents, and their shingles."""
 
     def __init__(self, ids: np.ndarray, keys: np.ndarray, texts: list[bytes], wanted: np.ndarray | None = None):
-        owners, numbers, hashes, words, counts = [], [], [], [], []
-        for document, text in enumerate(texts):
-            for number, line in enumerate(text.lower().split(b"\n")):
-                own = line.split()
-                if len(own) < SHINGLE:
-                    continue
-                if wanted is not None and not _in_filter(wanted, _slots(ids[document], keys[document], np.int64(number))):
-                    continue
-                owners.append(document)
-                numbers.append(number)
-                hashes.append(xxhash.xxh64_intdigest(line))
-                counts.append(len(own))
-                words += own
-        owner = np.array(owners, np.int64)
-        self.id, self.text_key = ids[owner], keys[owner]
-        self.line, self.hash = np.array(numbers, np.int32), np.array(hashes, np.uint64)
-        tokens = shingle_hashes(word_hashes(words), SHINGLE)
-        ends = np.cumsum(np.array(counts, np.int64))
-        of_line = np.repeat(np.arange(len(counts)), counts)[: len(tokens)]
-        inside = np.arange(len(tokens)) + SHINGLE <= ends[of_line]
-        self.owner, self.tokens = of_line[inside], tokens[inside]
+        joined = b"\n".join([*texts, b""])
+        ends = np.flatnonzero(np.frombuffer(joined, np.uint8) == 10)
+        document = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), ends, side="right")
+        number = np.arange(len(ends)) - np.searchsorted(document, document)
+        if wanted is not None:
+            slots = _slots(ids[document], keys[document], number)
+            chosen = np.flatnonzero(wanted[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1)
+            starts = np.append(0, ends + 1)[chosen]
+            joined = b"".join([joined[s : e + 1] for s, e in zip(starts.tolist(), ends[chosen].tolist(), strict=True)])
+            document, number, ends = document[chosen], number[chosen], np.cumsum(ends[chosen] + 1 - starts) - 1
+        starts, words = hashed_words(joined)
+        last = np.searchsorted(starts, ends)
+        counts = np.diff(last, prepend=0)
+        long_enough = counts >= SHINGLE
+        tokens = shingle_hashes(words, SHINGLE)
+        inside = np.arange(len(tokens)) + SHINGLE <= np.repeat(last, counts)[: len(tokens)]
+        self.tokens = tokens[inside]
+        self.size = counts[long_enough].astype(np.int32)
+        self.owner = np.repeat(np.arange(len(self.size)), self.size - SHINGLE + 1)
+        document = document[long_enough]
+        self.id, self.text_key, self.line = ids[document], keys[document], number[long_enough].astype(np.int32)
+        # Equal for lines of the same shingles.
+        first = np.cumsum(self.size - SHINGLE + 1) - (self.size - SHINGLE + 1)
+        self.hash = np.add.reduceat(self.tokens, first) if len(first) else np.empty(0, np.uint64)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
@@ -90,35 +92,50 @@ def _slots(ids: np.ndarray, keys: np.ndarray, lines: np.ndarray) -> np.ndarray:
         return mix(place) % np.uint64(FILTER_SLOTS)
 
 
-def _in_filter(bits: np.ndarray, slots: np.ndarray) -> bool:
-    slot = int(slots[0])
-    return bool(bits[slot >> 3] >> (slot & 7) & 1)
-
-
 def _counter(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(46)).astype(np.int64)
 
 
-def _frequencies(documents: DataFrame) -> np.ndarray:
-    """Size class (a power of two) of each counter over the shingles of all lines."""
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and read back from shared storage."""
+    path = job_folder(rows.sparkSession, "line-dedup", fresh=True)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for portion in _portions(batches):
-            total += np.bincount(_counter(Lines(*portion).tokens), minlength=COUNTERS)
-        rows = [part.tobytes() for part in total.reshape(-1, COUNTERS_PER_ROW)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], ["part", "counts"])
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist())
-        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+def _line_hashes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Place, ``hash`` and ``size`` of every line, and the size class (a power of
+    two) of each counter over the shingles of all lines."""
+    names = [*PLACE, "hash", "size", "part", "counts"]
+    schema = "id long, text_key int, line int, hash long, size int, part int, counts binary"
 
-    schema = "part int, counts binary"
-    rows = documents.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for portion in _portions(batches):
+            lines = Lines(*portion)
+            total += np.bincount(_counter(lines.tokens), minlength=COUNTERS)
+            columns = [pa.array(c) for c in (lines.id, lines.text_key, lines.line, lines.hash.view(np.int64), lines.size)]
+            empty = [pa.nulls(len(lines.id), pa.int32()), pa.nulls(len(lines.id), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns + empty, names)
+        if total.any():
+            parts = [part.tobytes() for part in total.reshape(-1, COUNTERS_PER_ROW)]
+            empty = [pa.nulls(len(parts), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32())]
+            yield pa.RecordBatch.from_arrays([*empty, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
+        rows = [pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(rows, ["part", "counts"])
+
+    lines = _written(documents.mapInArrow(read, schema))
+    counters = lines.where("part IS NOT NULL").select("part", "counts")
     total = np.zeros((COUNTERS // COUNTERS_PER_ROW, COUNTERS_PER_ROW), np.int64)
-    for row in rows:
+    for row in counters.repartition("part").mapInArrow(add, counters.schema).collect():
         total[row["part"]] = np.frombuffer(row["counts"], np.int64)
-    return np.minimum(np.log2(total.ravel() + 1), 31).astype(np.uint8)
+    return lines.where("part IS NULL").drop("part", "counts"), np.minimum(np.log2(total.ravel() + 1), 31).astype(np.uint8)
 
 
 def prefix_entries(lines: Lines, frequency: np.ndarray, threshold: float) -> np.ndarray:
@@ -133,7 +150,8 @@ def prefix_entries(lines: Lines, frequency: np.ndarray, threshold: float) -> np.
     kept = ~repeated[lines.owner]
     tokens, owner = lines.tokens[kept], lines.owner[kept]
     order = frequency[_counter(tokens)].astype(np.uint64) << np.uint64(39) | tokens & np.uint64((1 << 39) - 1)
-    keys = np.unique(owner.astype(np.uint64) << np.uint64(44) | order)
+    keys = np.sort(owner.astype(np.uint64) << np.uint64(44) | order)
+    keys = keys[np.diff(keys, prepend=np.uint64(LAST)) != 0]
     owner = (keys >> np.uint64(44)).astype(np.int64)
     start = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.empty(0, np.int64)
     size = np.diff(np.append(start, len(owner)))
@@ -219,10 +237,10 @@ def _shingle_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
     return documents.mapInArrow(read, "id long, text_key int, line int, shingles array<int>")
 
 
-def _near_matches(documents: DataFrame, threshold: float, buckets: int) -> DataFrame:
+def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float, buckets: int) -> DataFrame:
     """Places of the lines that are similar to an earlier, different line."""
-    entries = _shared_entries(documents, _frequencies(documents), threshold, buckets).checkpoint()
-    sets = _shingle_sets(documents, entries).checkpoint()
+    entries = _written(_shared_entries(documents, frequency, threshold, buckets))
+    sets = _written(_shingle_sets(documents, entries))
     waiting, low, high, found = entries, 0, FIRST_STEP, None
     earlier = [F.col(c).alias(f"{c}_2") for c in [*PLACE, "size", "at", "rank"]]
     overlap = F.col("size") + F.col("size_2")
@@ -267,11 +285,9 @@ def drop_repeated_lines(
     identity = [F.coalesce(F.col(id_column).cast("long"), F.lit(int(LAST))).alias("id"), F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("text_key")]
     narrow = documents.select(*identity, text.alias("text"))
 
-    near = _near_matches(narrow, threshold, buckets)
+    hashed, frequency = _line_hashes(narrow)
+    near = _near_matches(narrow, frequency, threshold, buckets)
 
-    lines = narrow.select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    long_enough = F.regexp_count("content", F.lit(r"[^\x20\x09-\x0D]+")) >= SHINGLE
-    hashed = lines.where(long_enough).select(*PLACE, F.xxhash64(F.lower("content")).alias("hash"), F.length("content").alias("size"))
     place = F.struct(*PLACE)
     first = hashed.groupBy("hash", "size").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     equal = hashed.join(first.select("hash", "size", "first"), ["hash", "size"]).where(place > F.col("first")).select(*PLACE)

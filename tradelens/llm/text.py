@@ -36,6 +36,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v ^ (v >> np.uint64(33))
 
 
+BYTES_KEPT = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of every word of a text; case of A-Z does not count."""
+    data = np.frombuffer(text.lower() + b" " * 8, np.uint8)
+    space = (data == 32) | (data - np.uint8(9) < 5)
+    edges = np.flatnonzero(np.diff(space, prepend=True))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    # Words are read eight bytes at a time, all words at once.
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = sizes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    hashes = mix(hashes + (eight[starts] & BYTES_KEPT[np.minimum(sizes, 8)]))
+    longer, read = np.flatnonzero(sizes > 8), 8
+    while len(longer):
+        part = eight[starts[longer] + read] & BYTES_KEPT[np.minimum(sizes[longer] - read, 8)]
+        hashes[longer] = mix(hashes[longer] + part)
+        read += 8
+        longer = longer[sizes[longer] > read]
+    return starts, hashes
+
+
 def shingle_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive words, given the words' hashes."""
     count = len(hashes) - length + 1
@@ -43,5 +65,6 @@ def shingle_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     out = hashes[:count].copy()
     for i in range(1, length):
-        out = mix(out) + hashes[i : count + i]
+        out *= np.uint64(0x9E3779B97F4A7C15)
+        out += hashes[i : count + i]
     return mix(out)
