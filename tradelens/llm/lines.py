@@ -282,7 +282,11 @@ def drop_repeated_lines(
     checkpoint_root(spark)
     buckets = max(32, documents.count() // DOCUMENTS_PER_BUCKET)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    identity = [F.coalesce(F.col(id_column).cast("long"), F.lit(int(LAST))).alias("id"), F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias("text_key")]
+    own_id = F.coalesce(F.col(id_column).cast("long"), F.lit(int(LAST)))
+    # A hash of the text tells rows with equal ids apart; without such rows there is nothing to send.
+    unique = documents.groupBy(own_id).count().where("count > 1").isEmpty()
+    text_key = F.lit(0) if unique else F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+    identity = [own_id.alias("id"), text_key.alias("text_key")]
     narrow = documents.select(*identity, text.alias("text"))
 
     hashed, frequency = _line_hashes(narrow)
