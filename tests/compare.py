@@ -16,6 +16,9 @@ EXTRACT_NAMES = [
     "shipment_costs",
     "mfn_rates",
     "fta_rates",
+    "hs_reclassifications",
+    "letters_of_credit",
+    "stage_gate_events",
 ]
 
 
@@ -40,7 +43,7 @@ def duckdb_rows(folder: str, sql: str, tables: dict | None = None):
     given pandas frames) registered under their own names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in EXTRACT_NAMES:
+    for name in EXTRACT_NAMES if tables is None else tables:
         if tables is not None:
             con.register(name, tables[name])
         else:

@@ -1,12 +1,14 @@
 """One function per report query, taking ``(spark, source_dir)``.
 
-``source_dir`` holds the seven extracts as ``<table>.parquet``. Each function
+``source_dir`` holds the extracts as ``<table>.parquet``. Each function
 reads only the extracts it needs and returns a lazy DataFrame; nothing runs
 until the caller acts on it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +16,19 @@ from tradelens.operators import (
     approximate,
     classification,
     costs,
+    credits,
     documents,
     fta,
     overview,
+    reclassification,
+    reconciliation,
     risk,
     rules,
     scorecard,
     shipments,
     silver,
     tariffs,
+    timelines,
     validation,
 )
 from tradelens.sources import Extracts
@@ -545,3 +551,33 @@ def coo_gap_by_lane(spark: SparkSession, source_dir: str) -> DataFrame:
 def risk_score_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and Red rows per score point."""
     return risk.risk_score_drivers(_scored(spark, source_dir))
+
+
+def stage_gate_waiting_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Waits at each stage gate and the entries still open there."""
+    return timelines.stage_gate_waiting_times(_x(spark, source_dir).table("stage_gate_events"))
+
+
+def shipment_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods in which each shipment was open, fulfilled or cancelled."""
+    return timelines.shipment_status_history(_x(spark, source_dir).trading)
+
+
+def lc_validity_check(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2026, 8, 6)) -> DataFrame:
+    """Missing and expired letters of credit per shipment row on LC terms."""
+    x = _x(spark, source_dir)
+    return credits.lc_validity_check(x.trading, x.table("letters_of_credit"), as_of)
+
+
+def cross_system_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Disagreements between trading and the logistics, cost and risk systems."""
+    x = _x(spark, source_dir)
+    return reconciliation.cross_system_reconciliation(x.trading, x.logistics, x.shipment_costs, x.risk_positions)
+
+
+def hs_reclassification_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the latest HS code change of each product did to its duty."""
+    x = _x(spark, source_dir)
+    return reclassification.hs_reclassification_impact(
+        x.trading, x.product_master, x.table("hs_reclassifications"), x.mfn_rates, x.fta_rates
+    )

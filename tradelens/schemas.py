@@ -1,4 +1,4 @@
-"""Declared schemas of the seven raw extracts.
+"""Declared schemas of the raw extracts.
 
 Columns are bound by name, never by position, and every text column stays a
 string: HS codes such as ``3902.20`` keep their trailing zero, document flags
@@ -7,7 +7,7 @@ keep ``N/A`` and dates stay text until an operator parses them.
 
 from __future__ import annotations
 
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 _S = StringType()
 _D = DoubleType()
@@ -122,6 +122,24 @@ FTA_RATES = _schema(
     ("preferential_duty_rate_pct", _D),
 )
 
+HS_RECLASSIFICATIONS = _schema(
+    ("material_code", _S),
+    ("reclassification_date", _S),
+    ("previous_hs_code", _S),
+)
+
+LETTERS_OF_CREDIT = _schema(
+    ("lc_number", _S),
+    ("amendment_no", LongType()),
+    ("expiry_date", _S),
+)
+
+STAGE_GATE_EVENTS = _schema(
+    ("shipment_id", _S),
+    ("stage_gate", _S),
+    ("entered_at", _T),
+)
+
 # Extract name -> declared schema. The name is also the file stem on disk.
 EXTRACTS: dict[str, StructType] = {
     "trading": TRADING,
@@ -131,4 +149,7 @@ EXTRACTS: dict[str, StructType] = {
     "shipment_costs": SHIPMENT_COSTS,
     "mfn_rates": MFN_RATES,
     "fta_rates": FTA_RATES,
+    "hs_reclassifications": HS_RECLASSIFICATIONS,
+    "letters_of_credit": LETTERS_OF_CREDIT,
+    "stage_gate_events": STAGE_GATE_EVENTS,
 }
