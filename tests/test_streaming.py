@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import as_rows
 from tests.conftest import data_dir
-from tradelens.operators import documents, overview, validation
+from tradelens.operators import documents, overview, timelines, validation
 from tradelens.plans import queries, streams
 from tradelens.sources import Extracts
 from tradelens.streaming import running, upsert
@@ -119,3 +119,31 @@ def test_running_stream_picks_up_arriving_files(spark, scratch):
         query.stop()
     got = spark.read.parquet(table)
     assert as_rows(got.collect()) == as_rows(overview.monthly_contract_value(trading).collect())
+
+
+def test_jobs_resume_from_their_state_folder(spark, scratch):
+    source = os.path.join(data_dir(), "odd")
+    x = Extracts(spark, source)
+    cases = [
+        ("trading", streams.streaming_monthly_contract_value, queries.monthly_contract_value(spark, source)),
+        ("trading", streams.streaming_shipment_upsert, queries.latest_shipment_versions(spark, source)),
+        ("stage_gate_events", streams.streaming_stage_gate_backlog, streams.streaming_stage_gate_backlog(spark, source)),
+    ]
+    for number, (table, job, want) in enumerate(cases):
+        inbox, state = (os.path.join(scratch, f"{kind}{number}") for kind in ("inbox", "state"))
+        for part in range(2):
+            rows = x.table(table).where(F.pmod(F.xxhash64("*"), F.lit(2)) == part)
+            rows.coalesce(1).write.mode("append").parquet(os.path.join(inbox, f"{table}.parquet"))
+            got = job(spark, inbox, state)
+        assert as_rows(got.collect()) == as_rows(want.collect())
+        # One batch per call: the second call read only the new file.
+        assert sorted(f for f in os.listdir(os.path.join(state, "checkpoint", "commits")) if f.isdigit()) == ["0", "1"]
+
+
+def test_stage_gate_backlog_by_hand(spark):
+    # Made-up events: s1 moves on, s2 has two gates at one time, s3 repeats.
+    events = [("s1", "SG1", 1), ("s1", "SG2", 5), ("s2", "SG1", 3), ("s2", "SG2", 3), ("s3", "", 2), ("s3", "", 2)]
+    rows = spark.createDataFrame(events, "shipment_id string, stage_gate string, entered_at long")
+    rows = rows.withColumn("entered_at", F.timestamp_seconds("entered_at"))
+    got = timelines.stage_gate_backlog(timelines.current_stage_gates(rows))
+    assert {(r[0], r[1], r[2]) for r in got.select("stage_gate", "shipments", F.unix_seconds("latest_entry")).collect()} == {("SG2", 2, 5), ("", 1, 2)}

@@ -31,6 +31,19 @@ def stage_gate_waiting_times(events: DataFrame) -> DataFrame:
     )
 
 
+def current_stage_gates(events: DataFrame) -> DataFrame:
+    """The latest event of every shipment; of several gates at one time, the
+    one whose text is greatest. Applying it again to results of parts gives the
+    result of the whole."""
+    latest = events.where("shipment_id IS NOT NULL").groupBy("shipment_id").agg(F.max(F.struct("entered_at", "stage_gate")).alias("latest"))
+    return latest.select("shipment_id", "latest.stage_gate", "latest.entered_at")
+
+
+def stage_gate_backlog(current: DataFrame) -> DataFrame:
+    """Shipments standing at each stage gate, and when the last of them came."""
+    return current.groupBy("stage_gate").agg(F.count("*").alias("shipments"), F.max("entered_at").alias("latest_entry"))
+
+
 def shipment_status_history(trading: DataFrame) -> DataFrame:
     """The periods in which each shipment kept one status.
 

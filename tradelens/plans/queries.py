@@ -481,9 +481,12 @@ def approx_lc_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 # Scorecard.
 
 
-def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_scorecard(
+    spark: SparkSession, source_dir: str, cutoffs: list[scorecard.Cutoff] | None = None
+) -> DataFrame:
     """One headline KPI per report rated On Target, Watch or At Risk against
-    the example cut-offs. Each KPI is computed from only the inputs it needs."""
+    ``cutoffs``, by default the example ones. Each KPI is computed from only the
+    inputs it needs."""
     x = _x(spark, source_dir)
     landed = costs.landed_cost(x.shipment_costs, x.trading)
     product_hs = silver.silver_product_hs(x.product_master)
@@ -500,7 +503,7 @@ def kpi_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
         fta.fta_coo_kpis(fta.fta_eligibility(landed, x.logistics)),
         risk_counts,
     )
-    return scorecard.kpi_scorecard(headlines)
+    return scorecard.kpi_scorecard(headlines, cutoffs)
 
 
 # Further monitoring views.

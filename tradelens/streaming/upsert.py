@@ -1,4 +1,4 @@
-"""Current-shipment table kept up to date from a stream of trading rows.
+"""Tables of the newest row per shipment, kept up to date from a stream.
 
 Each micro-batch is reduced to the newest row per shipment and written to
 its own folder ``changes/batch=<id>``; a replayed batch overwrites exactly
@@ -9,20 +9,26 @@ never rolls a shipment back, whatever order or batch split the rows arrive
 in. ``compact`` folds the changes into a new base so reads stay bounded as
 batches accumulate; older folders are left in place for the owner of the
 storage to expire.
+
+The table holds trading rows unless the caller names another reduction to the
+newest rows and its schema.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelens.operators.validation import latest_shipment_versions
 from tradelens.schemas import TRADING
 
+
 def changes_path(target: str) -> str:
     return os.path.join(target, "changes")
 
@@ -37,13 +43,14 @@ def run_upsert(
     checkpoint: str,
     available_now: bool = True,
     query_name: str | None = None,
+    newest: Callable[[DataFrame], DataFrame] = latest_shipment_versions,
 ):
     """Start the upsert stream into ``target``; with ``available_now`` it
     processes what has arrived and stops."""
     changes = changes_path(target)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest_shipment_versions(batch).write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
+        newest(batch).write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
 
     writer = (
         trading_stream.writeStream.outputMode("append")
@@ -70,14 +77,19 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def current_shipments(spark: SparkSession, target: str) -> DataFrame:
+def current_shipments(
+    spark: SparkSession,
+    target: str,
+    newest: Callable[[DataFrame], DataFrame] = latest_shipment_versions,
+    schema: StructType = TRADING,
+) -> DataFrame:
     """The current-shipment table: newest row per shipment over the latest
     compacted base and the change folders written after it.
 
     Change folders are ``batch=<id>`` partitions, so the ``batch > upto``
     filter prunes folders already folded into the base without listing them.
     """
-    columns = TRADING.fieldNames()
+    columns = schema.fieldNames()
     changes = _read(spark, changes_path(target))
     base = _read(spark, base_path(target))
     parts = []
@@ -89,8 +101,8 @@ def current_shipments(spark: SparkSession, target: str) -> DataFrame:
     if changes is not None:
         parts.append(changes.select(*columns))
     if not parts:
-        return spark.createDataFrame([], TRADING)
-    return latest_shipment_versions(reduce(DataFrame.unionByName, parts))
+        return spark.createDataFrame([], schema)
+    return newest(reduce(DataFrame.unionByName, parts))
 
 
 def compact(spark: SparkSession, target: str) -> str:
