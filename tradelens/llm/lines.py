@@ -20,7 +20,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.text import hashed_words, mix, shingle_hashes, utf8_texts
@@ -31,7 +32,8 @@ SHINGLE = 5
 # order less sharp; any fixed order gives the same matches.
 COUNTERS = 1 << 18
 COUNTERS_PER_ROW = 1 << 14
-# Slots of the filter that says which lines must be compared in full.
+# Slots of the filters that say which lines or documents a join may need. A slot
+# in use by chance only lets a row through that the join then drops.
 FILTER_SLOTS = 1 << 24
 FIRST_STEP, STEP_GROWTH = 4, 16
 TEXT_AT_ONCE = 1 << 23
@@ -216,15 +218,37 @@ def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: floa
     return dealt.groupBy("bucket").applyInArrow(meet, schema)
 
 
-def _shingle_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """The shingles of the lines that ``entries`` name (and of a few others)."""
-    slot = F.col("slot") + 1  # bitmap parts count from 1
-    rows = entries.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+def _slots_in_use(rows: DataFrame, slot: Column) -> Broadcast:
+    """A bit for each of the ``FILTER_SLOTS`` slots, set where a row has it."""
+    slot = slot + 1  # bitmap parts count from 1
+    parts = rows.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     bits = np.zeros(FILTER_SLOTS // 8, np.uint8)
-    for row in rows:
+    for row in parts.collect():
         start = (row["part"] - 1) * 4096
         bits[start : start + 4096] |= np.frombuffer(row["bits"], np.uint8)
-    shared = documents.sparkSession.sparkContext.broadcast(bits)
+    return rows.sparkSession.sparkContext.broadcast(bits)
+
+
+def _may_match(rows: DataFrame, *columns: str | Column) -> Column:
+    """Whether ``columns`` may equal the columns of some row of ``rows``: always
+    true if they do, and rarely if they do not."""
+
+    def slot(*values: str | Column) -> Column:
+        return F.pmod(F.xxhash64(*values), F.lit(FILTER_SLOTS))
+
+    used = _slots_in_use(rows, slot(*rows.columns))
+
+    @F.arrow_udf("boolean")
+    def in_use(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy()
+        return pa.array((used.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return in_use(slot(*columns))
+
+
+def _shingle_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """The shingles of the lines that ``entries`` name (and of a few others)."""
+    shared = _slots_in_use(entries, F.col("slot"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches):
@@ -247,7 +271,7 @@ def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float,
     least = F.ceil(overlap * threshold / (1 + threshold) - 1e-9)
     while not waiting.isEmpty():
         step = entries.where(F.col("rank").between(low, high - 1)).select("token", *earlier)
-        pairs = (
+        pairs = _written(
             waiting.join(step, "token")
             .where("rank > rank_2")
             .where(F.least("size", "size_2") >= threshold * F.greatest("size", "size_2"))
@@ -255,8 +279,11 @@ def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float,
             .select(*PLACE, *[f"{c}_2" for c in PLACE])
             .distinct()
         )
-        others = sets.select(*[F.col(c).alias(f"{c}_2") for c in PLACE], F.col("shingles").alias("shingles_2"))
-        both = pairs.join(sets, PLACE).join(others, [f"{c}_2" for c in PLACE])
+        # Only sets that a pair needs are shuffled.
+        own = sets.where(_may_match(pairs.select(*PLACE), *PLACE))
+        others = sets.where(_may_match(pairs.select(*[f"{c}_2" for c in PLACE]), *PLACE))
+        others = others.select(*[F.col(c).alias(f"{c}_2") for c in PLACE], F.col("shingles").alias("shingles_2"))
+        both = pairs.join(own, PLACE).join(others, [f"{c}_2" for c in PLACE])
         common = F.size(F.array_intersect("shingles", "shingles_2"))
         union = F.size("shingles") + F.size("shingles_2") - common
         matched = both.where(common >= threshold * union - 1e-9).select(*PLACE).distinct().checkpoint()
@@ -298,9 +325,12 @@ def drop_repeated_lines(
 
     removed = near.union(equal).groupBy("id", "text_key").agg(F.array_sort(F.collect_set("line")).alias("removed_lines"))
     names = {"id": "__id", "text_key": "__text_key", "removed_lines": "__removed"}
-    joined = documents.withColumns({names["id"]: identity[0], names["text_key"]: identity[1]}).join(
-        removed.withColumnsRenamed(names), ["__id", "__text_key"], "left"
-    )
+    removed = _written(removed.withColumnsRenamed(names))
+    # Documents that surely keep all their lines need no shuffle.
+    named = documents.withColumns({names["id"]: identity[0], names["text_key"]: identity[1]})
+    named = named.withColumn("__affected", _may_match(removed.select("__id", "__text_key"), "__id", "__text_key"))
+    whole = named.where(~F.col("__affected")).withColumn("__removed", F.lit(None).cast("array<int>"))
+    joined = named.where("__affected").join(removed, ["__id", "__text_key"], "left").unionByName(whole)
     numbers = F.coalesce("__removed", F.array().cast("array<int>"))
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(numbers, i))
     clean = F.when(F.size(numbers) > 0, F.array_join(kept, "\n")).otherwise(F.col(text_column))
