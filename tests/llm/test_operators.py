@@ -152,6 +152,21 @@ def test_base_score_is_exact(documents, nothing):
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_model_keeps_pairs_seen_once(spark):
+    texts = ["amber boat", "cedar dune", "boat cedar", "amber dune"]
+    rows = spark.createDataFrame([*enumerate([*texts, "amber boat", "boat amber"])], "doc_id long, text string")
+    score = {r["id"]: r["score"] for r in language_model.score_texts(rows, F.col("doc_id") < 4).collect()}
+    assert score[4] == pytest.approx(score[0]) and score[4] > score[5] + 0.1
+
+
+def test_filter_segments_hold_every_pair():
+    hashes = np.random.default_rng(5).integers(0, 1 << 40, 200_000).astype(np.uint64)
+    counts = np.random.default_rng(6).geometric(0.5, len(hashes))
+    found = language_model.FilterSegment.filled(hashes[::2], counts[::2]).classes(hashes)
+    assert (found[::2] >= np.searchsorted(language_model.CLASS_STARTS, counts[::2], side="right")).all()
+    assert (found[1::2] > 0).mean() < 0.03
+
+
 def test_phrase_fingerprints_follow_shared_text():
     a, b, c = (phrases.signature(t.encode()) for t in (prose(1, 400), prose(1, 400)[:1500] + prose(2, 150), " ".join(str(i) for i in range(400))))
     alike = lambda x, y: np.mean(np.frombuffer(x, "<u2") == np.frombuffer(y, "<u2"))

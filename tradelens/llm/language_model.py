@@ -1,39 +1,38 @@
 """Score texts with a bigram model held in a log-frequency Bloom filter.
 
-Counts of words and word pairs are summed over the whole corpus and rounded
-down to classes that grow by a quarter. For an n-gram in class q the filter
-holds q entries, (n-gram, 1) to (n-gram, q); its class is found by probing for
-one entry after the other until one is missing. A filter of bounded size can be
-sent to every worker; where it would be too full, the rarest n-grams stay out.
-
-Beside the model, every text gets a base score from exact word counts. Frequent
-words are looked up where the text is read, the others where they are counted.
+Counts of word pairs are summed over the whole corpus and rounded down to
+classes that grow by a quarter. For a pair in class q the filter holds q
+entries, (pair, 1) to (pair, q); its class is found by probing for one entry
+after the other until one is missing. Words keep their exact counts.
+
+Words and pairs are dealt into buckets by hash. Each bucket has a segment of the
+filter with room for all its pairs, so the model grows with the corpus and no
+machine holds it whole. Texts are read in groups: a group sends each of its
+distinct words and pairs to its bucket once, with the count in training texts,
+and gets back what the bucket has found over all groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.text import mix, utf8_texts, word_hashes
-from tradelens.session import checkpoint_root
+from tradelens.session import job_folder
 
 # Lowest count of each class.
 CLASS_STARTS = np.unique(np.ceil(1.25 ** np.arange(190)).clip(max=2**60)).astype(np.int64)
 PROBES = 4
 BITS_PER_ENTRY = 10
-MAX_FILTER_BITS = 1 << 28
-FREQUENT_WORDS = 1 << 18
 PAIR_WEIGHT = 0.05
 SMOOTHING = 0.1
-TEXT_AT_ONCE = 1 << 23
-DOCUMENTS_PER_BUCKET = 2000
+# Bytes of text for each group of texts and for each bucket of words and pairs.
+GROUP_TEXT, BUCKET_TEXT = 1 << 23, 1 << 25
+LEAST_PARTS = 64
 END, START = np.uint64(0x9D39247E33776D41), np.uint64(0x2AF7398005AAA5C7)
 LOW_BITS = np.uint64((1 << 40) - 1)
 
@@ -56,26 +55,10 @@ def _pair_hashes(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
     return mix(mix(before) + tokens), before
 
 
-def _portions(batches: Iterator[pa.RecordBatch], texts_at: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of the batches with their texts, a bounded amount of text each."""
-    for batch in batches:
-        texts = utf8_texts(batch.column(texts_at))
-        ends, start = np.cumsum([len(t) for t in texts]), 0
-        while start < len(texts):
-            end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + TEXT_AT_ONCE)))
-            yield batch.slice(start, end - start), texts[start:end]
-            start = end
-
-
 def _classes(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(CLASS_STARTS, counts, side="right")
 
 
-def _summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(hashes, return_inverse=True)
-    return keys, np.bincount(at, counts, len(keys)).astype(np.int64)
-
-
 def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, list[slice]]:
     """Order that sorts hashes by bucket, the buckets present, and their slices."""
     bucket = (hashes >> np.uint64(40)) % np.uint64(buckets)
@@ -85,162 +68,128 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
     return order, present.astype(np.int64), [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
-def _positions(hashes: np.ndarray, level: int, probe: int, segment_bits: int) -> np.ndarray:
-    """Bit of an entry within its bucket's segment of the filter."""
-    return mix((hashes & LOW_BITS) + (np.uint64(level * PROBES + probe + 1) << np.uint64(41))) % np.uint64(segment_bits)
+def _positions(hashes: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+    """Bit of an entry in a segment of ``size`` bits."""
+    return mix((hashes & LOW_BITS) + (np.uint64(level * PROBES + probe + 1) << np.uint64(41))) % np.uint64(size)
 
 
 @dataclass(frozen=True)
-class LogFrequencyFilter:
-    """One segment of bits for each bucket of n-grams."""
+class FilterSegment:
+    """The part of the filter that holds the pairs of one bucket."""
 
     bits: np.ndarray
-    buckets: int
-    segment_bits: int
+
+    @classmethod
+    def filled(cls, hashes: np.ndarray, counts: np.ndarray) -> FilterSegment:
+        """A segment with all entries of the given pairs, as large as they need."""
+        classes = _classes(counts)
+        bits = np.zeros(max(64, int(classes.sum()) * BITS_PER_ENTRY), bool)
+        for level in range(1, int(classes.max(initial=0)) + 1):
+            hashes, classes = hashes[classes >= level], classes[classes >= level]
+            for probe in range(PROBES):
+                bits[_positions(hashes, level, probe, len(bits))] = True
+        return cls(bits)
 
     def classes(self, hashes: np.ndarray) -> np.ndarray:
-        """Class of every n-gram; 0 if it is not there."""
-        out = np.zeros(len(hashes), np.int64)
-        start = (hashes >> np.uint64(40)) % np.uint64(self.buckets) * np.uint64(self.segment_bits)
+        """Class of every pair; 0 if it is not there."""
+        out = np.zeros(len(hashes), np.uint8)
         active, level = np.arange(len(hashes)), 0
         while len(active):
             level += 1
             for probe in range(PROBES):
-                at = start[active] + _positions(hashes[active], level, probe, self.segment_bits)
-                active = active[self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1]
+                active = active[self.bits[_positions(hashes[active], level, probe, len(self.bits))]]
             out[active] = level
         return out
 
 
-def fill_segment(hashes: np.ndarray, classes: np.ndarray, segment_bits: int) -> np.ndarray:
-    """The bits of one bucket, with all its entries."""
-    bits = np.zeros(segment_bits, bool)
-    for level in range(1, int(classes.max(initial=0)) + 1):
-        hashes, classes = hashes[classes >= level], classes[classes >= level]
-        for probe in range(PROBES):
-            bits[_positions(hashes, level, probe, segment_bits)] = True
-    return np.packbits(bits, bitorder="little")
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _count(grouped: DataFrame, buckets: int) -> DataFrame:
+    """What each group's words and pairs have as counts over all training texts.
+
+    A row has the words or the pairs of one ``text_group`` in one ``bucket``:
+    ``found`` holds exact counts of words or classes of pairs, in the order of
+    ``_by_bucket``. One row of a bucket also has its ``tokens``, ``distinct``
+    words and words seen ``once``.
+    """
+
+    def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        tokens, sizes = _token_hashes(utf8_texts(table.column("text")))
+        trained = np.repeat(table.column("trained").to_numpy(), sizes)
+        out = []
+        for is_pair, hashes in ((False, tokens), (True, _pair_hashes(tokens, sizes)[0])):
+            keys, at = np.unique(hashes, return_inverse=True)
+            order, present, parts = _by_bucket(keys, buckets)
+            counts = np.bincount(at, trained, len(keys))[order].astype(np.uint32)
+            # Pairs travel with five bytes of their hash; the bucket has the rest.
+            packed = np.ascontiguousarray(keys[order].view(np.uint8).reshape(-1, 8)[:, : 5 if is_pair else 8])
+            out += [(key[0].as_py(), b, is_pair, packed[p].tobytes(), counts[p].tobytes()) for b, p in zip(present.tolist(), parts, strict=True)]
+        types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
+        names = ["text_group", "bucket", "pairs", "hashes", "counts"]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
+
+    def add(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        is_pair = key[1].as_py()
+        packed = _joined(table.column("hashes"), np.uint8).reshape(-1, 5 if is_pair else 8)
+        wide = np.zeros((len(packed), 8), np.uint8)
+        wide[:, : packed.shape[1]] = packed
+        keys, at = np.unique(wide.view(np.uint64).ravel(), return_inverse=True)
+        counts = np.bincount(at, _joined(table.column("counts"), np.uint32), len(keys)).astype(np.int64)
+        seen = counts > 0
+        found = (FilterSegment.filled(keys[seen], counts[seen]).classes(keys) if is_pair else counts)[at]
+        ends = np.cumsum([len(c) // 4 for c in table.column("counts").to_pylist()])
+        totals = [0, 0, 0] if is_pair else [int(counts.sum()), int(seen.sum()), int((counts == 1).sum())]
+        rest = [None] * (len(table) - 1)
+        return pa.table(
+            {
+                **{c: table.column(c) for c in ("text_group", "bucket", "pairs")},
+                "found": pa.array([f.tobytes() for f in np.split(found, ends[:-1])], pa.binary()),
+                **{c: pa.array([t, *rest], pa.int64()) for c, t in zip(("tokens", "distinct", "once"), totals, strict=True)},
+            }
+        )
+
+    sent = grouped.groupBy("text_group").applyInArrow(send, "text_group long, bucket long, pairs boolean, hashes binary, counts binary")
+    schema = "text_group long, bucket long, pairs boolean, found binary, tokens long, distinct long, once long"
+    return sent.groupBy("bucket", "pairs").applyInArrow(add, schema)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The filter, the corpus totals and the exact counts of frequent words."""
+class Totals:
+    """Tokens, distinct words and words seen once in all training texts."""
 
-    ngrams: LogFrequencyFilter
     tokens: int
     distinct: int
     once: int
-    words: np.ndarray
-    counts: np.ndarray
 
-    def token_scores(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it.
+    def token_scores(self, words: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """log10 probability of tokens after the ones before them, given the
+        counts of both and the class of the pair.
 
         A word outside the training text counts as one further word, as likely
         as all words seen once; pairs add to the words' own probabilities.
         """
         middle = np.concatenate([[0.0], np.sqrt(CLASS_STARTS[:-1] * (CLASS_STARTS[1:] - 1.0)), [2.0**60]])
-        pairs, before = _pair_hashes(tokens, counts)
-        words, at = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        seen = middle[self.ngrams.classes(words)]
-        # Each text starts once, and ends once.
-        seen[words == START] = seen[words == END].sum()
         total, unseen = max(self.tokens, 1), (self.once + 1) / (max(self.tokens, 1) + 2)
-        single = np.where(seen > 0, (1 - unseen) * seen / total, unseen)
-        distinct, pair_at = np.unique(pairs, return_inverse=True)
-        together = middle[self.ngrams.classes(distinct)][pair_at]
-        context = np.maximum(seen[at[len(tokens) :]], together)
-        pair = np.divide(together, context, out=np.zeros(len(tokens)), where=context > 0)
-        return np.log10(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single[at[: len(tokens)]])
-
-
-def _count(training: DataFrame, buckets: int) -> DataFrame:
-    """Per bucket: its words and pairs with exact counts over all training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in _portions(batches, 0):
-            tokens, sizes = _token_hashes(texts)
-            for is_pair, hashes in ((False, tokens), (True, _pair_hashes(tokens, sizes)[0])):
-                keys, counts = np.unique(hashes, return_counts=True)
-                order, present, parts = _by_bucket(keys, buckets)
-                keys, counts = keys[order], counts[order].astype(np.uint32)
-                # Pairs travel with five bytes of their hash; the bucket has the rest.
-                keep = 5 if is_pair else 8
-                packed = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :keep])
-                columns = [
-                    pa.array(present),
-                    pa.array([is_pair] * len(parts), pa.bool_()),
-                    pa.array([packed[p].tobytes() for p in parts], pa.binary()),
-                    pa.array([counts[p].tobytes() for p in parts], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "pairs", "hashes", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        out = {"bucket": table.column("bucket")[:1]}
-        for name, is_pair in (("word", False), ("pair", True)):
-            own = table.filter(pc.equal(table.column("pairs"), is_pair))
-            keep = 5 if is_pair else 8
-            packed = np.frombuffer(b"".join(own.column("hashes").to_pylist()), np.uint8).reshape(-1, keep)
-            wide = np.zeros((len(packed), 8), np.uint8)
-            wide[:, :keep] = packed
-            keys, counts = _summed(wide.view(np.uint64).ravel(), np.frombuffer(b"".join(own.column("counts").to_pylist()), np.uint32))
-            if is_pair:
-                keys, counts = keys[counts > 1], counts[counts > 1]
-            else:
-                out |= {"tokens": [int(counts.sum())], "distinct": [len(counts)], "once": [int((counts == 1).sum())]}
-            out[f"{name}_sizes"] = [np.bincount(_classes(counts), minlength=len(CLASS_STARTS) + 1)]
-            out |= {f"{name}s": [keys.tobytes()], f"{name}_counts": [counts.tobytes()]}
-        types = dict(words=pa.binary(), word_counts=pa.binary(), pairs=pa.binary(), pair_counts=pa.binary())
-        return pa.table({k: v if k == "bucket" else pa.array(v, types.get(k)) for k, v in out.items()})
-
-    counted = training.mapInArrow(count, "bucket long, pairs boolean, hashes binary, counts binary")
-    schema = (
-        "bucket long, tokens long, distinct long, once long, word_sizes array<long>, words binary, word_counts binary, "
-        "pair_sizes array<long>, pairs binary, pair_counts binary"
-    )
-    return counted.groupBy("bucket").applyInArrow(add, schema)
-
-
-def _read_counts(batch: pa.RecordBatch, name: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    columns = (batch.column(c).to_pylist() for c in ("bucket", f"{name}s", f"{name}_counts"))
-    for bucket, keys, counts in zip(*columns, strict=True):
-        yield bucket, np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int64)
-
-
-def _build(counts: DataFrame, buckets: int) -> LanguageModel:
-    totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "distinct", "once")]).first()
-    sizes = {}
-    for name in ("word_sizes", "pair_sizes"):
-        rows = counts.select(F.posexplode(name).alias("class", "n")).groupBy("class").agg(F.sum("n").alias("n")).collect()
-        sizes[name] = np.zeros(len(CLASS_STARTS) + 1, np.int64)
-        for row in rows:
-            sizes[name][row["class"]] = row["n"]
-    entries = (sizes["word_sizes"] + sizes["pair_sizes"]) * np.arange(len(CLASS_STARTS) + 1)
-    above = np.cumsum(entries[::-1])[::-1]
-    lowest = int(np.argmax(above * BITS_PER_ENTRY <= MAX_FILTER_BITS))
-    segment_bits = max(64, -(-int(above[lowest]) * BITS_PER_ENTRY // buckets // 64) * 64)
-    frequent = np.cumsum(sizes["word_sizes"][::-1])[::-1]
-    frequent_from = int(np.argmax(frequent <= FREQUENT_WORDS))
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (bucket, words, seen), (_, pairs, together) in zip(_read_counts(batch, "word"), _read_counts(batch, "pair"), strict=True):
-                hashes, classes = np.concatenate([words, pairs]), _classes(np.concatenate([seen, together]))
-                kept = classes >= lowest
-                common = _classes(seen) >= frequent_from
-                row = [[bucket], [fill_segment(hashes[kept], classes[kept], segment_bits).tobytes()], [words[common].tobytes()], [seen[common].tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in row], ["bucket", "bits", "words", "seen"])
-
-    parts = counts.select("bucket", "words", "word_counts", "pairs", "pair_counts").mapInArrow(fill, "bucket long, bits binary, words binary, seen binary").collect()
-    bits = np.zeros(buckets * segment_bits // 8, np.uint8)
-    for part in parts:
-        start = part["bucket"] * segment_bits // 8
-        bits[start : start + segment_bits // 8] = np.frombuffer(part["bits"], np.uint8)
-    words = np.frombuffer(b"".join(p["words"] for p in parts), np.uint64)
-    seen = np.frombuffer(b"".join(p["seen"] for p in parts), np.int64)
-    order = np.argsort(words)
-    filter_ = LogFrequencyFilter(bits, buckets, segment_bits)
-    return LanguageModel(filter_, totals["tokens"], totals["distinct"], totals["once"], words[order], seen[order])
+        single = np.where(words > 0, (1 - unseen) * words / total, unseen)
+        together = middle[pairs]
+        context = np.maximum(before, together)
+        pair = np.divide(together, context, out=np.zeros(len(words)), where=context > 0)
+        return np.log10(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single)
+
+
+def _found(hashes: np.ndarray, answers: pa.Table, is_pair: bool, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes, what their buckets found for them, and the place of
+    every hash among them."""
+    keys, at = np.unique(hashes, return_inverse=True)
+    own = answers.filter(pa.array([p == is_pair for p in answers.column("pairs").to_pylist()], pa.bool_())).sort_by("bucket")
+    values = _joined(own.column("found"), np.uint8 if is_pair else np.int64)
+    if len(values) != len(keys):
+        raise ValueError("the documents changed between two reads; write them to a table first")
+    out = np.empty_like(values)
+    out[_by_bucket(keys, buckets)[0]] = values
+    return keys, out, at
 
 
 def score_texts(documents: DataFrame, trained: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -250,66 +199,38 @@ def score_texts(documents: DataFrame, trained: Column, id_column: str = "doc_id"
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (sum
     of log10((c + 0.1) / (N + 0.1 (V + 1))) from exact counts) and ``score``, the
     model's log10 probability of the text. A null text counts as empty. With no
-    training text, every token is unknown. Equal rows each get a row.
+    training text, every token is unknown. Equal rows each get a row. The
+    documents are read more than once and must be the same each time.
     """
     spark = documents.sparkSession
-    checkpoint_root(spark)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    buckets = max(64, documents.count() // DOCUMENTS_PER_BUCKET)
-    counts = _count(documents.where(trained).select(text.alias("text")), buckets).checkpoint()
-    model = _build(counts, buckets)
-    shared = spark.sparkContext.broadcast(model)
-    total = np.log10(model.tokens + SMOOTHING * (model.distinct + 1))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch, texts in _portions(batches, 2):
-            tokens, sizes = _token_hashes(texts)
-            ends = np.cumsum(sizes)
-            at = np.searchsorted(own.words, tokens).clip(max=max(len(own.words) - 1, 0))
-            found = own.words[at] == tokens if len(own.words) else np.zeros(len(tokens), bool)
-            value = np.zeros(len(tokens))
-            value[found] = np.log10(own.counts[at[found]] + SMOOTHING)
-            sums = [np.add.reduceat(v, ends - sizes) for v in (found.astype(np.int64), value, own.token_scores(tokens, sizes))]
-            rest = np.split(tokens[~found], np.cumsum(sizes - sums[0])[:-1])
-            columns = [batch.column(0), batch.column(1), pa.array(sizes), *map(pa.array, sums), pa.array([r.tobytes() for r in rest], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "trained", "n_tokens", "found", "value", "score", "rest"])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rest = [np.frombuffer(r, np.uint64) for r in batch.column(1).to_pylist()]
-            tokens = np.concatenate([np.empty(0, np.uint64), *rest])
-            rows = np.repeat(batch.column(0).to_numpy(), [len(r) for r in rest])
-            order, present, parts = _by_bucket(tokens, buckets)
-            blocks = [pa.array([v[order][p].tobytes() for p in parts], pa.binary()) for v in (rows, tokens)]
-            yield pa.RecordBatch.from_arrays([pa.array(present), *blocks], ["bucket", "rows", "tokens"])
-
-    def look_up(wanted: pa.Table, counted: pa.Table) -> pa.Table:
-        rows, tokens = (np.frombuffer(b"".join(wanted.column(c).to_pylist()), t) for c, t in (("rows", np.int64), ("tokens", np.uint64)))
-        words, seen = (np.frombuffer(b"".join(counted.column(c).to_pylist()), t) for c, t in (("words", np.uint64), ("word_counts", np.int64)))
-        count = np.zeros(len(tokens), np.int64)
-        if len(words):
-            at = np.searchsorted(words, tokens).clip(max=len(words) - 1)
-            count = np.where(words[at] == tokens, seen[at], 0)
-        keys, at = np.unique(rows, return_inverse=True)
-        values = [np.bincount(at, v, len(keys)) for v in (count > 0, np.log10(count + SMOOTHING))]
-        return pa.table({"row": keys, "more": values[0].astype(np.int64), "more_value": values[1].astype(float)})
-
-    schema = "id long, trained boolean, n_tokens long, found long, value double, score double, rest binary"
-    narrow = documents.select(F.col(id_column).cast("long").alias("id"), trained.alias("trained"), text.alias("text"))
-    # Rows of a checkpoint keep their order, so their numbers can be joined on.
-    scored = narrow.mapInArrow(read, schema).checkpoint().withColumn("row", F.monotonically_increasing_id())
-    wanted = scored.select("row", "rest").where(F.length("rest") > 0).mapInArrow(deal, "bucket long, rows binary, tokens binary")
-    words = counts.select("bucket", "words", "word_counts")
-    found = wanted.groupBy("bucket").cogroup(words.groupBy("bucket")).applyInArrow(look_up, "row long, more long, more_value double")
-    found = found.groupBy("row").agg(F.sum("more").alias("more"), F.sum("more_value").alias("more_value"))
-    none = F.lit(0)
-    return scored.join(found, "row", "left").select(
-        "id",
-        "trained",
-        "n_tokens",
-        (F.col("found") + F.coalesce("more", none)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("value") + F.coalesce("more_value", none) - F.col("n_tokens") * F.lit(float(total))).alias("base_score"),
-        "score",
-    )
+    narrow = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(trained, F.lit(False)).alias("trained"), text.alias("text"))
+    size = narrow.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups, buckets = max(LEAST_PARTS, size // GROUP_TEXT), max(LEAST_PARTS, size // BUCKET_TEXT)
+    grouped = narrow.withColumn("text_group", F.pmod(F.xxhash64("id", "text"), F.lit(groups)).cast("long"))
+
+    path = job_folder(spark, "language-model", fresh=True)
+    counted = _count(grouped, buckets)
+    counted.write.parquet(path)
+    counts = spark.read.schema(counted.schema).parquet(path)
+    totals = Totals(*counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "once")]).first())
+    smoothed = np.log10(totals.tokens + SMOOTHING * (totals.distinct + 1))
+
+    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, sizes = _token_hashes(utf8_texts(own.column("text")))
+        hashes, before = _pair_hashes(tokens, sizes)
+        words, seen, at = _found(tokens, answers, False, buckets)
+        _, classes, pair_at = _found(hashes, answers, True, buckets)
+        # Each text starts once, and ends once.
+        previous = np.where(before == START, seen[np.searchsorted(words, END)], np.roll(seen[at], 1))
+        seen = seen[at]
+        values = (seen > 0).astype(np.int64), np.log10(seen + SMOOTHING) - smoothed, totals.token_scores(seen, previous, classes[pair_at])
+        sums = [np.add.reduceat(v, np.cumsum(sizes) - sizes) for v in values]
+        columns = [own.column("id"), own.column("trained"), pa.array(sizes), *map(pa.array, sums)]
+        return pa.table(columns, ["id", "trained", "n_tokens", "n_known", "base_score", "score"])
+
+    answers = counts.select("text_group", "bucket", "pairs", "found")
+    schema = "id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+    scored = grouped.groupBy("text_group").cogroup(answers.groupBy("text_group")).applyInArrow(score, schema)
+    train_tokens = F.lit(totals.tokens).cast("long").alias("train_tokens")
+    return scored.select("id", "trained", "n_tokens", "n_known", train_tokens, "base_score", "score")
