@@ -14,23 +14,27 @@ from pyspark.sql import functions as F
 
 from tradelens.session import checkpoint_root
 
+# A name has any number of words, initials and particles; an initial has a word after it.
+PARTICLE = r"(?:(?:von|vom|van|zu|zur|der|den|ten|ter|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|y) )"
+NAME_WORD = r"(?:\p{Lu}[\p{L}'’-]+|\p{Lu}\.?(?= ?(?:\p{Lu}|" + PARTICLE + ")))"
 # Kinds of entities by pattern, in order of preference. The parts before and
 # after the parentheses' match stay as they are.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}\.\p{L}{2,24}",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
-    "password": r"(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3})[\"']?[^\s\"']{6,200}[\"']?",
+    "password": r"(?i:\b(?:password|passwd|pwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3})[\"']?[^\s\"']{6,}+[\"']?",
     "ip_address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
     "card": r"(?<![\w-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\w-])",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": r"\b(?:Mrs|Mr|Ms|Miss|Herr|Frau|Madame|Monsieur|Señora|Señor)\b\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "name": r"\b(?:Mrs|Mr|Ms|Miss|Herr|Frau|Madame|Monsieur|Señora|Señor)\b\.? " + f"{PARTICLE}*{NAME_WORD}(?: ?{PARTICLE}*{NAME_WORD})*",
 }
 CARD = f"^{KINDS['card']}$"
 KEPT_START = r"^(?:\d(?=\d{3}[ -]?\d{4}[ -]?\d{4})|(?:AKIA|ASIA)|(?i:(?:password|passwd|pwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3})|\+\d{1,3}|(?:Mrs|Mr|Ms|Miss|Herr|Frau|Madame|Monsieur|Señora|Señor)\b\.? )"
 KEPT_END = r"\.\p{L}{2,24}$"
 FEMALE_TITLE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Señora)\b"
-TITLE = r"^(?:Mrs|Mr|Ms|Miss|Herr|Frau|Madame|Monsieur|Señora|Señor)\b\.? "
+TITLED = r"(?:Mrs|Mr|Ms|Miss|Herr|Frau|Madame|Monsieur|Señora|Señor)\b\.? "
+TITLE = "^" + TITLED
 # Letters that stand in for the letters of each script and case.
 ALPHABETS = {
     r"[0-9]": "0123456789",
@@ -78,10 +82,10 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     address = F.array_join(F.transform(F.split(entity, r"\."), octet), ".")
 
     # Given names end in -a after a female title and in -o after a male one.
-    ending = F.when(entity.rlike(FEMALE_TITLE), F.lit("a$1")).otherwise(F.lit("o$1"))
+    ending = F.when(entity.rlike(FEMALE_TITLE), F.lit("$1a$2")).otherwise(F.lit("$1o$2"))
     # Each word of a name has its own stand-in, so that a surname alone still refers to its bearer.
     words = F.array_join(F.transform(F.split(middle, " "), lambda word: _swapped(word, draw(word))), " ")
-    name = F.concat(start, F.regexp_replace(words, F.lit(r"[a-z]( \p{Lu}[\p{L}'-]+)$"), ending))
+    name = F.concat(start, F.regexp_replace(words, F.lit(r"^(\p{Lu}[\p{L}'’-]*)[a-z]( .+)$"), ending))
     # The last digit of a card number is a check on the others.
     body = F.substring(plain, F.lit(1), F.length(plain) - 1)
     digits = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: d.cast("string"))
@@ -93,10 +97,16 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
 
 
 def _parts(text: Column) -> Column:
-    """The text cut at its entities, which have the odd places."""
+    """The text cut at its entities, which have the odd places.
+
+    Surnames of people named with a title are entities wherever the text has them.
+    """
     clean = F.replace(F.coalesce(text, F.lit("")), F.lit(MARK), F.lit(""))
     marked = F.when(clean.rlike(SIGNS), F.regexp_replace(clean, f"({ANY_KIND})", f"{MARK}$1{MARK}")).otherwise(clean)
-    return F.split(marked, MARK)
+    surnames = F.array_distinct(F.regexp_extract_all(marked, F.lit(f"{MARK}{TITLED}[^{MARK}]*?([\\p{{L}}'’-]{{2,}}){MARK}"), F.lit(1)))
+    bare = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(surnames, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    again = F.regexp_replace(clean, F.concat(F.lit(f"({ANY_KIND}|"), bare, F.lit(")")), F.lit(f"{MARK}$1{MARK}"))
+    return F.split(F.when(clean.rlike(TITLED) & (F.size(surnames) > 0), again).otherwise(marked), MARK)
 
 
 def _is_entity(part: Column, at: Column) -> Column:
