@@ -18,3 +18,10 @@ def test_entities_are_replaced_whole(spark):
     assert out[1].split(" came")[0].split()[-1] == out[1].split(". ")[1].split()[0]
     assert not any(w in out[2] for w in ("John", "F.", "Miller", "Otto", "Heide")) and " and Herr " in out[2]
     assert out[3] == texts[3]
+
+
+def test_crowded_forms_stay_distinct(spark):
+    # Made-up phone numbers: all that share the part that is kept.
+    numbers = [f"+100{i:02}" for i in range(100)]
+    out = replaced(spark, numbers)
+    assert len(set(out)) == 100 and not set(out) & set(numbers)

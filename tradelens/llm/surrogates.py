@@ -9,6 +9,8 @@ Only built-in functions are used.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +50,14 @@ ALPHABETS = {
     r"[\p{IsGreek}&&\p{Lu}]": "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
     r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
     r"\p{IsHan}": "安白程丁方高何江康李林马宁彭钱任沈唐王吴徐杨张周",
+    r"\p{L}": "abcdefghijklmnopqrstuvwxyz",
 }
 MARK = "\ufdd0"
 # What a text must hold for any kind to match; quick to look for.
 SIGNS = "[@0-9=:]|M[rsi]|Herr|Frau|Madame|Monsieur|Señor"
 ANY_KIND = "|".join(f"(?:{p})" for p in KINDS.values())
-MAX_ATTEMPTS = 50
+# Attempts in an entity's own form; each further one makes the surrogate longer.
+SAME_LENGTH_ATTEMPTS = 3
 
 
 def _swapped(text: Column, digest: Column) -> Column:
@@ -71,11 +75,17 @@ def _swapped(text: Column, digest: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The stand-in for an entity; another attempt gives another one."""
+    """The stand-in for an entity; another attempt gives another one.
+
+    Later attempts add letters or digits, so that a form with few surrogates
+    does not run out of them.
+    """
     draw = lambda part: F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), part).cast("binary"), 256)
     digest = draw(entity)
     start, end = F.regexp_extract(entity, KEPT_START, 0), F.when(entity.contains("@"), F.regexp_extract(entity, KEPT_END, 0)).otherwise("")
     middle = F.substring(entity, F.length(start) + 1, F.length(entity) - F.length(start) - F.length(end))
+    more = F.greatest(attempt - SAME_LENGTH_ATTEMPTS, F.lit(0))
+    middle = F.concat(middle, F.repeat(F.when(middle.rlike("[0-9]"), "0").otherwise("z"), more))
     plain = F.concat(start, _swapped(middle, digest), end)
 
     octet = lambda _, i: (F.conv(F.substring(digest, i * 4 + 1, F.lit(4)), 16, 10).cast("int") % 254 + 1).cast("string")
@@ -122,7 +132,7 @@ def _settled(entities: DataFrame, key: str) -> DataFrame:
     """
     names = entities.select("entity")
     current = entities.select("entity", F.lit(0).alias("attempt"), surrogate(F.col("entity"), key, F.lit(0)).alias("surrogate")).checkpoint()
-    for attempt in range(1, MAX_ATTEMPTS):
+    for attempt in itertools.count(1):
         keepers = current.groupBy("surrogate").agg(F.min(F.struct("attempt", "entity")).alias("keeper"))
         judged = current.join(keepers, "surrogate").join(names.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real")), "surrogate", "left")
         clashes = judged.where(F.col("real") | (F.col("keeper.entity") != F.col("entity"))).select("entity").checkpoint()
