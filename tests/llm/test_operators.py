@@ -93,7 +93,7 @@ def test_lines_match_brute_force(spark, nothing):
         want[i] = []
         for n, line in enumerate(text.split("\n")):
             words = line.split()
-            own = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+            own = {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1))}
             if own and any(len(own & e) / len(own | e) >= 0.8 for e in earlier):
                 want[i].append(n)
             if own:

@@ -1,7 +1,8 @@
 """Remove lines that repeat or nearly repeat an earlier line.
 
 A line is the set of its five-word shingles. Two lines match when the Jaccard
-similarity of their sets reaches a threshold. Equal lines are found by hash.
+similarity of their sets reaches a threshold. A shorter line is one shingle, so
+it matches only equal ones. Equal lines are found by hash.
 Other matches come from an exact set-similarity join: shingles are ordered
 from rare to frequent, and two similar sets must share one within a short
 prefix of that order. Lines meet at each shingle of their prefix; pairs whose
@@ -45,7 +46,10 @@ ENTRY = np.dtype([("token", "<u8"), ("line_hash", "<u8"), ("id", "<i8"), ("text_
 
 
 class Lines:
-    """The lines of at least ``SHINGLE`` words of some documents, and their shingles."""
+    """The lines of at least ``SHINGLE`` words of some documents, and their shingles.
+
+    ``short`` has id, text key, number, hash and size of the shorter lines with words.
+    """
 
     def __init__(self, ids: np.ndarray, keys: np.ndarray, texts: list[bytes], wanted: np.ndarray | None = None):
         joined = b"\n".join([*texts, b""])
@@ -61,6 +65,13 @@ class Lines:
         starts, words = hashed_words(joined)
         last = np.searchsorted(starts, ends)
         counts = np.diff(last, prepend=0)
+        short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
+        first, size, whole = last[short] - counts[short], counts[short], np.zeros(len(short), np.uint64)
+        for i in range(SHINGLE - 1):
+            more = size > i
+            whole[more] = mix(whole[more] * np.uint64(0x9E3779B97F4A7C15) + words[first[more] + i])
+        owner = document[short]
+        self.short = ids[owner], keys[owner], number[short].astype(np.int32), whole, size.astype(np.int32)
         long_enough = counts >= SHINGLE
         tokens = shingle_hashes(words, SHINGLE)
         inside = np.arange(len(tokens)) + SHINGLE <= np.repeat(last, counts)[: len(tokens)]
@@ -116,8 +127,9 @@ def _line_hashes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
         for portion in _portions(batches):
             lines = Lines(*portion)
             total += np.bincount(_counter(lines.tokens), minlength=COUNTERS)
-            columns = [pa.array(c) for c in (lines.id, lines.text_key, lines.line, lines.hash.view(np.int64), lines.size)]
-            empty = [pa.nulls(len(lines.id), pa.int32()), pa.nulls(len(lines.id), pa.binary())]
+            found = [np.concatenate(c) for c in zip((lines.id, lines.text_key, lines.line, lines.hash, lines.size), lines.short, strict=True)]
+            columns = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in found]
+            empty = [pa.nulls(len(found[0]), pa.int32()), pa.nulls(len(found[0]), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns + empty, names)
         if total.any():
             parts = [part.tobytes() for part in total.reshape(-1, COUNTERS_PER_ROW)]
@@ -301,7 +313,7 @@ def drop_repeated_lines(
 
     Earlier means in a document with a smaller id (null last), or higher up in
     the same one. Case of A-Z and the kind of white space do not count. Lines of
-    fewer than five words always stay. Every row stays, also one that loses all
+    fewer than five words match equal ones, and blank lines stay. Every row stays, also one that loses all
     its text; a null text stays null. Rows that share id and text count as one
     document.
     """
