@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components, spanning_links
 from tradelens.llm.text import utf8_texts
-from tradelens.session import checkpoint_root
+from tradelens.session import checkpoint_root, job_folder
 
 BITS = 64
 SHINGLES_AT_ONCE = 1 << 16
@@ -211,11 +211,19 @@ def drop_near_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents with only the smallest id of each component kept.
+    """The documents with exactly one row of each component kept.
 
-    Rows without an id cannot be named as copies and stay, and so do all rows
-    that share a kept id.
+    That is the row with the smallest id, null last; of rows that share it, one stays.
     """
-    components = simhash_components(documents, shingle, distance, id_column, text_column)
-    copies = components.where("id != component_id").select(F.col("id").alias(id_column)).distinct()
-    return documents.join(copies, id_column, "left_anti").select(documents.columns)
+    # Written with their numbers, rows can be told apart whatever their ids.
+    path = job_folder(documents.sparkSession, "near-copies", fresh=True)
+    numbered = documents.withColumn("__row", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    rows = documents.sparkSession.read.schema(numbered.schema).parquet(path)
+    components = simhash_components(rows, shingle, distance, "__row", text_column).select(F.col("id").alias("__row"), "component_id")
+    own_id = F.col(id_column).cast("long")
+    members = rows.select("__row", own_id.isNull().alias("unnamed"), own_id.alias("own_id")).join(components, "__row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("unnamed", "own_id", "__row")).alias("kept"), F.count("*").alias("size"))
+    several = kept.where("size > 1").select("component_id", F.col("kept.__row").alias("kept"))
+    copies = components.join(several, "component_id").where("__row != kept").select("__row")
+    return rows.join(copies, "__row", "left_anti").select(documents.columns)
