@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 from collections.abc import Iterator
 
@@ -39,10 +40,18 @@ PIECES = pa.schema(
 
 @functools.lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The encoding of a file of base64 tokens and their ids."""
+    """The encoding of a file of base64 tokens and their ids.
+
+    Tokens that a text holds as such, like an end mark, are the ``added_tokens``
+    of the JSON file of the same name, if there is one.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    described, added = os.path.splitext(path)[0] + ".json", {}
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +108,7 @@ def pack_documents(
         # Ids travel in two bytes where the vocabulary allows it.
         width = np.uint16 if max(encoding.max_token_value, end_id) < 1 << 16 else np.uint32
         for batch in batches:
-            ids = [np.array([*encoding.encode_ordinary(t or ""), end_id], width).tobytes() for t in batch.column(2).to_pylist()]
+            ids = [np.array([*encoding.encode(t or "", allowed_special="all"), end_id], width).tobytes() for t in batch.column(2).to_pylist()]
             widths = pa.array([np.dtype(width).itemsize] * len(ids), pa.int32())
             columns = [batch.column(0), batch.column(1), widths, pa.array(ids, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["group_id", "id", "width", "ids"])
