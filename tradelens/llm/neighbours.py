@@ -3,8 +3,8 @@
 Equal vectors form one node. A first graph links nodes that lie close in random
 projections. Each round then introduces every node's neighbours, in both
 directions, to one another and keeps the best for each: a neighbour of a
-neighbour is likely a neighbour. Vectors travel as one byte per component while
-the graph is built. Queries walk the graph greedily: from the best nodes found
+neighbour is likely a neighbour. All comparisons use the original vectors in double
+precision, so that near copies keep their order. Queries walk the graph greedily: from the best nodes found
 so far to their neighbours, until no better ones turn up.
 """
 
@@ -25,7 +25,7 @@ WINDOW = 512
 ROUNDS = 4
 BEAM = 128
 INTRODUCED = 16
-LINKS = "a long, b long, near float"
+LINKS = "a long, b long, near double"
 
 
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -40,26 +40,21 @@ def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Da
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    """A column of equally long vectors, or of their codes, as rows of a matrix."""
+    """A column of equally long vectors, as lists or bytes, as rows of a matrix."""
     if pa.types.is_binary(column.type):
-        flat = np.frombuffer(b"".join(column.to_pylist()), np.int8).astype(np.float64)
+        flat = np.frombuffer(b"".join(column.to_pylist()), np.float32).astype(np.float64)
     else:
         flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(column), -1) if len(column) else flat.reshape(0, 0)
 
 
-def _codes(vectors: np.ndarray) -> np.ndarray:
-    """Directions in one byte per component."""
-    return np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * 127).astype(np.int8)
-
-
 def _unit(codes: list[bytes]) -> np.ndarray:
-    rows = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
+    rows = np.frombuffer(b"".join(codes), np.float32).reshape(len(codes), -1).astype(np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _link_batch(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(near, pa.float32())], ["a", "b", "near"])
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(near, pa.float64())], ["a", "b", "near"])
 
 
 def _best_within(
@@ -133,12 +128,12 @@ def _introduce(links: DataFrame, nodes: DataFrame) -> DataFrame:
     # A node with all its links gains only from nearer ones than its last.
     last = links.groupBy(F.col("a").alias("id")).agg(F.min("near").alias("last"), F.count("*").alias("held"))
     last = last.where(F.col("held") >= NEIGHBOURS).select("id", "last")
-    known = nodes.join(last, "id", "left").withColumn("last", F.coalesce("last", F.lit(-2.0).cast("float")))
+    known = nodes.join(last, "id", "left").withColumn("last", F.coalesce("last", F.lit(-2.0)))
     met = guests.join(known, "id").repartition("host").sortWithinPartitions("host", "id")
     met = met.select("host", "id", "code", "last", "fresh")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hosts, ids, last, fresh, codes = *(np.empty(0, t) for t in (np.int64, np.int64, np.float32, bool)), []
+        hosts, ids, last, fresh, codes = *(np.empty(0, t) for t in (np.int64, np.int64, np.float64, bool)), []
         for batch in batches:
             columns = ((hosts, 0), (ids, 1), (last, 3), (fresh, 4))
             hosts, ids, last, fresh = (np.append(x, batch.column(i).to_numpy(zero_copy_only=False)) for x, i in columns)
@@ -210,7 +205,7 @@ def nearest_neighbours(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [c.tobytes() for c in _codes(_matrix(batch.column(1)))] if len(batch) else []
+            codes = [v.tobytes() for v in _matrix(batch.column(1)).astype(np.float32)] if len(batch) else []
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["id", "code"])
 
     nodes = places.mapInArrow(encode, "id long, code binary").checkpoint()
