@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import language_model, lines, mixing, neighbours, packing, quality, simhash, surrogates, toxicity
+from tradelens.llm import language_model, lines, mixing, neighbours, packing, quality, simhash, surrogates, toxicity, whitening
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -92,3 +92,13 @@ def personal_data_surrogates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with personal data and secrets replaced by surrogates."""
     key = os.environ.get("SURROGATE_KEY", "set SURROGATE_KEY to a secret of your own")
     return surrogates.replace_personal_data(_read(spark, source_dir, "documents"), key).select("doc_id", "text", "replaced")
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable vector on the four largest principal components. A squared
+    deviation beyond 64 bits is null."""
+    found = whitening.whiten(_read(spark, source_dir, "embeddings"))
+    return found.select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", "identity_error",
+    )
