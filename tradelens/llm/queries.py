@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import language_model, lines, mixing, neighbours, packing, quality, simhash, surrogates, toxicity, whitening
+from tradelens.llm import language_model, lines, mixing, neighbours, packing, quality, simhash, supervision, surrogates, toxicity, whitening
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -102,3 +102,11 @@ def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
         "whitened", "explained", "identity_error",
     )
+
+
+def quality_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every document is kept by rules whose accuracy is estimated
+    without labels, with the figures that some of them look at."""
+    judged = supervision.judge_quality(_read(spark, source_dir, "documents"))
+    figures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"]
+    return judged.select(F.col("id").alias("doc_id"), *figures)
