@@ -8,18 +8,9 @@ from collections import Counter
 
 import duckdb
 
-EXTRACT_NAMES = [
-    "trading",
-    "logistics",
-    "product_master",
-    "risk_positions",
-    "shipment_costs",
-    "mfn_rates",
-    "fta_rates",
-    "hs_reclassifications",
-    "letters_of_credit",
-    "stage_gate_events",
-]
+from tradelens.schemas import EXTRACTS
+
+EXTRACT_NAMES = list(EXTRACTS)
 
 
 def normalise(value):

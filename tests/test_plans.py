@@ -3,7 +3,6 @@ product, and reads only the columns it needs; results are invariant under
 repartitioning."""
 
 import contextlib
-import inspect
 import io
 import os
 
@@ -11,16 +10,10 @@ import pytest
 
 from tests.compare import as_rows
 from tests.conftest import data_dir
-from tradelens.plans import queries
+from tradelens.plans import queries, report_jobs
 from tradelens.sources import Extracts
 
-QUERY_NAMES = sorted(
-    name
-    for name, fn in inspect.getmembers(queries, inspect.isfunction)
-    if not name.startswith("_")
-    and fn.__module__ == queries.__name__
-    and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
-)
+QUERY_NAMES = sorted(report_jobs(queries))
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
-from tradelens.plans import layers, queries, streams
+from tradelens.plans import layers, publishing, queries, streams
 from tradelens.plans import sql as reference_sql
 
 FOLDERS = ["sf0.01", "odd"]
@@ -15,7 +15,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 def job(name):
     """The (spark, source_dir) function of a query, wherever it lives."""
-    for module in (queries, streams, layers):
+    for module in (queries, streams, layers, publishing):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

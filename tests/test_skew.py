@@ -9,14 +9,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import EXTRACT_NAMES, assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 from tradelens.plans import queries
 from tradelens.plans import sql as reference_sql
 from tradelens.sources import Extracts
 
-TABLES = ["trading", "logistics", "product_master", "risk_positions", "shipment_costs", "mfn_rates", "fta_rates"]
-
 
 @pytest.fixture(scope="module")
 def skewed_dir(spark, tmp_path_factory):
@@ -32,7 +30,7 @@ def skewed_dir(spark, tmp_path_factory):
         {c: F.when(hot_rows, F.lit(hot[c])).otherwise(F.col(c)) for c in hot.asDict()}
     )
     trading.write.parquet(os.path.join(folder, "trading.parquet"))
-    for name in TABLES[1:]:
+    for name in set(EXTRACT_NAMES) - {"trading"}:
         x.table(name).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
 

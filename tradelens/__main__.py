@@ -7,40 +7,40 @@
 Report queries print their first rows (``--show``) or, with ``--out``, are
 written to that folder in ``--format`` (parquet, csv, json). Jobs that write
 their own outputs (``build_silver_layer``, ``build_gold_reports``,
-``build_report_bundle``, ``risk_detail_export``) take ``--out`` as their
-output folder and print their summary rows.
+``build_report_bundle``, ``risk_detail_export``, ``build_star_schema``,
+``load_text_extracts``) take ``--out`` as their output folder and print the rows
+that they return.
 """
 
 from __future__ import annotations
 
 import argparse
-import inspect
 import sys
 
-from tradelens.plans import layers, queries, streams
+from tradelens.plans import layers, publishing, report_jobs
 from tradelens.session import build_session
 from tradelens.sources import write_delimited, write_table
 
-WRITING_JOBS = ["build_silver_layer", "build_gold_reports", "build_report_bundle", "risk_detail_export"]
+WRITING_JOBS = {
+    "build_silver_layer": layers.build_silver_layer,
+    "build_gold_reports": layers.build_gold_reports,
+    "build_report_bundle": layers.build_report_bundle,
+    "risk_detail_export": layers.risk_detail_export,
+    "build_star_schema": publishing.build_star_schema,
+    "load_text_extracts": publishing.load_text_extracts,
+}
 
 
 def available() -> dict:
-    jobs = {}
-    for module in (queries, streams):
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if not name.startswith("_") and fn.__module__ == module.__name__ and params == ["spark", "source_dir"]:
-                jobs[name] = fn
-    for name in WRITING_JOBS:
-        jobs[name] = getattr(layers, name)
-    return jobs
+    """Job name -> function, for every job that needs no more than the extracts."""
+    return report_jobs() | WRITING_JOBS
 
 
 def main(argv: list[str] | None = None) -> int:
     jobs = available()
     parser = argparse.ArgumentParser(prog="tradelens", description="Run one tradelens job.")
     parser.add_argument("job", choices=sorted(jobs))
-    parser.add_argument("source_dir", help="folder holding the extracts as <table>.parquet")
+    parser.add_argument("source_dir", help="folder holding the extracts as <table>.parquet, or as folders of text files for load_text_extracts")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")

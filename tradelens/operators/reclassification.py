@@ -19,13 +19,14 @@ def hs_reclassification_impact(
     products = (
         product_master.select(
             "material_code",
+            "product",
             F.col("reclassification_date").alias("date_text"),
             parse_iso_date("reclassification_date").alias("reclassification_date"),
             null_if_token("commodity_code_hs").alias("new_hs_code"),
         )
         .where("reclassification_date IS NOT NULL")
         .join(former, ["material_code", "date_text"], "left")
-        .select("material_code", "reclassification_date", "old_hs_code", "new_hs_code")
+        .select("material_code", "product", "reclassification_date", "old_hs_code", "new_hs_code")
     )
     shipped = trading.select(
         "material_code",
@@ -34,7 +35,7 @@ def hs_reclassification_impact(
         F.col("country_of_origin").alias("origin"),
         F.col("discharge_port_country").alias("destination"),
     )
-    rows = shipped.join(products, "material_code").where("bl_date >= reclassification_date")
+    rows = shipped.join(products.drop("product"), "material_code").where("bl_date >= reclassification_date")
     for age in ("old", "new"):
         code = F.col("hs_code").alias(f"{age}_hs_code")
         rate = mfn_rates.select(F.col("destination_country").alias("destination"), code, F.col("standard_duty_rate_pct").alias(f"{age}_rate"))

@@ -1,5 +1,5 @@
 WITH p AS (
-    SELECT m.material_code, CASE WHEN regexp_full_match(trim(m.reclassification_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(trim(m.reclassification_date), '%Y-%m-%d') AS DATE) END AS reclassification_date,
+    SELECT m.material_code, m.product, CASE WHEN regexp_full_match(trim(m.reclassification_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(trim(m.reclassification_date), '%Y-%m-%d') AS DATE) END AS reclassification_date,
            CASE WHEN h.previous_hs_code NOT IN ('', 'N/A', 'NA', 'NULL', 'NaN', 'None') THEN h.previous_hs_code END AS old_hs_code, CASE WHEN m.commodity_code_hs NOT IN ('', 'N/A', 'NA', 'NULL', 'NaN', 'None') THEN m.commodity_code_hs END AS new_hs_code
     FROM product_master m LEFT JOIN hs_reclassifications h
       ON m.material_code = h.material_code AND m.reclassification_date = h.reclassification_date

@@ -7,7 +7,7 @@ keep ``N/A`` and dates stay text until an operator parses them.
 
 from __future__ import annotations
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 _S = StringType()
 _D = DoubleType()
@@ -140,6 +140,36 @@ STAGE_GATE_EVENTS = _schema(
     ("entered_at", _T),
 )
 
+MFN_RATE_CHANGES = _schema(
+    ("destination_country", _S),
+    ("hs_code", _S),
+    ("changed_on", _S),
+    ("previous_duty_rate_pct", _D),
+)
+
+COUNTERPARTY_RECORDS = _schema(
+    ("record_id", _S),
+    ("source_system", _S),
+    ("counterparty_id", _S),
+    ("name", _S),
+    ("country", _S),
+    ("registration_no", _S),
+)
+
+COUNTERPARTY_LIMITS = _schema(
+    ("counterparty_id", _S),
+    ("valid_from", _S),
+    ("limit_usd", _D),
+)
+
+RESTRICTED_PARTIES = _schema(
+    ("entry_id", _S),
+    ("names", ArrayType(_S)),
+    ("country", _S),
+    ("listed_on", _S),
+    ("delisted_on", _S),
+)
+
 # Extract name -> declared schema. The name is also the file stem on disk.
 EXTRACTS: dict[str, StructType] = {
     "trading": TRADING,
@@ -152,4 +182,8 @@ EXTRACTS: dict[str, StructType] = {
     "hs_reclassifications": HS_RECLASSIFICATIONS,
     "letters_of_credit": LETTERS_OF_CREDIT,
     "stage_gate_events": STAGE_GATE_EVENTS,
+    "mfn_rate_changes": MFN_RATE_CHANGES,
+    "counterparty_records": COUNTERPARTY_RECORDS,
+    "counterparty_limits": COUNTERPARTY_LIMITS,
+    "restricted_parties": RESTRICTED_PARTIES,
 }

@@ -63,7 +63,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
 
 # Read-side marker for "no value": an unquoted empty field becomes this
 # marker and then null, while a quoted ``""`` stays an empty text.
-_NULL_MARKER = "\u0001NULL\u0001"
+NULL_MARKER = "\u0001NULL\u0001"
 
 
 def read_delimited(spark, path: str, schema: str, sep: str = ",") -> DataFrame:
@@ -74,7 +74,7 @@ def read_delimited(spark, path: str, schema: str, sep: str = ",") -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", _NULL_MARKER)
+        .option("nullValue", NULL_MARKER)
         .schema(schema)
         .csv(path)
     )

@@ -105,9 +105,15 @@ def current_shipments(
     return newest(reduce(DataFrame.unionByName, parts))
 
 
-def compact(spark: SparkSession, target: str) -> str:
+def compact(
+    spark: SparkSession,
+    target: str,
+    newest: Callable[[DataFrame], DataFrame] = latest_shipment_versions,
+    schema: StructType = TRADING,
+) -> str:
     """Write the current table as a new base covering every change so far;
-    later reads start from it instead of replaying all change folders."""
+    later reads start from it instead of replaying all change folders. A table
+    other than that of trading rows takes the arguments that it is read with."""
     changes = _read(spark, changes_path(target))
     if changes is None:
         return ""
@@ -116,7 +122,7 @@ def compact(spark: SparkSession, target: str) -> str:
     base = _read(spark, base_path(target))
     if base is not None and base.agg(F.max("upto")).first()[0] == upto:
         return path  # nothing has arrived since; the base must not replace itself
-    current_shipments(spark, target).write.mode("overwrite").parquet(path)
+    current_shipments(spark, target, newest, schema).write.mode("overwrite").parquet(path)
     return path
 
 
