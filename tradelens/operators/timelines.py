@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.operators.medians import group_medians
+
 MICROS_PER_HOUR = 3.6e9
 
 
@@ -21,14 +23,25 @@ def stage_gate_waiting_times(events: DataFrame) -> DataFrame:
     entries = times.withColumn("wait", wait).select(F.explode("gates").alias("gate"), "wait")
     hours = F.col("wait") / F.lit(MICROS_PER_HOUR)
     total = F.sum(F.col("wait").cast("decimal(20,0)")).cast("double")
-    return entries.groupBy(F.col("gate.stage_gate").alias("stage_gate")).agg(
+    entries = entries.select("gate.stage_gate", "wait")
+    gates = entries.groupBy("stage_gate").agg(
         F.count("*").alias("entries"),
         F.count("wait").alias("finished_entries"),
         F.count_if(F.col("wait").isNull()).alias("open_entries"),
         (F.try_divide(total, F.count("wait")) / F.lit(MICROS_PER_HOUR)).alias("mean_wait_hours"),
-        F.median(hours).alias("median_wait_hours"),
         F.max(hours).alias("longest_wait_hours"),
     )
+    middle = group_medians(entries, "stage_gate", "wait").withColumnRenamed("stage_gate", "__gate")
+    median = (F.col("below") / F.lit(MICROS_PER_HOUR) + F.col("above") / F.lit(MICROS_PER_HOUR)) / 2
+    return gates.join(middle, F.col("stage_gate").eqNullSafe(F.col("__gate")), "left").select(
+        "stage_gate",
+        "entries",
+        "finished_entries",
+        "open_entries",
+        "mean_wait_hours",
+        median.alias("median_wait_hours"),
+        "longest_wait_hours",
+    )
 
 
 def current_stage_gates(events: DataFrame) -> DataFrame:
@@ -67,3 +80,24 @@ def shipment_status_history(trading: DataFrame) -> DataFrame:
         F.lead("extracted_at").over(in_time).alias("valid_to"),
         (next_number - F.col("number")).cast("long").alias("observations"),
     )
+
+
+GATES = [f"SG{n}" for n in range(1, 11)]
+
+
+def stage_gate_conformance(events: DataFrame) -> DataFrame:
+    """Every event at which a shipment left the order SG1 to SG10.
+
+    Each event is compared with the one before it, the first with a start before
+    SG1. Exact repeats count once and other gate texts are passed over.
+    """
+    number = F.array_position(F.array(*[F.lit(g) for g in GATES]), F.col("stage_gate")).cast("int")
+    entered = events.where(F.col("stage_gate").isin(GATES) & F.col("shipment_id").isNotNull()).distinct().withColumn("number", number)
+    in_order = Window.partitionBy("shipment_id").orderBy("entered_at", "number")
+    steps = entered.withColumn("before", F.lag("number", 1, 0).over(in_order)).withColumn("from_gate", F.lag("stage_gate").over(in_order))
+    ahead = F.col("number") - F.col("before")
+    deviation = F.when(ahead > 1, "Skipped").when(ahead == 0, "Repeated").otherwise("Backward")
+    return steps.where(ahead != 1).select(
+        "shipment_id", "entered_at", "from_gate", F.col("stage_gate").alias("to_gate"), deviation.alias("deviation"),
+        F.greatest(ahead - 1, F.lit(0)).alias("skipped_gates"),
+    )

@@ -19,6 +19,7 @@ from tradelens.operators import (
     credits,
     documents,
     fta,
+    limits,
     overview,
     reclassification,
     reconciliation,
@@ -30,6 +31,7 @@ from tradelens.operators import (
     tariffs,
     timelines,
     validation,
+    validity,
 )
 from tradelens.sources import Extracts
 
@@ -584,3 +586,22 @@ def hs_reclassification_impact(spark: SparkSession, source_dir: str) -> DataFram
     return reclassification.hs_reclassification_impact(
         x.trading, x.product_master, x.table("hs_reclassifications"), x.mfn_rates, x.fta_rates
     )
+
+
+def duty_at_shipping_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duty per shipment row at the HS code and rate of its shipping date, and at today's."""
+    x = _x(spark, source_dir)
+    return validity.duty_at_shipping_date(
+        x.trading, x.product_master, x.table("hs_reclassifications"), x.mfn_rates, x.table("mfn_rate_changes")
+    )
+
+
+def stage_gate_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage gates that shipments skipped, repeated or went back to."""
+    return timelines.stage_gate_conformance(_x(spark, source_dir).table("stage_gate_events"))
+
+
+def credit_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which a counterparty's unpaid invoices exceeded its credit limit."""
+    x = _x(spark, source_dir)
+    return limits.credit_limit_breaches(validation.latest_shipment_versions(x.trading), x.table("counterparty_limits"))
