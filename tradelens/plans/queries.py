@@ -23,6 +23,7 @@ from tradelens.operators import (
     overview,
     reclassification,
     reconciliation,
+    resolution,
     risk,
     rules,
     scorecard,
@@ -605,3 +606,9 @@ def credit_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods in which a counterparty's unpaid invoices exceeded its credit limit."""
     x = _x(spark, source_dir)
     return limits.credit_limit_breaches(validation.latest_shipment_versions(x.trading), x.table("counterparty_limits"))
+
+
+def counterparty_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counterparty records that describe the same firm. Groups are found in rounds,
+    which run when this is called."""
+    return resolution.counterparty_resolution(_x(spark, source_dir).table("counterparty_records"))

@@ -8,6 +8,8 @@ starts afresh below the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +17,7 @@ from tradelens.operators import tariffs, timelines
 from tradelens.schemas import STAGE_GATE_EVENTS
 from tradelens.session import job_folder
 from tradelens.sources import Extracts
-from tradelens.streaming import running, upsert
+from tradelens.streaming import overdue, running, upsert
 from tradelens.streaming.sources import extract_file, extract_stream
 
 
@@ -89,3 +91,26 @@ def streaming_stage_gate_backlog(spark: SparkSession, source_dir: str, state_dir
     upsert.run_upsert(stream, target, checkpoint, newest=timelines.current_stage_gates)
     current = upsert.current_shipments(spark, target, timelines.current_stage_gates, STAGE_GATE_EVENTS)
     return timelines.stage_gate_backlog(current)
+
+
+def streaming_overdue_completion(
+    spark: SparkSession,
+    source_dir: str,
+    state_dir: str | None = None,
+    grace: dt.timedelta = dt.timedelta(days=7),
+    as_of: dt.datetime = dt.datetime(2026, 8, 6, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Shipments reported as fulfilled that did not pass the last stage gate within
+    ``grace``, as known when both streams have been read."""
+    folder = state_dir or job_folder(spark, "streaming_overdue_completion", fresh=True)
+    deliveries, passages = running.job_paths(f"{folder}/deliveries"), running.job_paths(f"{folder}/passages")
+    trading = extract_stream(spark, extract_file(source_dir, "trading"), "trading")
+    upsert.run_upsert(overdue.reported_deliveries(trading), *deliveries, newest=overdue.first_deliveries)
+    events = extract_stream(spark, extract_file(source_dir, "stage_gate_events"), "stage_gate_events")
+    upsert.run_upsert(overdue.gate_passages(events), *passages, newest=overdue.standing_and_passage)
+    return overdue.overdue_completions(
+        upsert.current_shipments(spark, deliveries[0], overdue.first_deliveries, overdue.DELIVERIES),
+        upsert.current_shipments(spark, passages[0], overdue.standing_and_passage, overdue.PASSAGES),
+        grace,
+        as_of,
+    )
