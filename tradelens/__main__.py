@@ -27,6 +27,7 @@ WRITING_JOBS = {
     "build_report_bundle": layers.build_report_bundle,
     "risk_detail_export": layers.risk_detail_export,
     "build_star_schema": publishing.build_star_schema,
+    "rolling_year_summary": publishing.rolling_year_summary,
     "load_text_extracts": publishing.load_text_extracts,
 }
 

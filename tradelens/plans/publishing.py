@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.operators import star, validation
+from tradelens.operators import star, summaries, validation
 from tradelens.plans.layers import run_concurrently
 from tradelens.session import job_folder
 from tradelens.sources import Extracts, write_table
 from tradelens.sources.delimited import LoadedExtract, load_delimited
-from tradelens.sources.published import add_rows
+from tradelens.sources.published import add_rows, content_id, read_published
 
 
 def refresh_shipment_months(spark: SparkSession, extract: DataFrame, path: str, update_id: str | None = None) -> DataFrame:
@@ -65,3 +65,21 @@ def load_text_extracts(spark: SparkSession, delivered_dir: str, out_dir: str | N
         quarantined = spark.read.parquet(f"{out_dir}/{table}_quarantined")
         write_table(LoadedExtract(loaded.rows, quarantined).faults(), f"{out_dir}/{table}_faults")
     return spark.read.parquet(f"{out_dir}/trading")
+
+
+def update_monthly_summaries(spark: SparkSession, extract: DataFrame, path: str, update_id: str | None = None) -> None:
+    """Add newly extracted trading rows to the monthly summaries stored at ``path``.
+
+    Only the summaries of the months that they belong to are renewed, from the
+    stored ones and the new rows alone. See ``published.add_rows`` for repeats.
+    """
+    update_id = content_id(extract) if update_id is None else update_id
+    add_rows(spark, path, summaries.monthly_summaries(extract), "shipment_month", update_id, summaries.merged_summaries)
+
+
+def rolling_year_summary(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct counts and invoice quantiles of the twelve months up to each month,
+    answered from monthly summaries stored below ``out_dir``."""
+    out_dir = out_dir or job_folder(spark, "monthly-summaries", fresh=True)
+    update_monthly_summaries(spark, Extracts(spark, source_dir).trading, out_dir)
+    return summaries.rolling_years(read_published(spark, out_dir, summaries.SUMMARY))

@@ -14,6 +14,7 @@ owner of the storage.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,8 +70,16 @@ def content_id(rows: DataFrame) -> str:
     return f"{count} rows, {total}"
 
 
-def add_rows(spark: SparkSession, path: str, rows: DataFrame, part_column: str, update_id: str | None = None) -> DataFrame:
+def add_rows(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    part_column: str,
+    update_id: str | None = None,
+    combine: Callable[[DataFrame], DataFrame] = lambda whole: whole,
+) -> DataFrame:
     """Add ``rows`` to the table at ``path``, rewriting only the parts they touch.
+    ``combine`` may reduce the old and new rows of these parts, keeping their columns.
 
     Returns the commit record: every part with its rows, and how many of them are
     new. An update that was committed before changes nothing and returns its
@@ -86,14 +95,17 @@ def add_rows(spark: SparkSession, path: str, rows: DataFrame, part_column: str,
     touched = {r["part"]: r["count"] for r in rows.groupBy(part.alias("part")).count().collect()}
     before = published_parts(spark, path).collect()
     folders = ["none" if p is None else f"is-{p}" for p in touched]
+    stored = []
     version = "v" + hashlib.sha256(update_id.encode()).hexdigest()[:16]
     if touched:
-        whole = read_published(spark, path, rows.schema, folders).unionByName(rows).withColumn("folder", _folder(part))
+        whole = combine(read_published(spark, path, rows.schema, folders).unionByName(rows)).withColumn("folder", _folder(part))
         # Rows of one part go to few files, and a large part to several tasks.
-        whole.hint("rebalance", "folder").write.mode("overwrite").partitionBy("folder").parquet(f"{path}/data/version={version}")
+        written = f"{path}/data/version={version}"
+        whole.hint("rebalance", "folder").write.mode("overwrite").partitionBy("folder").parquet(written)
+        stored = spark.read.schema("folder string").parquet(written).groupBy("folder").count().collect()
     record = [(r["part"], r["folder"], r["version"], r["row_count"], 0, update_id) for r in before if r["part"] not in touched]
-    counts = {r["part"]: r["row_count"] for r in before}
-    record += [(p, f, version, counts.get(p, 0) + n, n, update_id) for (p, n), f in zip(touched.items(), folders, strict=True)]
+    counts = {r["folder"]: r["count"] for r in stored}
+    record += [(p, f, version, counts[f], n, update_id) for (p, n), f in zip(touched.items(), folders, strict=True)]
     number = max((r["number"] for r in before), default=0) + 1
     commit = f"{path}/commits/number={number}"
     spark.createDataFrame(record, RECORD).coalesce(1).write.mode("overwrite").parquet(commit)  # one file: all or nothing
