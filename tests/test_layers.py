@@ -221,3 +221,31 @@ def test_bundle_reuses_gold_summaries(spark, scratch):
         assert json.loads(r.summary_json) == json.loads(written)
     doc = json.loads(open(glob.glob(os.path.join(scratch, "bundle", "bundle", "part-*"))[0]).read())
     assert set(doc) == {"generated_at", *layers.REPORTS}
+
+
+def test_bundle_leads_to_every_breakdown(spark, scratch):
+    source = os.path.join(data_dir(), "odd")
+    rows = {r.report: json.loads(r.summary_json) for r in layers.build_report_bundle(spark, source, scratch).collect()}
+    breakdowns = {
+        "trade_overview": {"by_product": "value_by_product", "by_incoterm": "contracts_by_incoterm", "payment_term_mix": "payment_term_mix", "monthly_value": "monthly_contract_value"},
+        "customs_document_compliance": {"orders_by_stage_gate": "orders_by_stage_gate"},
+        "shipment_bl_monitoring": {"by_load_port": "shipments_by_load_port", "lc_bl_lag_distribution": "lc_bl_lag_distribution"},
+        "hs_code_governance": {"high_volume_products_missing_hs": "volume_missing_hs"},
+        "fta_opportunity": {"by_country_opportunity": "fta_opportunity_by_country"},
+        "trade_risk_score": {"high_risk_products": "high_risk_products"},
+    }
+    for report, names in breakdowns.items():
+        assert set(rows[report]["datasets"]) == set(names)
+        for name, query in names.items():
+            expected = getattr(queries, query)(spark, source)
+            found = spark.read.schema(expected.schema).json(rows[report]["datasets"][name])
+            assert as_rows(found.collect()) == as_rows(expected.collect()), name
+
+
+def test_reports_from_one_join_equal_the_queries(spark, scratch):
+    source = os.path.join(data_dir(), "odd")
+    layers.build_gold_reports(spark, source, scratch).collect()
+    for report, query in (("fta_opportunity", "tariff_optimisation_detail"), ("trade_risk_score", "risk_score_detail")):
+        expected = getattr(queries, query)(spark, source)
+        found = spark.read.schema(expected.schema).json(f"{scratch}/{report}/detail")
+        assert as_rows(found.collect()) == as_rows(expected.collect()), report

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions import CORE_DOCUMENT_FLAGS, TRACKED_FLAGS, blank_if_null, ratio, round_half_even
+from tradelens.functions import CORE_DOCUMENT_FLAGS, TRACKED_FLAGS, blank_if_null, null_if_token, ratio, round_half_even
 
 
 def _flag(name: str):
@@ -116,3 +116,11 @@ def document_backlog_by_gate(logistics: DataFrame) -> DataFrame:
         )
         .orderBy("stage_gate")
     )
+
+
+def documented_shipments(trading: DataFrame, logistics: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the trading rows with their tracked flags, joined once for all
+    reports that need both. ``documented`` is true where a logistics row was found;
+    repeated ones multiply, and an id that means "no value" finds none."""
+    flags = logistics.select(null_if_token("shipment_id").alias("__id"), *TRACKED_FLAGS, F.lit(True).alias("documented"))
+    return trading.select(columns).join(flags, F.col("shipment_id") == F.col("__id"), "left").drop("__id")

@@ -60,16 +60,18 @@ def risk_lookups(
 
 
 def join_risk_lookups(
-    trading: DataFrame, lookups: tuple[DataFrame, DataFrame, DataFrame], carry: list[str] | None = None
+    trading: DataFrame, lookups: tuple[DataFrame | None, DataFrame, DataFrame], carry: list[str] | None = None
 ) -> DataFrame:
     """Trading rows extended by ``risk_lookups``; unmatched rows are kept and
-    null keys never match."""
+    null keys never match. Rows of ``documents.documented_shipments`` need no flag
+    lookup (None)."""
     flags, hs, limits = lookups
     extra = list(carry or [])
-    base = trading.select(*[null_if_token(c).alias(c) for c in FACTOR_COLUMNS[:7]], *extra)
+    own_flags = [] if flags is not None else [F.when(F.col("documented"), blank_if_null(c)).alias(c) for c in TRACKED_FLAGS]
+    base = trading.select(*[null_if_token(c).alias(c) for c in FACTOR_COLUMNS[:7]], *own_flags, *extra)
+    flagged = base if flags is None else base.join(flags, "shipment_id", "left")
     return (
-        base.join(flags, "shipment_id", "left")
-        .join(hs, "product", "left")
+        flagged.join(hs, "product", "left")
         .join(limits, "contract_ref", "left")
         .select(*FACTOR_COLUMNS, *extra)
     )

@@ -60,9 +60,10 @@ def tariff_lookups(
     return codes, coo, mfn, fta
 
 
-def join_tariff_lookups(trading: DataFrame, lookups: tuple[DataFrame, DataFrame, DataFrame, DataFrame]) -> DataFrame:
+def join_tariff_lookups(trading: DataFrame, lookups: tuple[DataFrame, DataFrame | None, DataFrame, DataFrame]) -> DataFrame:
     """Trading rows extended by ``tariff_lookups``; every lookup keeps
-    unmatched rows, and a shipment without a known code matches no tariff row."""
+    unmatched rows, and a shipment without a known code matches no tariff row.
+    Rows of ``documents.documented_shipments`` need no certificate lookup (None)."""
     codes, coo, mfn, fta = lookups
     base = trading.select(
         "shipment_id",
@@ -73,10 +74,11 @@ def join_tariff_lookups(trading: DataFrame, lookups: tuple[DataFrame, DataFrame,
         "country_of_origin",
         F.col("discharge_port_country").alias("destination_country"),
         "invoice_amount_usd",
+        *([] if coo is not None else ["certificate_of_origin_flag"]),
     )
+    certified = base if coo is None else base.join(coo, "shipment_id", "left")
     joined = (
-        base.join(codes, "material_code", "left")
-        .join(coo, "shipment_id", "left")
+        certified.join(codes, "material_code", "left")
         .join(
             mfn,
             (F.col("destination_country") == F.col("_mfn_dest")) & (F.col("_hs_key") == F.col("_mfn_hs")),

@@ -5,19 +5,20 @@ Every writer overwrites its target, so rerunning a job, or rerunning it after
 it was stopped part-way, leaves exactly one complete copy of each output.
 Shared intermediates (standardised shipments, landed cost, tariff pricing,
 scored risk, overview groups) are computed once and reused by every report
-that needs them. By default they are persisted in executor memory with
-spill to local disk; a lost executor's blocks are recomputed from lineage.
-With ``intermediates="write"`` they are written as Parquet below the job's
-output folder instead and read back, which cuts the lineage entirely.
+that needs them. By default they are written as Parquet below the job's output
+folder and read back, so a lost executor costs no more than its running tasks.
+With ``intermediates="persist"`` they stay in executor memory with spill to local
+disk instead, and lost blocks are recomputed from lineage.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -203,9 +204,11 @@ class _Writer:
         self.folder = os.path.join(root, report)
         self.datasets: dict[str, str] = {}
 
-    def summary(self, df: DataFrame) -> str:
+    def summary(self, df: DataFrame, datasets: Iterable[str] = ()) -> str:
+        """``datasets`` are named in the document with their folders."""
         path = os.path.join(self.folder, "summary")
-        write_document(df, path)
+        places = [F.lit(os.path.join(self.folder, name)).alias(name) for name in datasets]
+        write_document(df.withColumn("datasets", F.struct(*places)) if places else df, path)
         return path
 
     def dataset(self, name: str, df: DataFrame) -> str:
@@ -216,28 +219,25 @@ class _Writer:
 
 
 class _Intermediates:
-    """Computes each shared intermediate once, either persisted or written."""
+    """Computes shared intermediates once, either written or persisted."""
 
-    def __init__(self, spark: SparkSession, work: str, mode: str):
+    def __init__(self, spark: SparkSession, work: str, mode: str, concurrent_jobs: int):
         if mode not in ("persist", "write"):
             raise ValueError("intermediates must be 'persist' or 'write'")
-        self.spark, self.work, self.mode = spark, work, mode
+        self.spark, self.work, self.mode, self.concurrent_jobs = spark, work, mode, concurrent_jobs
         self.persisted: list[DataFrame] = []
 
-    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+    def __call__(self, **frames: DataFrame) -> list[DataFrame]:
+        """The frames computed side by side, in order."""
         if self.mode == "write":
-            path = os.path.join(self.work, name)
-            write_table(df, path)
-            return self.spark.read.parquet(path)
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self.persisted.append(kept)
+            paths = {name: os.path.join(self.work, name) for name in frames}
+            run_concurrently([partial(write_table, df, paths[name]) for name, df in frames.items()], self.concurrent_jobs)
+            return [self.spark.read.schema(df.schema).parquet(paths[name]) for name, df in frames.items()]
+        kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in frames.values()]
+        self.persisted += kept
+        run_concurrently([df.count for df in kept], self.concurrent_jobs)
         return kept
 
-    def fill(self, max_workers: int) -> None:
-        """Compute every persisted intermediate now, side by side, so later
-        concurrent jobs read the cache instead of each computing it."""
-        run_concurrently([df.count for df in self.persisted], max_workers)
-
     def release(self) -> None:
         for df in self.persisted:
             df.unpersist()
@@ -262,13 +262,21 @@ def _report_parts(
 ) -> dict[str, _Report]:
     """Build the seven reports over intermediates computed once by ``keep``."""
     logistics = x.logistics
-    shipment = keep(silver.silver_shipment(x.trading), "shipment")
-    product_hs = keep(silver.silver_product_hs(x.product_master, as_of), "product_hs")
-    landed = keep(costs.landed_cost(x.shipment_costs, x.trading), "landed")
+    needed = [*risk.FACTOR_COLUMNS[:7], "material_code", "country_of_origin", "discharge_port_country", "invoice_amount_usd"]
+    shipment, product_hs, landed, groups, documented = keep(
+        shipment=silver.silver_shipment(x.trading),
+        product_hs=silver.silver_product_hs(x.product_master, as_of),
+        landed=costs.landed_cost(x.shipment_costs, x.trading),
+        overview_groups=overview.overview_groups(x.trading),
+        documented=documents.documented_shipments(x.trading, logistics, needed),
+    )
     eligibility = fta.fta_eligibility(landed, logistics, all_eligible)
-    lookup = keep(tariffs.tariff_lookup(x.trading, x.product_master, logistics, x.mfn_rates, x.fta_rates), "tariff_lookup")
-    scored = keep(risk.scored_risk(risk.risk_factors(x.trading, logistics, product_hs, x.risk_positions)), "scored_risk")
-    groups = keep(overview.overview_groups(x.trading), "overview_groups")
+    codes, _, mfn, preferences = tariffs.tariff_lookups(x.product_master, logistics, x.mfn_rates, x.fta_rates)
+    _, classes, limits = risk.risk_lookups(logistics, product_hs, x.risk_positions)
+    lookup, scored = keep(
+        tariff_lookup=tariffs.join_tariff_lookups(documented, (codes, None, mfn, preferences)),
+        scored_risk=risk.scored_risk(risk.join_risk_lookups(documented, (None, classes, limits))),
+    )
     breakdowns = overview.breakdowns_from_groups(groups)
     reports: dict[str, _Report] = {}
 
@@ -366,7 +374,7 @@ def build_gold_reports(
     source_format: str = "parquet",
     as_of: str = silver.DEFAULT_AS_OF,
     all_eligible: bool = False,
-    intermediates: str = "persist",
+    intermediates: str = "write",
     concurrent_jobs: int = DEFAULT_CONCURRENT_JOBS,
 ) -> DataFrame:
     """Compute the seven compliance reports and write each under
@@ -382,14 +390,13 @@ def build_gold_reports(
     report holds, 0 for the two reports without details.
     """
     out_dir = out_dir or job_folder(spark, "gold")
-    keep = _Intermediates(spark, os.path.join(out_dir, "_work"), intermediates)
+    keep = _Intermediates(spark, os.path.join(out_dir, "_work"), intermediates, concurrent_jobs)
     try:
         parts = _report_parts(Extracts(spark, source_dir, source_format), keep, as_of, all_eligible)
-        keep.fill(concurrent_jobs)
         tasks = []
         for report in REPORTS:
             w = _Writer(out_dir, report)
-            tasks.append(lambda w=w, df=parts[report].summary: w.summary(df))
+            tasks.append(lambda w=w, part=parts[report]: w.summary(part.summary, part.datasets))
             for name, df in parts[report].datasets.items():
                 tasks.append(lambda w=w, name=name, df=df: w.dataset(name, df))
         scored = parts["_scored"].summary
@@ -449,8 +456,9 @@ def build_report_bundle(
     """Write one bundled JSON document holding every report summary under
     its name plus ``generated_at``, for the dashboard.
 
-    Only the report summaries are computed (row-level details are the gold
-    job's); each is written as one line, read back as text and the seven
+    Report summaries and breakdowns are computed (row-level details are the gold
+    job's). Breakdowns that grow with the data are written beside the document, in
+    the folders that ``datasets`` in each report names. Each summary is written as one line, read back as text and the seven
     small strings meet in one final task. With ``gold_dir`` the summaries
     of an earlier ``build_gold_reports`` run in that folder are bundled as
     they are, and nothing is recomputed. Returns one row per report with its
@@ -459,14 +467,16 @@ def build_report_bundle(
     out_dir = out_dir or job_folder(spark, "bundle")
     if gold_dir is None:
         gold_dir = os.path.join(out_dir, "reports")
-        keep = _Intermediates(spark, os.path.join(out_dir, "_work"), "persist")
+        keep = _Intermediates(spark, os.path.join(out_dir, "_work"), "write", concurrent_jobs)
         try:
             parts = _report_parts(Extracts(spark, source_dir, source_format), keep, silver.DEFAULT_AS_OF, False)
-            keep.fill(concurrent_jobs)
-            run_concurrently(
-                [lambda r=report: _Writer(gold_dir, r).summary(parts[r].summary) for report in REPORTS],
-                concurrent_jobs,
-            )
+            tasks = []
+            for report in REPORTS:
+                w = _Writer(gold_dir, report)
+                breakdowns = {name: df for name, df in parts[report].datasets.items() if name != "detail"}
+                tasks.append(lambda w=w, df=parts[report].summary, names=tuple(breakdowns): w.summary(df, names))
+                tasks += [lambda w=w, name=name, df=df: w.dataset(name, df) for name, df in breakdowns.items()]
+            run_concurrently(tasks, concurrent_jobs)
         finally:
             keep.release()
     if not generated_at:
