@@ -22,10 +22,13 @@ def extract_stream(
     as its folder restricted to that file name). ``max_files_per_trigger``
     bounds how much one micro-batch reads.
     """
-    reader = spark.readStream.schema(EXTRACTS[table]).format(fmt)
+    schema = EXTRACTS[table]
+    reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    # Spark lists the files, as only it may reach the store.
+    files = spark.read.schema(schema).format(fmt).load(path).inputFiles()
+    if [os.path.basename(f) for f in files] == [os.path.basename(path)]:
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.load(path)
