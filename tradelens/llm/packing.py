@@ -21,10 +21,12 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Tokenizer
 
 # How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-GROUP_SIZE = 4096
+GROUP_SIZE = 1024
+ROWS_AT_ONCE = 256  # token lists take several times the memory of their text
 PIECES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -54,6 +56,20 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+@functools.lru_cache(maxsize=2)
+def _slower_encoder(path: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def encode(text: str, path: str) -> list[int]:
+    """The token ids of a text. The faster encoder gives up on some texts, such as
+    one with a million blanks in a row; the JSON file then gives the same ids."""
+    try:
+        return load_encoding(path).encode(text, allowed_special="all")
+    except ValueError:
+        return _slower_encoder(path).encode(text, add_special_tokens=False).ids
+
+
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of every length, none above ``capacity``.
 
@@ -107,8 +123,8 @@ def pack_documents(
         encoding = load_encoding(tokenizer_path)
         # Ids travel in two bytes where the vocabulary allows it.
         width = np.uint16 if max(encoding.max_token_value, end_id) < 1 << 16 else np.uint32
-        for batch in batches:
-            ids = [np.array([*encoding.encode(t or "", allowed_special="all"), end_id], width).tobytes() for t in batch.column(2).to_pylist()]
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
+            ids = [np.array([*encode(t or "", tokenizer_path), end_id], width).tobytes() for t in batch.column(2).to_pylist()]
             widths = pa.array([np.dtype(width).itemsize] * len(ids), pa.int32())
             columns = [batch.column(0), batch.column(1), widths, pa.array(ids, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["group_id", "id", "width", "ids"])

@@ -60,7 +60,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = documents.select(
         "doc_id", _held_out(4, 2).alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score")
     )
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:

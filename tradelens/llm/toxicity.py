@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 # Letter classes: 0 white space, 1-26 a-z, 27-30 letters of other scripts, 31 anything else.
 SPACE, OTHER, CLASSES = 0, 31, 32
+TOXIC_FROM = 0.3  # scores from here on count as toxic
 REACH = 4
 STEPS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
 GAP_WEIGHT = 0.7
