@@ -13,13 +13,11 @@ from tradelens.llm import lines, mixing, packing, simhash, toxicity
 from tradelens.llm.queries import tokenizer_path
 from tradelens.session import job_folder
 
-TOXIC_FROM = 0.5
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that count as toxic."""
     model = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(toxicity.toxicity_score(model, F.col("text")) < TOXIC_FROM)
+    return docs.where(toxicity.toxicity_score(model, F.col("text")) < toxicity.TOXIC_FROM)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
