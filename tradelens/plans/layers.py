@@ -221,7 +221,7 @@ class _Writer:
 class _Intermediates:
     """Computes shared intermediates once, either written or persisted."""
 
-    def __init__(self, spark: SparkSession, work: str, mode: str, concurrent_jobs: int):
+    def __init__(self, spark: SparkSession, work: str, mode: str, concurrent_jobs: int = DEFAULT_CONCURRENT_JOBS):
         if mode not in ("persist", "write"):
             raise ValueError("intermediates must be 'persist' or 'write'")
         self.spark, self.work, self.mode, self.concurrent_jobs = spark, work, mode, concurrent_jobs
