@@ -226,4 +226,9 @@ def drop_near_copies(
     kept = members.groupBy("component_id").agg(F.min(F.struct("unnamed", "own_id", "__row")).alias("kept"), F.count("*").alias("size"))
     several = kept.where("size > 1").select("component_id", F.col("kept.__row").alias("kept"))
     copies = components.join(several, "component_id").where("__row != kept").select("__row")
+    # Written first, the size of the copies is known: the documents are shuffled only
+    # where Spark finds it too large to broadcast.
+    path = job_folder(documents.sparkSession, "near-copies", fresh=True)
+    copies.write.parquet(path)
+    copies = documents.sparkSession.read.schema("__row long").parquet(path)
     return rows.join(copies, "__row", "left_anti").select(documents.columns)
