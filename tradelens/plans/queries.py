@@ -18,8 +18,10 @@ from tradelens.operators import (
     costs,
     credits,
     documents,
+    forecasts,
     fta,
     limits,
+    origin,
     overview,
     reclassification,
     reconciliation,
@@ -27,8 +29,10 @@ from tradelens.operators import (
     risk,
     rules,
     scorecard,
+    screening,
     shipments,
     silver,
+    suggestions,
     tariffs,
     timelines,
     validation,
@@ -612,3 +616,30 @@ def counterparty_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counterparty records that describe the same firm. Groups are found in rounds,
     which run when this is called."""
     return resolution.counterparty_resolution(_x(spark, source_dir).table("counterparty_records"))
+
+
+def restricted_party_screening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counterparties that resemble a restricted party, and what was shipped to them
+    while it was listed. Similar names are searched when this is called."""
+    x = _x(spark, source_dir)
+    return screening.restricted_party_screening(x.table("counterparty_records"), x.table("restricted_parties"), x.trading)
+
+
+def origin_qualification(spark: SparkSession, source_dir: str, home: str = "Varnesia", threshold: float = 40.0) -> DataFrame:
+    """Which products qualify as made in ``home`` through all levels of their recipes,
+    and the trading rows that claim it. Recipes are followed when this is called."""
+    x = _x(spark, source_dir)
+    return origin.origin_qualification(x.table("product_specs"), x.trading, home, threshold)
+
+
+def hs_code_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An HS code for every product, learned from published rulings, next to the code on file."""
+    x = _x(spark, source_dir)
+    return suggestions.hs_code_suggestion(x.table("tariff_rulings"), x.table("product_specs"), x.product_master)
+
+
+def sailing_forecast(
+    spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """When each shipment under way at ``cutoff`` will pass the last stage gate, and when it did."""
+    return forecasts.sailing_forecast(_x(spark, source_dir).table("stage_gate_events"), cutoff)

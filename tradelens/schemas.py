@@ -170,6 +170,20 @@ RESTRICTED_PARTIES = _schema(
     ("delisted_on", _S),
 )
 
+TARIFF_RULINGS = _schema(
+    ("ruling_id", _S),
+    ("goods_description", _S),
+    ("hs_code", _S),
+    ("ruled_on", _S),
+)
+
+PRODUCT_SPECS = _schema(
+    ("material_code", _S),
+    ("description", _S),
+    ("processing_cost_usd_per_mt", _D),
+    ("components", ArrayType(_schema(("material_code", _S), ("cost_usd_per_mt", _D), ("country_of_origin", _S)))),
+)
+
 # Extract name -> declared schema. The name is also the file stem on disk.
 EXTRACTS: dict[str, StructType] = {
     "trading": TRADING,
@@ -186,4 +200,6 @@ EXTRACTS: dict[str, StructType] = {
     "counterparty_records": COUNTERPARTY_RECORDS,
     "counterparty_limits": COUNTERPARTY_LIMITS,
     "restricted_parties": RESTRICTED_PARTIES,
+    "tariff_rulings": TARIFF_RULINGS,
+    "product_specs": PRODUCT_SPECS,
 }
