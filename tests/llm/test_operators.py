@@ -141,6 +141,22 @@ def test_quality_trees_separate_junk():
     assert 0 <= model.probability(np.array([quality.statistics(b"")], np.float32))[0] <= 1
 
 
+def test_quality_without_labels_is_undecided(spark, documents, nothing):
+    for labels in ([], [(1, None)], [(999, 1)]):
+        model = quality.train_quality(documents, spark.createDataFrame(labels, "doc_id long, quality int"))
+        scores = documents.select(quality.quality_score(model, F.col("text")).alias("s"))
+        assert {r["s"] for r in scores.collect()} == {0.5}
+    assert nothing.select(quality.quality_score(model, F.col("text"))).count() == 0
+
+
+def test_random_letters_are_less_likely_than_any_text(spark):
+    draw = random.Random(9)
+    letters = [" ".join("".join(draw.choice("abcdefghijklm") for _ in range(6)) for _ in range(40)) for _ in range(20)]
+    rows = [*enumerate([prose(i, 40) for i in range(200)]), *enumerate(letters, 1000)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 150).collect()
+    assert max(r["score"] for r in scored if r["id"] >= 1000) < min(r["score"] for r in scored if 150 <= r["id"] < 1000)
+
+
 def test_base_score_is_exact(documents, nothing):
     rows = {r["id"]: r for r in language_model.score_texts(documents, F.col("doc_id") % 3 != 0).collect()}
     tokens = {r["doc_id"]: [*(r["text"] or "").split(), None] for r in documents.collect()}

@@ -28,7 +28,11 @@ from tradelens.session import job_folder
 CLASS_STARTS = np.unique(np.ceil(1.25 ** np.arange(190)).clip(max=2**60)).astype(np.int64)
 PROBES = 4
 BITS_PER_ENTRY = 10
-PAIR_WEIGHT = 0.05
+# Of weights from 0.05 to 0.8, the one that makes held-out texts likeliest.
+PAIR_WEIGHT = 0.4
+# What every known word gives up of its count to unknown ones. Below one half, a
+# word seen once stays likelier than an unknown one.
+DISCOUNT = 0.3
 SMOOTHING = 0.1
 # Bytes of text for each group of texts and for each bucket of words and pairs.
 GROUP_TEXT, BUCKET_TEXT = 1 << 23, 1 << 25
@@ -111,8 +115,8 @@ def _count(grouped: DataFrame, buckets: int) -> DataFrame:
 
     A row has the words or the pairs of one ``text_group`` in one ``bucket``:
     ``found`` holds exact counts of words or classes of pairs, in the order of
-    ``_by_bucket``. One row of a bucket also has its ``tokens``, ``distinct``
-    words and words seen ``once``.
+    ``_by_bucket``. One row of a bucket also has its ``tokens`` and ``distinct``
+    words.
     """
 
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -140,43 +144,42 @@ def _count(grouped: DataFrame, buckets: int) -> DataFrame:
         seen = counts > 0
         found = (FilterSegment.filled(keys[seen], counts[seen]).classes(keys) if is_pair else counts)[at]
         ends = np.cumsum([len(c) // 4 for c in table.column("counts").to_pylist()])
-        totals = [0, 0, 0] if is_pair else [int(counts.sum()), int(seen.sum()), int((counts == 1).sum())]
+        totals = [0, 0] if is_pair else [int(counts.sum()), int(seen.sum())]
         rest = [None] * (len(table) - 1)
         return pa.table(
             {
                 **{c: table.column(c) for c in ("text_group", "bucket", "pairs")},
                 "found": pa.array([f.tobytes() for f in np.split(found, ends[:-1])], pa.binary()),
-                **{c: pa.array([t, *rest], pa.int64()) for c, t in zip(("tokens", "distinct", "once"), totals, strict=True)},
+                **{c: pa.array([t, *rest], pa.int64()) for c, t in zip(("tokens", "distinct"), totals, strict=True)},
             }
         )
 
     sent = grouped.groupBy("text_group").applyInArrow(send, "text_group long, bucket long, pairs boolean, hashes binary, counts binary")
-    schema = "text_group long, bucket long, pairs boolean, found binary, tokens long, distinct long, once long"
+    schema = "text_group long, bucket long, pairs boolean, found binary, tokens long, distinct long"
     return sent.groupBy("bucket", "pairs").applyInArrow(add, schema)
 
 
 @dataclass(frozen=True)
 class Totals:
-    """Tokens, distinct words and words seen once in all training texts."""
+    """Tokens and distinct words in all training texts."""
 
     tokens: int
     distinct: int
-    once: int
+    pair_weight: float = PAIR_WEIGHT
 
     def token_scores(self, words: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """log10 probability of tokens after the ones before them, given the
         counts of both and the class of the pair.
 
-        A word outside the training text counts as one further word, as likely
-        as all words seen once; pairs add to the words' own probabilities.
+        There are taken to be as many unknown words as known ones, and they share
+        what the known ones give up. Pairs add to the words' own probabilities.
         """
         middle = np.concatenate([[0.0], np.sqrt(CLASS_STARTS[:-1] * (CLASS_STARTS[1:] - 1.0)), [2.0**60]])
-        total, unseen = max(self.tokens, 1), (self.once + 1) / (max(self.tokens, 1) + 2)
-        single = np.where(words > 0, (1 - unseen) * words / total, unseen)
+        single = np.where(words > 0, words - DISCOUNT, DISCOUNT) / max(self.tokens, 1)
         together = middle[pairs]
         context = np.maximum(before, together)
         pair = np.divide(together, context, out=np.zeros(len(words)), where=context > 0)
-        return np.log10(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single)
+        return np.log10(self.pair_weight * pair + (1 - self.pair_weight) * single)
 
 
 def _found(hashes: np.ndarray, answers: pa.Table, is_pair: bool, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -213,7 +216,7 @@ def score_texts(documents: DataFrame, trained: Column, id_column: str = "doc_id"
     counted = _count(grouped, buckets)
     counted.write.parquet(path)
     counts = spark.read.schema(counted.schema).parquet(path)
-    totals = Totals(*counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "once")]).first())
+    totals = Totals(*counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct")]).first())
     smoothed = np.log10(totals.tokens + SMOOTHING * (totals.distinct + 1))
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:

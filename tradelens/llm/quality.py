@@ -74,7 +74,7 @@ def statistics(text: bytes) -> list[float]:
 
 
 def _table(texts: list[bytes]) -> np.ndarray:
-    return np.array([statistics(t) for t in texts], np.float32).reshape(len(texts), -1)
+    return np.array([statistics(t) for t in texts], np.float32).reshape(len(texts), len(statistics(b"")))
 
 
 @dataclass(frozen=True)
@@ -146,7 +146,8 @@ def train_quality(
     documents: DataFrame, labels: DataFrame, max_rows: int = 20_000, label_column: str = "quality", id_column: str = "doc_id"
 ) -> Trees:
     """Fit on at most ``max_rows`` labelled documents, picked by a hash of
-    their ids; only their statistics come to the driver."""
+    their ids; only their statistics come to the driver. Without labelled
+    documents every text scores one half."""
     label = F.col(label_column).cast("int")
     known = labels.where(label.isin(0, 1)).select(id_column, label.alias("__label"))
     known = known.orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
@@ -159,7 +160,7 @@ def train_quality(
 
     rows = chosen.select(F.col(id_column).cast("long"), "__label", "text").mapInArrow(measure, "id long, label int, x array<float>").collect()
     rows.sort(key=lambda r: r["id"])
-    return fit_trees(np.array([r["x"] for r in rows], np.float32).reshape(len(rows), -1), np.array([r["label"] for r in rows], float))
+    return fit_trees(np.array([r["x"] for r in rows], np.float32).reshape(len(rows), len(statistics(b""))), np.array([r["label"] for r in rows], float))
 
 
 def quality_score(model: Trees, text: Column) -> Column:
