@@ -92,8 +92,7 @@ def test_lines_match_brute_force(spark, nothing):
     for i, text in enumerate(texts):
         want[i] = []
         for n, line in enumerate(text.split("\n")):
-            words = line.split()
-            own = {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1))}
+            own = set(line.split())
             if own and any(len(own & e) / len(own | e) >= 0.8 for e in earlier):
                 want[i].append(n)
             if own:
@@ -102,6 +101,14 @@ def test_lines_match_brute_force(spark, nothing):
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
+def test_a_line_with_one_changed_word_is_removed(spark):
+    words = [f"w{i}" for i in range(30)]
+    changed = [*words[:15], "other", *words[16:]]
+    rows = [(1, " ".join(words)), (2, "new\n" + " ".join(changed)), (3, "a b c d"), (4, "a b c e"), (5, "A  b c D\n\na b c d e")]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in found if r["removed_lines"]} == {2: ("new", [1]), 5: ("", [0, 2])}
+
+
 def test_simhash_components_match_brute_force(documents, nothing):
     rows = {r["id"]: r for r in simhash.simhash_components(documents).collect()}
     root = {i: i for i in rows}

@@ -1,17 +1,16 @@
 """Remove lines that repeat or nearly repeat an earlier line.
 
-A line is the set of its five-word shingles. Two lines match when the Jaccard
-similarity of their sets reaches a threshold. A shorter line is one shingle, so
-it matches only equal ones. Equal lines are found by hash.
-Other matches come from an exact set-similarity join: shingles are ordered
-from rare to frequent, and two similar sets must share one within a short
-prefix of that order. Lines meet at each shingle of their prefix; pairs whose
-lengths or positions rule a match out are dropped, the rest is verified.
-
-Where many lines meet at one shingle, each is compared with a few of the
-earliest first. Only lines that remain unmatched go on to the next ones, in
-growing steps, until all have been compared. A family of thousands of near
-copies therefore costs a few comparisons per line, and no match is lost.
+A line is the set of its words. Two lines match when the Jaccard similarity of
+their sets reaches a threshold. Lines of equal sets are found by hash.
+Other matches come from an exact set-similarity join: words are ordered from
+rare to frequent, and two similar sets must share one within a short prefix of
+that order. Lines meet at each word of their prefix; pairs whose lengths or
+positions rule a match out are dropped, the rest is verified.
+
+Where many lines meet at one word, each is compared with a few of the earliest
+first. Only lines that remain unmatched go on to the next ones, in growing
+steps, until all have been compared. A family of thousands of near copies
+therefore costs a few comparisons per line, and no match is lost.
 """
 
 from __future__ import annotations
@@ -25,11 +24,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.text import hashed_words, mix, shingle_hashes, utf8_texts
+from tradelens.llm.text import hashed_words, mix, utf8_texts
 from tradelens.session import checkpoint_root, job_folder
 
-SHINGLE = 5
-# Counters for the frequency of shingles. Sharing a counter only makes the
+# Counters for the frequency of words. Sharing a counter only makes the
 # order less sharp; any fixed order gives the same matches.
 COUNTERS = 1 << 18
 COUNTERS_PER_ROW = 1 << 14
@@ -46,10 +44,7 @@ ENTRY = np.dtype([("token", "<u8"), ("line_hash", "<u8"), ("id", "<i8"), ("text_
 
 
 class Lines:
-    """The lines of at least ``SHINGLE`` words of some documents, and their shingles.
-
-    ``short`` has id, text key, number, hash and size of the shorter lines with words.
-    """
+    """The lines with words of some documents, and the distinct words of each."""
 
     def __init__(self, ids: np.ndarray, keys: np.ndarray, texts: list[bytes], wanted: np.ndarray | None = None):
         joined = b"\n".join([*texts, b""])
@@ -63,26 +58,17 @@ class Lines:
             joined = b"".join([joined[s : e + 1] for s, e in zip(starts.tolist(), ends[chosen].tolist(), strict=True)])
             document, number, ends = document[chosen], number[chosen], np.cumsum(ends[chosen] + 1 - starts) - 1
         starts, words = hashed_words(joined)
-        last = np.searchsorted(starts, ends)
-        counts = np.diff(last, prepend=0)
-        short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
-        first, size, whole = last[short] - counts[short], counts[short], np.zeros(len(short), np.uint64)
-        for i in range(SHINGLE - 1):
-            more = size > i
-            whole[more] = mix(whole[more] * np.uint64(0x9E3779B97F4A7C15) + words[first[more] + i])
-        owner = document[short]
-        self.short = ids[owner], keys[owner], number[short].astype(np.int32), whole, size.astype(np.int32)
-        long_enough = counts >= SHINGLE
-        tokens = shingle_hashes(words, SHINGLE)
-        inside = np.arange(len(tokens)) + SHINGLE <= np.repeat(last, counts)[: len(tokens)]
-        self.tokens = tokens[inside]
-        self.size = counts[long_enough].astype(np.int32)
-        self.owner = np.repeat(np.arange(len(self.size)), self.size - SHINGLE + 1)
-        document = document[long_enough]
-        self.id, self.text_key, self.line = ids[document], keys[document], number[long_enough].astype(np.int32)
-        # Equal for lines of the same shingles.
-        first = np.cumsum(self.size - SHINGLE + 1) - (self.size - SHINGLE + 1)
-        self.hash = np.add.reduceat(self.tokens, first) if len(first) else np.empty(0, np.uint64)
+        line = np.searchsorted(ends, starts)
+        order = np.lexsort((words, line))
+        words, line = words[order], line[order]
+        new = np.ones(len(words), bool)
+        new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+        self.tokens, line = words[new], line[new]
+        own, first, self.owner = np.unique(line, return_index=True, return_inverse=True)
+        self.size = np.diff(np.append(first, len(line))).astype(np.int32)
+        self.id, self.text_key, self.line = ids[document[own]], keys[document[own]], number[own].astype(np.int32)
+        # Equal for lines of the same words.
+        self.hash = np.add.reduceat(mix(self.tokens), first) if len(first) else np.empty(0, np.uint64)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
@@ -118,7 +104,7 @@ def _written(rows: DataFrame) -> DataFrame:
 
 def _line_hashes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Place, ``hash`` and ``size`` of every line, and the size class (a power of
-    two) of each counter over the shingles of all lines."""
+    two) of each counter over the words of all lines."""
     names = [*PLACE, "hash", "size", "part", "counts"]
     schema = "id long, text_key int, line int, hash long, size int, part int, counts binary"
 
@@ -127,7 +113,7 @@ def _line_hashes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
         for portion in _portions(batches):
             lines = Lines(*portion)
             total += np.bincount(_counter(lines.tokens), minlength=COUNTERS)
-            found = [np.concatenate(c) for c in zip((lines.id, lines.text_key, lines.line, lines.hash, lines.size), lines.short, strict=True)]
+            found = (lines.id, lines.text_key, lines.line, lines.hash, lines.size)
             columns = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in found]
             empty = [pa.nulls(len(found[0]), pa.int32()), pa.nulls(len(found[0]), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns + empty, names)
@@ -153,9 +139,9 @@ def _line_hashes(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def prefix_entries(lines: Lines, frequency: np.ndarray, threshold: float) -> np.ndarray:
-    """An entry for each shingle in the prefix of each distinct line.
+    """An entry for each word in the prefix of each distinct line.
 
-    Shingles are ordered by frequency class, then hash. A set of n needs its
+    Words are ordered by frequency class, then hash. A set of n needs its
     first n - ceil(t n) + 1 to meet every set with a similarity of t or more.
     """
     first = np.lexsort((lines.line, lines.text_key, lines.id, lines.hash))
@@ -190,7 +176,7 @@ def _unpacked(block: bytes) -> np.ndarray:
 
 
 def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: float, buckets: int) -> DataFrame:
-    """Entries of the shingles at which two or more distinct lines meet, with
+    """Entries of the words at which two or more distinct lines meet, with
     ``rank``, the line's place among them from the earliest."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +191,7 @@ def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: floa
 
     def meet(table: pa.Table) -> pa.Table:
         entries = np.concatenate([_unpacked(block) for block in table.column("entries").to_pylist()])
-        # Most shingles occur once; drop them before the costly sort.
+        # Most words occur once; drop them before the costly sort.
         order = np.argsort(entries["token"])
         token = entries["token"][order]
         same = np.concatenate([[False], token[1:] == token[:-1], [False]])
@@ -258,25 +244,25 @@ def _may_match(rows: DataFrame, *columns: str | Column) -> Column:
     return in_use(slot(*columns))
 
 
-def _shingle_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """The shingles of the lines that ``entries`` name (and of a few others)."""
+def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """The words of the lines that ``entries`` name (and of a few others)."""
     shared = _slots_in_use(entries, F.col("slot"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches):
             lines = Lines(*portion, wanted=shared.value)
-            # Four bytes a shingle: within two lines, equal ones by chance are out of reach.
+            # Four bytes a word: within two lines, equal ones by chance are out of reach.
             sets = np.split((lines.tokens >> np.uint64(32)).astype(np.uint32).view(np.int32), np.flatnonzero(np.diff(lines.owner)) + 1) if len(lines.owner) else []
             columns = [pa.array(lines.id), pa.array(lines.text_key), pa.array(lines.line), pa.array([np.unique(s) for s in sets], pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, [*PLACE, "shingles"])
+            yield pa.RecordBatch.from_arrays(columns, [*PLACE, "words"])
 
-    return documents.mapInArrow(read, "id long, text_key int, line int, shingles array<int>")
+    return documents.mapInArrow(read, "id long, text_key int, line int, words array<int>")
 
 
 def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float, buckets: int) -> DataFrame:
     """Places of the lines that are similar to an earlier, different line."""
     entries = _written(_shared_entries(documents, frequency, threshold, buckets))
-    sets = _written(_shingle_sets(documents, entries))
+    sets = _written(_word_sets(documents, entries))
     waiting, low, high, found = entries, 0, FIRST_STEP, None
     earlier = [F.col(c).alias(f"{c}_2") for c in [*PLACE, "size", "at", "rank"]]
     overlap = F.col("size") + F.col("size_2")
@@ -294,10 +280,10 @@ def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float,
         # Only sets that a pair needs are shuffled.
         own = sets.where(_may_match(pairs.select(*PLACE), *PLACE))
         others = sets.where(_may_match(pairs.select(*[f"{c}_2" for c in PLACE]), *PLACE))
-        others = others.select(*[F.col(c).alias(f"{c}_2") for c in PLACE], F.col("shingles").alias("shingles_2"))
+        others = others.select(*[F.col(c).alias(f"{c}_2") for c in PLACE], F.col("words").alias("words_2"))
         both = pairs.join(own, PLACE).join(others, [f"{c}_2" for c in PLACE])
-        common = F.size(F.array_intersect("shingles", "shingles_2"))
-        union = F.size("shingles") + F.size("shingles_2") - common
+        common = F.size(F.array_intersect("words", "words_2"))
+        union = F.size("words") + F.size("words_2") - common
         matched = both.where(common >= threshold * union - 1e-9).select(*PLACE).distinct().checkpoint()
         found = matched if found is None else found.union(matched)
         waiting = waiting.where(F.col("rank") > high).join(matched, PLACE, "left_anti").checkpoint()
@@ -312,9 +298,9 @@ def drop_repeated_lines(
     ``removed_lines``, the numbers (from 0) of the lines taken out.
 
     Earlier means in a document with a smaller id (null last), or higher up in
-    the same one. Case of A-Z and the kind of white space do not count. Lines of
-    fewer than five words match equal ones, and blank lines stay. Every row stays, also one that loses all
-    its text; a null text stays null. Rows that share id and text count as one
+    the same one. Case of A-Z and the kind of white space do not count. Nor do the
+    order of words and repeats within a line. Blank lines stay. Every row stays,
+    also one that loses all its text; a null text stays null. Rows that share id and text count as one
     document.
     """
     spark = documents.sparkSession
