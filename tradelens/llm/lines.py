@@ -5,7 +5,8 @@ their sets reaches a threshold. Lines of equal sets are found by hash.
 Other matches come from an exact set-similarity join: words are ordered from
 rare to frequent, and two similar sets must share one within a short prefix of
 that order. Lines meet at each word of their prefix; pairs whose lengths or
-positions rule a match out are dropped, the rest is verified.
+positions rule a match out are dropped, as are those that differ in too many
+bits of a 64-bit summary of their words; the rest is verified.
 
 Where many lines meet at one word, each is compared with a few of the earliest
 first. Only lines that remain unmatched go on to the next ones, in growing
@@ -34,13 +35,17 @@ COUNTERS_PER_ROW = 1 << 14
 # Slots of the filters that say which lines or documents a join may need. A slot
 # in use by chance only lets a row through that the join then drops.
 FILTER_SLOTS = 1 << 24
+# Bits of a word's hash that are sorted together with the number of its line.
+WORD_BITS = 39
 FIRST_STEP, STEP_GROWTH = 4, 16
+# Words with so many lines at most have all of them compared at once.
+COMPARED_AT_ONCE = 1024
 TEXT_AT_ONCE = 1 << 23
 DOCUMENTS_PER_BUCKET = 4000
 LAST = np.iinfo(np.int64).max
 
 PLACE = ["id", "text_key", "line"]
-ENTRY = np.dtype([("token", "<u8"), ("line_hash", "<u8"), ("id", "<i8"), ("text_key", "<i4"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4")])
+ENTRY = np.dtype([("token", "<u8"), ("line_hash", "<u8"), ("bits", "<u8"), ("id", "<i8"), ("text_key", "<i4"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4")])
 
 
 class Lines:
@@ -58,17 +63,21 @@ class Lines:
             joined = b"".join([joined[s : e + 1] for s, e in zip(starts.tolist(), ends[chosen].tolist(), strict=True)])
             document, number, ends = document[chosen], number[chosen], np.cumsum(ends[chosen] + 1 - starts) - 1
         starts, words = hashed_words(joined)
-        line = np.searchsorted(ends, starts)
-        order = np.lexsort((words, line))
-        words, line = words[order], line[order]
-        new = np.ones(len(words), bool)
-        new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-        self.tokens, line = words[new], line[new]
+        line = np.repeat(np.arange(len(ends), dtype=np.uint64), np.diff(np.searchsorted(starts, ends), prepend=0))
+        if len(ends) >> 64 - WORD_BITS:
+            raise ValueError(f"a text has more than {1 << 64 - WORD_BITS} lines")
+        found = np.sort(line << np.uint64(WORD_BITS) | words >> np.uint64(64 - WORD_BITS))
+        found = found[np.diff(found, prepend=~found[:1]) != 0]
+        self.tokens, line = found << np.uint64(64 - WORD_BITS), (found >> np.uint64(WORD_BITS)).astype(np.int64)
         own, first, self.owner = np.unique(line, return_index=True, return_inverse=True)
         self.size = np.diff(np.append(first, len(line))).astype(np.int32)
         self.id, self.text_key, self.line = ids[document[own]], keys[document[own]], number[own].astype(np.int32)
         # Equal for lines of the same words.
-        self.hash = np.add.reduceat(mix(self.tokens), first) if len(first) else np.empty(0, np.uint64)
+        mixed = mix(self.tokens)
+        self.hash = np.add.reduceat(mixed, first) if len(first) else np.empty(0, np.uint64)
+        # Each word flips one of 64 bits, so lines differ in no more bits than words.
+        flips = np.uint64(1) << (mixed >> np.uint64(58))
+        self.bits = np.bitwise_xor.reduceat(flips, first) if len(first) else np.empty(0, np.uint64)
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
@@ -149,22 +158,47 @@ def prefix_entries(lines: Lines, frequency: np.ndarray, threshold: float) -> np.
     repeated[first[1:]] = lines.hash[first[1:]] == lines.hash[first[:-1]]
     kept = ~repeated[lines.owner]
     tokens, owner = lines.tokens[kept], lines.owner[kept]
-    order = frequency[_counter(tokens)].astype(np.uint64) << np.uint64(39) | tokens & np.uint64((1 << 39) - 1)
-    keys = np.sort(owner.astype(np.uint64) << np.uint64(44) | order)
-    keys = keys[np.diff(keys, prepend=np.uint64(LAST)) != 0]
-    owner = (keys >> np.uint64(44)).astype(np.int64)
+    hashed = tokens >> np.uint64(64 - WORD_BITS) & np.uint64((1 << WORD_BITS - 5) - 1)
+    order = frequency[_counter(tokens)].astype(np.uint64) << np.uint64(WORD_BITS - 5) | hashed
+    keys = np.sort(owner.astype(np.uint64) << np.uint64(WORD_BITS) | order)
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+    owner = (keys >> np.uint64(WORD_BITS)).astype(np.int64)
     start = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.empty(0, np.int64)
     size = np.diff(np.append(start, len(owner)))
     at, size = np.arange(len(owner)) - np.repeat(start, size), np.repeat(size, size)
     prefix = at < size - np.ceil(threshold * size - 1e-9) + 1
     owner = owner[prefix]
     out = np.empty(len(owner), ENTRY)
-    out["token"], out["line_hash"] = keys[prefix] & np.uint64((1 << 44) - 1), lines.hash[owner]
+    out["token"], out["line_hash"] = keys[prefix] & np.uint64((1 << WORD_BITS) - 1), lines.hash[owner]
+    out["bits"] = lines.bits[owner]
     out["id"], out["text_key"], out["line"] = lines.id[owner], lines.text_key[owner], lines.line[owner]
     out["size"], out["at"] = size[prefix], at[prefix]
     return out
 
 
+def with_candidates(entries: np.ndarray, rank: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """Which entries may have a match at their word, judged by the lines' bits,
+    sizes and the place of the word in each.
+
+    ``sizes`` has the number of entries of each word and ``rank`` their places.
+    Those of a word with more than ``COMPARED_AT_ONCE`` all may.
+    """
+    crowded = np.repeat(sizes > COMPARED_AT_ONCE, sizes)
+    may, later = crowded.copy(), np.flatnonzero(~crowded)
+    bits, size = entries["bits"], entries["size"].astype(np.float64)
+    left = size - entries["at"]
+    for gap in range(1, COMPARED_AT_ONCE):
+        later = later[rank[later] >= gap]
+        if not len(later):
+            break
+        earlier = later - gap
+        both = size[later] + size[earlier]
+        alike = np.bitwise_count(bits[later] ^ bits[earlier]) <= both * (1 - threshold) / (1 + threshold) + 1e-9
+        alike &= np.minimum(left[later], left[earlier]) >= both * threshold / (1 + threshold) - 1e-9
+        may[later[alike]] = may[earlier[alike]] = True
+    return may
+
+
 def _packed(entries: np.ndarray) -> bytes:
     """Entries by byte position, where most bytes repeat, and compressed."""
     return zstandard.compress(entries.view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes(), 1)
@@ -176,7 +210,7 @@ def _unpacked(block: bytes) -> np.ndarray:
 
 
 def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: float, buckets: int) -> DataFrame:
-    """Entries of the words at which two or more distinct lines meet, with
+    """Entries of the words at which distinct lines meet that may match, with
     ``rank``, the line's place among them from the earliest."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,14 +239,14 @@ def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: floa
         start = np.flatnonzero(new)
         sizes = np.diff(np.append(start, len(entries)))
         rank = np.arange(len(entries)) - np.repeat(start, sizes)
-        several = np.repeat(sizes > 1, sizes)
+        several = with_candidates(entries, rank, sizes, threshold)
         found, rank = entries[several], rank[several]
-        columns = {"token": found["token"].astype(np.int64), **{f: found[f] for f in [*PLACE, "size", "at"]}}
+        columns = {"token": found["token"].astype(np.int64), "bits": found["bits"].astype(np.int64), **{f: found[f] for f in [*PLACE, "size", "at"]}}
         slot = _slots(found["id"], found["text_key"], found["line"]).astype(np.int64) if len(found) else np.empty(0, np.int64)
         return pa.table({**{k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()}, "rank": pa.array(rank), "slot": pa.array(slot)})
 
     dealt = documents.mapInArrow(deal, "bucket long, entries binary")
-    schema = "token long, id long, text_key int, line int, size int, at int, rank long, slot long"
+    schema = "token long, bits long, id long, text_key int, line int, size int, at int, rank long, slot long"
     return dealt.groupBy("bucket").applyInArrow(meet, schema)
 
 
@@ -264,7 +298,7 @@ def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float,
     entries = _written(_shared_entries(documents, frequency, threshold, buckets))
     sets = _written(_word_sets(documents, entries))
     waiting, low, high, found = entries, 0, FIRST_STEP, None
-    earlier = [F.col(c).alias(f"{c}_2") for c in [*PLACE, "size", "at", "rank"]]
+    earlier = [F.col(c).alias(f"{c}_2") for c in [*PLACE, "bits", "size", "at", "rank"]]
     overlap = F.col("size") + F.col("size_2")
     least = F.ceil(overlap * threshold / (1 + threshold) - 1e-9)
     while not waiting.isEmpty():
@@ -272,6 +306,7 @@ def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float,
         pairs = _written(
             waiting.join(step, "token")
             .where("rank > rank_2")
+            .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_2"))) <= overlap * (1 - threshold) / (1 + threshold) + 1e-9)
             .where(F.least("size", "size_2") >= threshold * F.greatest("size", "size_2"))
             .where(F.least(F.col("size") - F.col("at"), F.col("size_2") - F.col("at_2")) >= least)
             .select(*PLACE, *[f"{c}_2" for c in PLACE])
