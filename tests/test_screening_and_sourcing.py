@@ -35,6 +35,13 @@ def test_similar_texts_match_all_pairs(spark, threshold):
     assert len(found) == len(want)
 
 
+def test_full_comparison_comes_after_the_cheap_filters(spark):
+    texts = spark.createDataFrame([("abel trading",), ("able trading",)], "t string")
+    plan = screening.similar_texts(texts, texts, 0.7)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    joins = [line for line in plan if "Join Inner" in line]
+    assert joins and not any("array_intersect" in line for line in joins)
+
+
 def test_shipments_count_only_while_a_party_is_listed(spark):
     records = frame(spark, "counterparty_records", [
         {"record_id": "1", "counterparty_id": "C1", "name": "Abel Trading Ltd.", "country": "X"},
