@@ -109,6 +109,24 @@ def test_a_line_with_one_changed_word_is_removed(spark):
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in found if r["removed_lines"]} == {2: ("new", [1]), 5: ("", [0, 2])}
 
 
+def test_long_unrelated_lines_are_not_compared_in_full(spark, monkeypatch):
+    draw = random.Random(8)
+    texts = [" ".join(draw.sample([f"w{i}" for i in range(3000)], 300)) for _ in range(40)]
+    compared, written = [], lines._written
+
+    def counted(rows):
+        kept = written(rows)
+        if "id_2" in kept.columns:
+            compared.extend(kept.select("id_2", "id").collect())
+        return kept
+
+    monkeypatch.setattr(lines, "_written", counted)
+    near = texts[0].replace(texts[0].split()[150], "other", 1)
+    found = lines.drop_repeated_lines(spark.createDataFrame([*enumerate(texts), (40, near)], "doc_id long, text string")).collect()
+    assert [r["doc_id"] for r in found if r["removed_lines"]] == [40]
+    assert set(map(tuple, compared)) == {(0, 40)}
+
+
 def test_simhash_components_match_brute_force(documents, nothing):
     rows = {r["id"]: r for r in simhash.simhash_components(documents).collect()}
     root = {i: i for i in rows}

@@ -6,7 +6,8 @@ Other matches come from an exact set-similarity join: words are ordered from
 rare to frequent, and two similar sets must share one within a short prefix of
 that order. Lines meet at each word of their prefix; pairs whose lengths or
 positions rule a match out are dropped, as are those that differ in too many
-bits of a 64-bit summary of their words; the rest is verified.
+bits of a 64-bit summary of their words, or of a wider one that also tells long
+lines apart; the rest is verified.
 
 Where many lines meet at one word, each is compared with a few of the earliest
 first. Only lines that remain unmatched go on to the next ones, in growing
@@ -17,6 +18,7 @@ therefore costs a few comparisons per line, and no match is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,9 @@ DOCUMENTS_PER_BUCKET = 4000
 LAST = np.iinfo(np.int64).max
 
 PLACE = ["id", "text_key", "line"]
+# Long lines are told apart by a wider summary than the 64 bits of an entry.
+SUMMARY_WORDS = 8
+SUMMARY = [f"summary_{i}" for i in range(SUMMARY_WORDS)]
 ENTRY = np.dtype([("token", "<u8"), ("line_hash", "<u8"), ("bits", "<u8"), ("id", "<i8"), ("text_key", "<i4"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4")])
 
 
@@ -278,8 +283,16 @@ def _may_match(rows: DataFrame, *columns: str | Column) -> Column:
     return in_use(slot(*columns))
 
 
+def _summaries(lines: Lines) -> np.ndarray:
+    """A row of ``SUMMARY_WORDS`` 64-bit words for each line, of which each word of the line flips one bit."""
+    mixed = mix(lines.tokens ^ np.uint64(0x9E3779B97F4A7C15))
+    flips, part = np.uint64(1) << (mixed >> np.uint64(58)), mixed & np.uint64(SUMMARY_WORDS - 1)
+    first = np.flatnonzero(np.diff(lines.owner, prepend=-1))
+    return np.stack([np.bitwise_xor.reduceat(np.where(part == i, flips, np.uint64(0)), first) for i in range(SUMMARY_WORDS)]) if len(first) else np.empty((SUMMARY_WORDS, 0), np.uint64)
+
+
 def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """The words of the lines that ``entries`` name (and of a few others)."""
+    """The words of the lines that ``entries`` name (and of a few others), and a summary of them."""
     shared = _slots_in_use(entries, F.col("slot"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,17 +301,21 @@ def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
             # Four bytes a word: within two lines, equal ones by chance are out of reach.
             sets = np.split((lines.tokens >> np.uint64(32)).astype(np.uint32).view(np.int32), np.flatnonzero(np.diff(lines.owner)) + 1) if len(lines.owner) else []
             columns = [pa.array(lines.id), pa.array(lines.text_key), pa.array(lines.line), pa.array([np.unique(s) for s in sets], pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, [*PLACE, "words"])
+            columns += [pa.array(part.view(np.int64)) for part in _summaries(lines)]
+            yield pa.RecordBatch.from_arrays(columns, [*PLACE, "words", *SUMMARY])
 
-    return documents.mapInArrow(read, "id long, text_key int, line int, words array<int>")
+    return documents.mapInArrow(read, f"id long, text_key int, line int, words array<int>, {', '.join(f'{c} long' for c in SUMMARY)}")
 
 
 def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float, buckets: int) -> DataFrame:
     """Places of the lines that are similar to an earlier, different line."""
     entries = _written(_shared_entries(documents, frequency, threshold, buckets))
     sets = _written(_word_sets(documents, entries))
+    entries = _written(entries.drop("slot").join(sets.select(*PLACE, *SUMMARY).dropDuplicates(PLACE), PLACE))
+    sets = sets.drop(*SUMMARY)
     waiting, low, high, found = entries, 0, FIRST_STEP, None
-    earlier = [F.col(c).alias(f"{c}_2") for c in [*PLACE, "bits", "size", "at", "rank"]]
+    earlier = [F.col(c).alias(f"{c}_2") for c in [*PLACE, "bits", "size", "at", "rank", *SUMMARY]]
+    differing = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_2"))) for c in SUMMARY])
     overlap = F.col("size") + F.col("size_2")
     least = F.ceil(overlap * threshold / (1 + threshold) - 1e-9)
     while not waiting.isEmpty():
@@ -307,6 +324,7 @@ def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float,
             waiting.join(step, "token")
             .where("rank > rank_2")
             .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_2"))) <= overlap * (1 - threshold) / (1 + threshold) + 1e-9)
+            .where(differing <= overlap * (1 - threshold) / (1 + threshold) + 1e-9)
             .where(F.least("size", "size_2") >= threshold * F.greatest("size", "size_2"))
             .where(F.least(F.col("size") - F.col("at"), F.col("size_2") - F.col("at_2")) >= least)
             .select(*PLACE, *[f"{c}_2" for c in PLACE])
