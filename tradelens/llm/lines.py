@@ -42,7 +42,7 @@ WORD_BITS = 39
 FIRST_STEP, STEP_GROWTH = 4, 16
 # Words with so many lines at most have all of them compared at once.
 COMPARED_AT_ONCE = 1024
-TEXT_AT_ONCE = 1 << 23
+TEXT_AT_ONCE = 1 << 21
 DOCUMENTS_PER_BUCKET = 4000
 LAST = np.iinfo(np.int64).max
 
