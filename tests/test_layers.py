@@ -2,6 +2,7 @@
 round trips."""
 
 import glob
+import gzip
 import json
 import os
 
@@ -59,7 +60,7 @@ def test_gold_reports_write_summaries_details_and_export(spark, scratch):
     detail = spark.read.json(os.path.join(out, "shipment_bl_monitoring", "detail"))
     assert detail.count() == counts["shipment_bl_monitoring"]
     first_lines = [
-        json.loads(open(f).readline())
+        json.loads(gzip.open(f, "rt").readline())
         for f in glob.glob(os.path.join(out, "shipment_bl_monitoring", "detail", "part-*"))
         if os.path.getsize(f)
     ]
@@ -70,6 +71,16 @@ def test_gold_reports_write_summaries_details_and_export(spark, scratch):
     assert spark.read.json(os.path.join(out, "shipment_bl_monitoring", "detail")).count() == counts["shipment_bl_monitoring"]
 
 
+def test_gold_details_take_little_space(spark, scratch):
+    source = os.path.join(data_dir(), "sf0.01")
+    out = os.path.join(scratch, "gold_space")
+    layers.build_gold_reports(spark, source, out)
+    for report in ("customs_document_compliance", "shipment_bl_monitoring", "fta_opportunity", "trade_risk_score"):
+        detail = os.path.join(out, report, "detail")
+        plain = sum(len(r.value) + 1 for r in spark.read.text(detail).toLocalIterator())
+        assert sum(map(os.path.getsize, glob.glob(f"{detail}/part-*"))) < plain / 4
+
+
 def test_gold_summary_keeps_null_fields(spark, scratch):
     source = os.path.join(data_dir(), "sf0.001")
     out = os.path.join(scratch, "gold")

@@ -213,7 +213,8 @@ class _Writer:
 
     def dataset(self, name: str, df: DataFrame) -> str:
         path = os.path.join(self.folder, name)
-        write_table(df, path, fmt="json")
+        # Every record repeats all field names, so plain text would take many times the space.
+        write_table(df, path, fmt="json", compression="gzip")
         self.datasets[name] = path
         return path
 
@@ -383,8 +384,8 @@ def build_gold_reports(
     A report is a folder: ``summary`` holds one JSON document with its KPI
     values, disclaimer and bounded breakdowns (top-k lists and fixed
     domains); breakdowns whose size grows with the data and the row-level
-    ``detail`` are JSON-lines datasets beside it, written in parallel by every
-    task rather than funnelled into one document. Null fields are kept.
+    ``detail`` are gzipped JSON-lines datasets beside it, written in parallel by
+    every task rather than funnelled into one document. Null fields are kept.
 
     Returns ``(report, detail_rows)``: the number of detail records each
     report holds, 0 for the two reports without details.

@@ -9,14 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+def write_table(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None, compression: str | None = None
+) -> None:
     """Write ``df`` as a table at ``path``, replacing any earlier copy.
 
     Parquet by default; ``csv`` writes a header line. Partitioning by a
     low-cardinality column such as ``shipment_month`` lets later reads prune
-    whole folders.
+    whole folders. ``compression`` names a codec other than the format's own;
+    Spark's readers tell it from the file names.
     """
     writer = df.write.mode("overwrite")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
