@@ -127,6 +127,22 @@ def test_long_unrelated_lines_are_not_compared_in_full(spark, monkeypatch):
     assert set(map(tuple, compared)) == {(0, 40)}
 
 
+@pytest.mark.parametrize("at_once", [2, 1024])
+def test_only_similar_lines_stay_for_the_join(monkeypatch, at_once):
+    monkeypatch.setattr(lines, "COMPARED_AT_ONCE", at_once)
+    draw = random.Random(5)
+    texts = [draw.sample([f"w{i}" for i in range(1000)], draw.randrange(90, 130)) for _ in range(300)]
+    texts += [[*text[: -draw.randrange(1, 9)], f"new{i}"] for i, text in enumerate(texts[:40])]
+    found = lines.Lines(np.arange(340), np.zeros(340, np.int32), [" ".join(t).encode() for t in texts])
+    entries = lines.prefix_entries(found, np.zeros(lines.COUNTERS, np.uint8), 0.8)
+    entries = entries[np.argsort(entries["token"], kind="stable")]
+    may = entries[lines.with_candidates(entries, np.unique(entries["token"], return_inverse=True)[1], 0.8)]
+    words = {i: set(may["token"][may["id"] == i].tolist()) for i in range(340)}
+    assert all(words[i] & words[300 + i] for i in range(40))
+    if at_once == 1024:
+        assert {i for i in words if words[i]} == {*range(40), *range(300, 340)}
+
+
 def test_simhash_components_match_brute_force(documents, nothing):
     rows = {r["id"]: r for r in simhash.simhash_components(documents).collect()}
     root = {i: i for i in rows}

@@ -6,8 +6,8 @@ Other matches come from an exact set-similarity join: words are ordered from
 rare to frequent, and two similar sets must share one within a short prefix of
 that order. Lines meet at each word of their prefix; pairs whose lengths or
 positions rule a match out are dropped, as are those that differ in too many
-bits of a 64-bit summary of their words, or of a wider one that also tells long
-lines apart; the rest is verified.
+bits of a 128-bit summary of their words, or of a wider one that also tells very
+long lines apart; the rest is verified.
 
 Where many lines meet at one word, each is compared with a few of the earliest
 first. Only lines that remain unmatched go on to the next ones, in growing
@@ -22,6 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -40,17 +41,17 @@ FILTER_SLOTS = 1 << 24
 # Bits of a word's hash that are sorted together with the number of its line.
 WORD_BITS = 39
 FIRST_STEP, STEP_GROWTH = 4, 16
-# Words with so many lines at most have all of them compared at once.
+# A line is compared at once with so many others of a word at most.
 COMPARED_AT_ONCE = 1024
 TEXT_AT_ONCE = 1 << 21
 DOCUMENTS_PER_BUCKET = 4000
 LAST = np.iinfo(np.int64).max
 
 PLACE = ["id", "text_key", "line"]
-# Long lines are told apart by a wider summary than the 64 bits of an entry.
+# Very long lines are told apart by a wider summary than the 128 bits of an entry.
 SUMMARY_WORDS = 8
 SUMMARY = [f"summary_{i}" for i in range(SUMMARY_WORDS)]
-ENTRY = np.dtype([("token", "<u8"), ("line_hash", "<u8"), ("bits", "<u8"), ("id", "<i8"), ("text_key", "<i4"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4")])
+ENTRY = np.dtype([("line_hash", "<u8"), ("bits", "<u8"), ("more_bits", "<u8"), ("token", "<u8"), ("id", "<i8"), ("text_key", "<i4"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4")])
 
 
 class Lines:
@@ -74,26 +75,32 @@ class Lines:
         found = np.sort(line << np.uint64(WORD_BITS) | words >> np.uint64(64 - WORD_BITS))
         found = found[np.diff(found, prepend=~found[:1]) != 0]
         self.tokens, line = found << np.uint64(64 - WORD_BITS), (found >> np.uint64(WORD_BITS)).astype(np.int64)
-        own, first, self.owner = np.unique(line, return_index=True, return_inverse=True)
-        self.size = np.diff(np.append(first, len(line))).astype(np.int32)
+        first = np.flatnonzero(np.diff(line, prepend=-1))
+        own, self.size = line[first], np.diff(np.append(first, len(line))).astype(np.int32)
+        self.owner = np.repeat(np.arange(len(first)), self.size)
         self.id, self.text_key, self.line = ids[document[own]], keys[document[own]], number[own].astype(np.int32)
         # Equal for lines of the same words.
-        mixed = mix(self.tokens)
-        self.hash = np.add.reduceat(mixed, first) if len(first) else np.empty(0, np.uint64)
-        # Each word flips one of 64 bits, so lines differ in no more bits than words.
-        flips = np.uint64(1) << (mixed >> np.uint64(58))
-        self.bits = np.bitwise_xor.reduceat(flips, first) if len(first) else np.empty(0, np.uint64)
+        self.hash = np.add.reduceat(mix(self.tokens), first) if len(first) else np.empty(0, np.uint64)
+
+    def summaries(self, parts: int) -> np.ndarray:
+        """``parts`` (a power of two) 64-bit numbers for each line. Each word flips one of
+        their bits, so lines differ in no more bits than words."""
+        if not len(self.size):
+            return np.empty((parts, 0), np.uint64)
+        mixed = mix(self.tokens ^ np.uint64(0x9E3779B97F4A7C15))
+        flips, part = np.uint64(1) << (mixed >> np.uint64(58)), mixed & np.uint64(parts - 1)
+        first = np.cumsum(self.size) - self.size
+        return np.stack([np.bitwise_xor.reduceat(np.where(part == i, flips, np.uint64(0)), first) for i in range(parts)])
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """Ids, text keys and texts, a bounded amount of text at a time."""
     for batch in batches:
         ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        texts = utf8_texts(batch.column(2))
-        ends, start = np.cumsum([len(t) for t in texts]), 0
-        while start < len(texts):
+        ends, start = np.cumsum(pc.binary_length(batch.column(2)).to_numpy()), 0
+        while start < len(ends):
             end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + TEXT_AT_ONCE)))
-            yield ids[start:end], keys[start:end], texts[start:end]
+            yield ids[start:end], keys[start:end], utf8_texts(batch.column(2).slice(start, end - start))
             start = end
 
 
@@ -175,43 +182,61 @@ def prefix_entries(lines: Lines, frequency: np.ndarray, threshold: float) -> np.
     owner = owner[prefix]
     out = np.empty(len(owner), ENTRY)
     out["token"], out["line_hash"] = keys[prefix] & np.uint64((1 << WORD_BITS) - 1), lines.hash[owner]
-    out["bits"] = lines.bits[owner]
+    out["bits"], out["more_bits"] = lines.summaries(2)[:, owner]
     out["id"], out["text_key"], out["line"] = lines.id[owner], lines.text_key[owner], lines.line[owner]
     out["size"], out["at"] = size[prefix], at[prefix]
     return out
 
 
-def with_candidates(entries: np.ndarray, rank: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+def with_candidates(entries: np.ndarray, word: np.ndarray, threshold: float) -> np.ndarray:
     """Which entries may have a match at their word, judged by the lines' bits,
     sizes and the place of the word in each.
 
-    ``sizes`` has the number of entries of each word and ``rank`` their places.
-    Those of a word with more than ``COMPARED_AT_ONCE`` all may.
+    ``word`` numbers the words of the entries. An entry with more than
+    ``COMPARED_AT_ONCE`` others in reach may always match, and so may those.
     """
-    crowded = np.repeat(sizes > COMPARED_AT_ONCE, sizes)
-    may, later = crowded.copy(), np.flatnonzero(~crowded)
-    bits, size = entries["bits"], entries["size"].astype(np.float64)
-    left = size - entries["at"]
-    for gap in range(1, COMPARED_AT_ONCE):
-        later = later[rank[later] >= gap]
+    sizes = entries["size"].astype(np.int64)
+    order = np.argsort(word << 32 | sizes)
+    entries, word, size = entries[order], word[order], sizes[order].astype(np.float64)
+    bits, more_bits, left = entries["bits"], entries["more_bits"], size - entries["at"]
+    # The smaller of two similar sets has their first common word in a shorter prefix.
+    smaller = np.flatnonzero(left >= 2 * size * threshold / (1 + threshold) - 1e-9)
+    least = np.ceil(threshold * size - 1e-9).astype(np.int64)
+    key = word << 32 | sizes[order]
+    low = np.searchsorted(key[smaller], word << 32 | least)
+    high = np.searchsorted(smaller, np.arange(len(entries)))
+    reach = high - low
+    may = reach > COMPARED_AT_ONCE
+    bounds = np.bincount(low[may], minlength=len(smaller) + 1) - np.bincount(high[may], minlength=len(smaller) + 1)
+    may[smaller[np.cumsum(bounds)[:-1] > 0]] = True
+    later = np.flatnonzero((reach > 0) & (reach <= COMPARED_AT_ONCE))
+    for gap in range(1, COMPARED_AT_ONCE + 1):
+        later = later[reach[later] >= gap]
         if not len(later):
             break
-        earlier = later - gap
+        earlier = smaller[high[later] - gap]
         both = size[later] + size[earlier]
-        alike = np.bitwise_count(bits[later] ^ bits[earlier]) <= both * (1 - threshold) / (1 + threshold) + 1e-9
+        differing = np.bitwise_count(bits[later] ^ bits[earlier]) + np.bitwise_count(more_bits[later] ^ more_bits[earlier])
+        alike = differing <= both * (1 - threshold) / (1 + threshold) + 1e-9
         alike &= np.minimum(left[later], left[earlier]) >= both * threshold / (1 + threshold) - 1e-9
         may[later[alike]] = may[earlier[alike]] = True
-    return may
+    found = np.empty(len(entries), bool)
+    found[order] = may
+    return found
 
 
 def _packed(entries: np.ndarray) -> bytes:
-    """Entries by byte position, where most bytes repeat, and compressed."""
-    return zstandard.compress(entries.view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes(), 1)
+    """Entries compressed: hashes and bits as they are, the rest by byte position, where most bytes repeat."""
+    rows, hashed = entries.view(np.uint8).reshape(-1, ENTRY.itemsize), ENTRY.fields["token"][1]
+    return zstandard.compress(rows[:, :hashed].tobytes() + rows[:, hashed:].T.tobytes(), 1)
 
 
 def _unpacked(block: bytes) -> np.ndarray:
-    columns = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(ENTRY.itemsize, -1)
-    return np.ascontiguousarray(columns.T).view(ENTRY).ravel()
+    data, hashed = np.frombuffer(zstandard.decompress(block), np.uint8), ENTRY.fields["token"][1]
+    rows = np.empty((len(data) // ENTRY.itemsize, ENTRY.itemsize), np.uint8)
+    rows[:, :hashed] = data[: len(rows) * hashed].reshape(-1, hashed)
+    rows[:, hashed:] = data[len(rows) * hashed :].reshape(-1, len(rows)).T
+    return rows.view(ENTRY).ravel()
 
 
 def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: float, buckets: int) -> DataFrame:
@@ -235,23 +260,25 @@ def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: floa
         token = entries["token"][order]
         same = np.concatenate([[False], token[1:] == token[:-1], [False]])
         entries = entries[order[same[1:] | same[:-1]]]
-        for fields in (["token", "line_hash", *PLACE], ["token", *PLACE]):
-            entries = entries[np.lexsort([entries[f] for f in reversed(fields)])]
-            new = np.concatenate([[True], entries["token"][1:] != entries["token"][:-1]])[: len(entries)]
-            if "line_hash" in fields:
-                new |= np.concatenate([[True], entries["line_hash"][1:] != entries["line_hash"][:-1]])[: len(entries)]
-                entries = entries[new]
-        start = np.flatnonzero(new)
+        within = entries["text_key"].astype(np.int64) << 32 | entries["line"]
+        entries = entries[np.lexsort([within, entries["id"], entries["token"]])]
+        # Of equal lines at a word, the earliest stands for all.
+        line = mix(entries["token"]) + entries["line_hash"]
+        order = np.argsort(line, kind="stable")
+        repeated = np.zeros(len(entries), bool)
+        repeated[order[1:]] = line[order[1:]] == line[order[:-1]]
+        entries = entries[~repeated]
+        start = np.flatnonzero(np.concatenate([[True], entries["token"][1:] != entries["token"][:-1]])[: len(entries)])
         sizes = np.diff(np.append(start, len(entries)))
         rank = np.arange(len(entries)) - np.repeat(start, sizes)
-        several = with_candidates(entries, rank, sizes, threshold)
+        several = with_candidates(entries, np.repeat(np.arange(len(sizes)), sizes), threshold)
         found, rank = entries[several], rank[several]
-        columns = {"token": found["token"].astype(np.int64), "bits": found["bits"].astype(np.int64), **{f: found[f] for f in [*PLACE, "size", "at"]}}
+        columns = {"token": found["token"].astype(np.int64), **{f: found[f] for f in [*PLACE, "size", "at"]}}
         slot = _slots(found["id"], found["text_key"], found["line"]).astype(np.int64) if len(found) else np.empty(0, np.int64)
         return pa.table({**{k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()}, "rank": pa.array(rank), "slot": pa.array(slot)})
 
     dealt = documents.mapInArrow(deal, "bucket long, entries binary")
-    schema = "token long, bits long, id long, text_key int, line int, size int, at int, rank long, slot long"
+    schema = "token long, id long, text_key int, line int, size int, at int, rank long, slot long"
     return dealt.groupBy("bucket").applyInArrow(meet, schema)
 
 
@@ -283,14 +310,6 @@ def _may_match(rows: DataFrame, *columns: str | Column) -> Column:
     return in_use(slot(*columns))
 
 
-def _summaries(lines: Lines) -> np.ndarray:
-    """A row of ``SUMMARY_WORDS`` 64-bit words for each line, of which each word of the line flips one bit."""
-    mixed = mix(lines.tokens ^ np.uint64(0x9E3779B97F4A7C15))
-    flips, part = np.uint64(1) << (mixed >> np.uint64(58)), mixed & np.uint64(SUMMARY_WORDS - 1)
-    first = np.flatnonzero(np.diff(lines.owner, prepend=-1))
-    return np.stack([np.bitwise_xor.reduceat(np.where(part == i, flips, np.uint64(0)), first) for i in range(SUMMARY_WORDS)]) if len(first) else np.empty((SUMMARY_WORDS, 0), np.uint64)
-
-
 def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
     """The words of the lines that ``entries`` name (and of a few others), and a summary of them."""
     shared = _slots_in_use(entries, F.col("slot"))
@@ -301,7 +320,7 @@ def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
             # Four bytes a word: within two lines, equal ones by chance are out of reach.
             sets = np.split((lines.tokens >> np.uint64(32)).astype(np.uint32).view(np.int32), np.flatnonzero(np.diff(lines.owner)) + 1) if len(lines.owner) else []
             columns = [pa.array(lines.id), pa.array(lines.text_key), pa.array(lines.line), pa.array([np.unique(s) for s in sets], pa.list_(pa.int32()))]
-            columns += [pa.array(part.view(np.int64)) for part in _summaries(lines)]
+            columns += [pa.array(part.view(np.int64)) for part in lines.summaries(SUMMARY_WORDS)]
             yield pa.RecordBatch.from_arrays(columns, [*PLACE, "words", *SUMMARY])
 
     return documents.mapInArrow(read, f"id long, text_key int, line int, words array<int>, {', '.join(f'{c} long' for c in SUMMARY)}")
@@ -314,7 +333,7 @@ def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float,
     entries = _written(entries.drop("slot").join(sets.select(*PLACE, *SUMMARY).dropDuplicates(PLACE), PLACE))
     sets = sets.drop(*SUMMARY)
     waiting, low, high, found = entries, 0, FIRST_STEP, None
-    earlier = [F.col(c).alias(f"{c}_2") for c in [*PLACE, "bits", "size", "at", "rank", *SUMMARY]]
+    earlier = [F.col(c).alias(f"{c}_2") for c in [*PLACE, "size", "at", "rank", *SUMMARY]]
     differing = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_2"))) for c in SUMMARY])
     overlap = F.col("size") + F.col("size_2")
     least = F.ceil(overlap * threshold / (1 + threshold) - 1e-9)
@@ -323,7 +342,6 @@ def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float,
         pairs = _written(
             waiting.join(step, "token")
             .where("rank > rank_2")
-            .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_2"))) <= overlap * (1 - threshold) / (1 + threshold) + 1e-9)
             .where(differing <= overlap * (1 - threshold) / (1 + threshold) + 1e-9)
             .where(F.least("size", "size_2") >= threshold * F.greatest("size", "size_2"))
             .where(F.least(F.col("size") - F.col("at"), F.col("size_2") - F.col("at_2")) >= least)
