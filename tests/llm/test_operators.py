@@ -127,6 +127,22 @@ def test_long_unrelated_lines_are_not_compared_in_full(spark, monkeypatch):
     assert set(map(tuple, compared)) == {(0, 40)}
 
 
+def test_lines_matched_by_their_first_candidate_are_not_joined_again(spark, monkeypatch):
+    texts = [" ".join([f"g{g}w{i}" for i in range(29)] + [f"n{n}"]) for n in range(3) for g in range(20)]
+    joined, written = [], lines._written
+
+    def counted(rows):
+        kept = written(rows)
+        if {"token", "summary_0"} <= set(kept.columns):
+            joined.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(lines, "_written", counted)
+    found = lines.drop_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found if r["removed_lines"]} == set(range(20, 60))
+    assert joined == [0]
+
+
 @pytest.mark.parametrize("at_once", [2, 1024])
 def test_only_similar_lines_stay_for_the_join(monkeypatch, at_once):
     monkeypatch.setattr(lines, "COMPARED_AT_ONCE", at_once)

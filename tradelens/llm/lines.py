@@ -9,8 +9,9 @@ positions rule a match out are dropped, as are those that differ in too many
 bits of a 128-bit summary of their words, or of a wider one that also tells very
 long lines apart; the rest is verified.
 
-Where many lines meet at one word, each is compared with a few of the earliest
-first. Only lines that remain unmatched go on to the next ones, in growing
+At each word a line is first compared with the earliest one that may match it.
+Only lines that remain unmatched and have further candidates go on. They are
+compared with the earliest lines of the word, then with the next ones, in growing
 steps, until all have been compared. A family of thousands of near copies
 therefore costs a few comparisons per line, and no match is lost.
 """
@@ -43,6 +44,9 @@ WORD_BITS = 39
 FIRST_STEP, STEP_GROWTH = 4, 16
 # A line is compared at once with so many others of a word at most.
 COMPARED_AT_ONCE = 1024
+# Unrelated long lines differ in about 64 of the 128 bits of an entry. Where a
+# match may differ in this many, only the wider summary tells them apart.
+BITS_THAT_TELL = 40
 TEXT_AT_ONCE = 1 << 21
 DOCUMENTS_PER_BUCKET = 4000
 LAST = np.iinfo(np.int64).max
@@ -51,7 +55,7 @@ PLACE = ["id", "text_key", "line"]
 # Very long lines are told apart by a wider summary than the 128 bits of an entry.
 SUMMARY_WORDS = 8
 SUMMARY = [f"summary_{i}" for i in range(SUMMARY_WORDS)]
-ENTRY = np.dtype([("line_hash", "<u8"), ("bits", "<u8"), ("more_bits", "<u8"), ("token", "<u8"), ("id", "<i8"), ("text_key", "<i4"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4")])
+ENTRY = np.dtype([("bits", "<u8"), ("more_bits", "<u8"), ("line_hash", "<u4"), ("token", "<u8"), ("id", "<i8"), ("text_key", "<i4"), ("line", "<i4"), ("size", "<i4"), ("at", "<i4")])
 
 
 class Lines:
@@ -181,20 +185,28 @@ def prefix_entries(lines: Lines, frequency: np.ndarray, threshold: float) -> np.
     prefix = at < size - np.ceil(threshold * size - 1e-9) + 1
     owner = owner[prefix]
     out = np.empty(len(owner), ENTRY)
-    out["token"], out["line_hash"] = keys[prefix] & np.uint64((1 << WORD_BITS) - 1), lines.hash[owner]
+    # Half of the hash is enough: equal lines also agree in their bits.
+    out["token"], out["line_hash"] = keys[prefix] & np.uint64((1 << WORD_BITS) - 1), lines.hash[owner] >> np.uint64(32)
     out["bits"], out["more_bits"] = lines.summaries(2)[:, owner]
     out["id"], out["text_key"], out["line"] = lines.id[owner], lines.text_key[owner], lines.line[owner]
     out["size"], out["at"] = size[prefix], at[prefix]
     return out
 
 
-def with_candidates(entries: np.ndarray, word: np.ndarray, threshold: float) -> np.ndarray:
+def with_candidates(entries: np.ndarray, word: np.ndarray, threshold: float, first: np.ndarray | None = None, more: np.ndarray | None = None) -> np.ndarray:
     """Which entries may have a match at their word, judged by the lines' bits,
     sizes and the place of the word in each.
 
     ``word`` numbers the words of the entries. An entry with more than
     ``COMPARED_AT_ONCE`` others in reach may always match, and so may those.
+
+    ``first`` is lowered, where given, to the position of the earliest entry that
+    may match, and ``more`` is set for entries that may match others before them
+    as well. For that, the entries of a word stand from the earliest.
     """
+    first = np.full(len(entries), len(entries)) if first is None else first
+    more = np.zeros(len(entries), bool) if more is None else more
+    candidates = np.zeros(len(entries), np.int64)
     sizes = entries["size"].astype(np.int64)
     order = np.argsort(word << 32 | sizes)
     entries, word, size = entries[order], word[order], sizes[order].astype(np.float64)
@@ -209,6 +221,7 @@ def with_candidates(entries: np.ndarray, word: np.ndarray, threshold: float) ->
     may = reach > COMPARED_AT_ONCE
     bounds = np.bincount(low[may], minlength=len(smaller) + 1) - np.bincount(high[may], minlength=len(smaller) + 1)
     may[smaller[np.cumsum(bounds)[:-1] > 0]] = True
+    more[order[may]] = True
     later = np.flatnonzero((reach > 0) & (reach <= COMPARED_AT_ONCE))
     for gap in range(1, COMPARED_AT_ONCE + 1):
         later = later[reach[later] >= gap]
@@ -217,9 +230,16 @@ def with_candidates(entries: np.ndarray, word: np.ndarray, threshold: float) ->
         earlier = smaller[high[later] - gap]
         both = size[later] + size[earlier]
         differing = np.bitwise_count(bits[later] ^ bits[earlier]) + np.bitwise_count(more_bits[later] ^ more_bits[earlier])
-        alike = differing <= both * (1 - threshold) / (1 + threshold) + 1e-9
+        most = both * (1 - threshold) / (1 + threshold) + 1e-9
+        alike = differing <= most
         alike &= np.minimum(left[later], left[earlier]) >= both * threshold / (1 + threshold) - 1e-9
         may[later[alike]] = may[earlier[alike]] = True
+        one, other, told = order[later[alike]], order[earlier[alike]], most[alike] < BITS_THAT_TELL
+        behind = np.maximum(one, other)
+        more[behind[~told]] = True
+        np.add.at(candidates, behind, 1)
+        np.minimum.at(first, behind[told], np.minimum(one, other)[told])
+    more[candidates > 1] = True
     found = np.empty(len(entries), bool)
     found[order] = may
     return found
@@ -241,7 +261,8 @@ def _unpacked(block: bytes) -> np.ndarray:
 
 def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: float, buckets: int) -> DataFrame:
     """Entries of the words at which distinct lines meet that may match, with
-    ``rank``, the line's place among them from the earliest."""
+    ``rank``, the line's place among them from the earliest, the place of the first
+    line that may match, and whether there may be ``more`` before this one."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches):
@@ -263,7 +284,7 @@ def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: floa
         within = entries["text_key"].astype(np.int64) << 32 | entries["line"]
         entries = entries[np.lexsort([within, entries["id"], entries["token"]])]
         # Of equal lines at a word, the earliest stands for all.
-        line = mix(entries["token"]) + entries["line_hash"]
+        line = mix(mix(mix(entries["token"]) + entries["bits"]) + entries["more_bits"]) + entries["line_hash"]
         order = np.argsort(line, kind="stable")
         repeated = np.zeros(len(entries), bool)
         repeated[order[1:]] = line[order[1:]] == line[order[:-1]]
@@ -271,14 +292,20 @@ def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: floa
         start = np.flatnonzero(np.concatenate([[True], entries["token"][1:] != entries["token"][:-1]])[: len(entries)])
         sizes = np.diff(np.append(start, len(entries)))
         rank = np.arange(len(entries)) - np.repeat(start, sizes)
-        several = with_candidates(entries, np.repeat(np.arange(len(sizes)), sizes), threshold)
-        found, rank = entries[several], rank[several]
+        first, more = np.full(len(entries), len(entries)), np.zeros(len(entries), bool)
+        several = with_candidates(entries, np.repeat(np.arange(len(sizes)), sizes), threshold, first, more)
+        found, rank, first = entries[several], rank[several], first[several]
+        none = first == len(entries)
+        firsts = entries[np.where(none, 0, first)]
         columns = {"token": found["token"].astype(np.int64), **{f: found[f] for f in [*PLACE, "size", "at"]}}
         slot = _slots(found["id"], found["text_key"], found["line"]).astype(np.int64) if len(found) else np.empty(0, np.int64)
-        return pa.table({**{k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()}, "rank": pa.array(rank), "slot": pa.array(slot)})
+        columns |= {"rank": rank, "slot": slot, "more": more[several]}
+        table = {k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()}
+        return pa.table(table | {f"first_{f}": pa.array(np.ascontiguousarray(firsts[f]), mask=none) for f in PLACE})
 
     dealt = documents.mapInArrow(deal, "bucket long, entries binary")
-    schema = "token long, id long, text_key int, line int, size int, at int, rank long, slot long"
+    schema = "token long, id long, text_key int, line int, size int, at int, rank long, slot long, more boolean"
+    schema += ", first_id long, first_text_key int, first_line int"
     return dealt.groupBy("bucket").applyInArrow(meet, schema)
 
 
@@ -326,40 +353,51 @@ def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
     return documents.mapInArrow(read, f"id long, text_key int, line int, words array<int>, {', '.join(f'{c} long' for c in SUMMARY)}")
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Places of the lines whose words are similar to those of a line they are paired with."""
+    pairs = _written(pairs.distinct())
+    # Only sets that a pair needs are shuffled.
+    own = sets.where(_may_match(pairs.select(*PLACE), *PLACE))
+    others = sets.where(_may_match(pairs.select(*[f"{c}_2" for c in PLACE]), *PLACE))
+    others = others.select(*[F.col(c).alias(f"{c}_2") for c in PLACE], F.col("words").alias("words_2"))
+    both = pairs.join(own, PLACE).join(others, [f"{c}_2" for c in PLACE])
+    common = F.size(F.array_intersect("words", "words_2"))
+    union = F.size("words") + F.size("words_2") - common
+    return both.where(common >= threshold * union - 1e-9).select(*PLACE).distinct().checkpoint()
+
+
 def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float, buckets: int) -> DataFrame:
     """Places of the lines that are similar to an earlier, different line."""
     entries = _written(_shared_entries(documents, frequency, threshold, buckets))
     sets = _written(_word_sets(documents, entries))
-    entries = _written(entries.drop("slot").join(sets.select(*PLACE, *SUMMARY).dropDuplicates(PLACE), PLACE))
-    sets = sets.drop(*SUMMARY)
-    waiting, low, high, found = entries, 0, FIRST_STEP, None
+    words = sets.drop(*SUMMARY)
+    firsts = entries.where("first_id IS NOT NULL").select(*PLACE, *[F.col(f"first_{c}").alias(f"{c}_2") for c in PLACE])
+    found = _similar(firsts, words, threshold)
+    # Only words at which an unmatched line has further candidates are looked at again.
+    entries = entries.select("token", *PLACE, "size", "at", "rank", "more")
+    waiting = entries.where("more").join(found, PLACE, "left_anti").select("token")
+    entries = entries.where(_may_match(waiting, "token"))
+    entries = _written(entries.join(sets.select(*PLACE, *SUMMARY).dropDuplicates(PLACE), PLACE))
+    waiting, low, high = entries.where("more").join(found, PLACE, "left_anti").checkpoint(), 0, FIRST_STEP
     earlier = [F.col(c).alias(f"{c}_2") for c in [*PLACE, "size", "at", "rank", *SUMMARY]]
     differing = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_2"))) for c in SUMMARY])
     overlap = F.col("size") + F.col("size_2")
     least = F.ceil(overlap * threshold / (1 + threshold) - 1e-9)
     while not waiting.isEmpty():
         step = entries.where(F.col("rank").between(low, high - 1)).select("token", *earlier)
-        pairs = _written(
+        pairs = (
             waiting.join(step, "token")
             .where("rank > rank_2")
             .where(differing <= overlap * (1 - threshold) / (1 + threshold) + 1e-9)
             .where(F.least("size", "size_2") >= threshold * F.greatest("size", "size_2"))
             .where(F.least(F.col("size") - F.col("at"), F.col("size_2") - F.col("at_2")) >= least)
             .select(*PLACE, *[f"{c}_2" for c in PLACE])
-            .distinct()
         )
-        # Only sets that a pair needs are shuffled.
-        own = sets.where(_may_match(pairs.select(*PLACE), *PLACE))
-        others = sets.where(_may_match(pairs.select(*[f"{c}_2" for c in PLACE]), *PLACE))
-        others = others.select(*[F.col(c).alias(f"{c}_2") for c in PLACE], F.col("words").alias("words_2"))
-        both = pairs.join(own, PLACE).join(others, [f"{c}_2" for c in PLACE])
-        common = F.size(F.array_intersect("words", "words_2"))
-        union = F.size("words") + F.size("words_2") - common
-        matched = both.where(common >= threshold * union - 1e-9).select(*PLACE).distinct().checkpoint()
-        found = matched if found is None else found.union(matched)
+        matched = _similar(pairs, words, threshold)
+        found = found.union(matched)
         waiting = waiting.where(F.col("rank") > high).join(matched, PLACE, "left_anti").checkpoint()
         low, high = high, high * STEP_GROWTH
-    return found if found is not None else entries.select(*PLACE)
+    return found
 
 
 def drop_repeated_lines(
