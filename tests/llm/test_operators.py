@@ -143,6 +143,35 @@ def test_lines_matched_by_their_first_candidate_are_not_joined_again(spark, monk
     assert joined == [0]
 
 
+def test_texts_that_lose_lines_are_not_joined(spark, monkeypatch):
+    rows = [(i, f"only here {i}\n\nseen in every text") for i in range(40)]
+    joined, slots_in_use = [], lines._slots_in_use
+
+    def counted(rows, *others):
+        if rows.columns == ["__id", "__text_key"]:
+            joined.append(rows.count())
+        return slots_in_use(rows, *others)
+
+    monkeypatch.setattr(lines, "_slots_in_use", counted)
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in found} == {i: [2] if i else [] for i in range(40)}
+    assert joined == [0]
+
+
+def test_lines_marked_by_mistake_stay(spark, monkeypatch):
+    rows = [(i, f"only here {i}\n\nseen in every text") for i in range(40)] + [(40, None), (41, ""), (None, "x"), (None, "x\nX"), (7, "x")]
+    frame, slots_in_use = spark.createDataFrame(rows, "doc_id long, text string"), lines._slots_in_use
+    exact = sorted(map(str, lines.drop_repeated_lines(frame).collect()))
+
+    def crowded(*arguments):
+        bits = slots_in_use(*arguments).value.copy()
+        bits[: len(bits) * 3 // 4] = 255
+        return spark.sparkContext.broadcast(bits)
+
+    monkeypatch.setattr(lines, "_slots_in_use", crowded)
+    assert sorted(map(str, lines.drop_repeated_lines(frame).collect())) == exact
+
+
 @pytest.mark.parametrize("at_once", [2, 1024])
 def test_only_similar_lines_stay_for_the_join(monkeypatch, at_once):
     monkeypatch.setattr(lines, "COMPARED_AT_ONCE", at_once)

@@ -14,6 +14,11 @@ Only lines that remain unmatched and have further candidates go on. They are
 compared with the earliest lines of the word, then with the next ones, in growing
 steps, until all have been compared. A family of thousands of near copies
 therefore costs a few comparisons per line, and no match is lost.
+
+The lines to take out are sent to the texts, not the texts to them: as a filter of
+a few bits per line that every task can hold. It knows all of these lines and, by
+chance, a few others. The few documents for which it names a wrong line are joined
+with the exact numbers.
 """
 
 from __future__ import annotations
@@ -36,9 +41,12 @@ from tradelens.session import checkpoint_root, job_folder
 # order less sharp; any fixed order gives the same matches.
 COUNTERS = 1 << 18
 COUNTERS_PER_ROW = 1 << 14
-# Slots of the filters that say which lines or documents a join may need. A slot
-# in use by chance only lets a row through that the join then drops.
-FILTER_SLOTS = 1 << 24
+# Slots of the filters that say which lines or documents a join may need (powers of
+# two). A slot in use by chance only lets a row through that the join then drops.
+# Filters grow with their rows, so that this stays rare, up to 64 MB.
+FEWEST_SLOTS, SLOTS_PER_ROW, MOST_SLOTS = 1 << 24, 8, 1 << 29
+# A line to take out has a slot for each of these shifts of its hash.
+SHIFTS = (0, 11, 22, 33)
 # Bits of a word's hash that are sorted together with the number of its line.
 WORD_BITS = 39
 FIRST_STEP, STEP_GROWTH = 4, 16
@@ -49,6 +57,7 @@ COMPARED_AT_ONCE = 1024
 BITS_THAT_TELL = 40
 TEXT_AT_ONCE = 1 << 21
 DOCUMENTS_PER_BUCKET = 4000
+DOCUMENTS_AT_ONCE = 500
 LAST = np.iinfo(np.int64).max
 
 PLACE = ["id", "text_key", "line"]
@@ -67,8 +76,7 @@ class Lines:
         document = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), ends, side="right")
         number = np.arange(len(ends)) - np.searchsorted(document, document)
         if wanted is not None:
-            slots = _slots(ids[document], keys[document], number)
-            chosen = np.flatnonzero(wanted[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1)
+            chosen = np.flatnonzero(_in_use(wanted, _place_hashes(ids[document], keys[document], number)))
             starts = np.append(0, ends + 1)[chosen]
             joined = b"".join([joined[s : e + 1] for s, e in zip(starts.tolist(), ends[chosen].tolist(), strict=True)])
             document, number, ends = document[chosen], number[chosen], np.cumsum(ends[chosen] + 1 - starts) - 1
@@ -108,12 +116,18 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
             start = end
 
 
-def _slots(ids: np.ndarray, keys: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """Slot of every line in the filter."""
+def _place_hashes(ids: np.ndarray, keys: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Hash of every line's place, from which its slots in a filter follow."""
     with np.errstate(over="ignore"):
         place = np.asarray(ids).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(keys).astype(np.uint64)
         place = np.atleast_1d(place + np.asarray(lines).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-        return mix(place) % np.uint64(FILTER_SLOTS)
+        return mix(place)
+
+
+def _in_use(filter_bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the slots of these hashes are in use."""
+    slots = hashes & np.uint64(8 * len(filter_bits) - 1)
+    return (filter_bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _counter(tokens: np.ndarray) -> np.ndarray:
@@ -298,48 +312,79 @@ def _shared_entries(documents: DataFrame, frequency: np.ndarray, threshold: floa
         none = first == len(entries)
         firsts = entries[np.where(none, 0, first)]
         columns = {"token": found["token"].astype(np.int64), **{f: found[f] for f in [*PLACE, "size", "at"]}}
-        slot = _slots(found["id"], found["text_key"], found["line"]).astype(np.int64) if len(found) else np.empty(0, np.int64)
-        columns |= {"rank": rank, "slot": slot, "more": more[several]}
+        hashes = _place_hashes(found["id"], found["text_key"], found["line"])
+        columns |= {"rank": rank, "place_hash": hashes.view(np.int64), "more": more[several]}
         table = {k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()}
         return pa.table(table | {f"first_{f}": pa.array(np.ascontiguousarray(firsts[f]), mask=none) for f in PLACE})
 
     dealt = documents.mapInArrow(deal, "bucket long, entries binary")
-    schema = "token long, id long, text_key int, line int, size int, at int, rank long, slot long, more boolean"
+    schema = "token long, id long, text_key int, line int, size int, at int, rank long, place_hash long, more boolean"
     schema += ", first_id long, first_text_key int, first_line int"
     return dealt.groupBy("bucket").applyInArrow(meet, schema)
 
 
-def _slots_in_use(rows: DataFrame, slot: Column) -> Broadcast:
-    """A bit for each of the ``FILTER_SLOTS`` slots, set where a row has it."""
-    slot = slot + 1  # bitmap parts count from 1
+def _slots_in_use(rows: DataFrame, hashed: Column, count: int) -> Broadcast:
+    """A bit for each slot of a filter, set where a row's hash has it. There are ``count`` rows at most."""
+    slots = min(max(FEWEST_SLOTS, 1 << (SLOTS_PER_ROW * count).bit_length()), MOST_SLOTS)
+    slot = hashed.bitwiseAND(F.lit(slots - 1)) + 1  # bitmap parts count from 1
     parts = rows.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.zeros(FILTER_SLOTS // 8, np.uint8)
+    bits = np.zeros(slots // 8, np.uint8)
     for row in parts.collect():
         start = (row["part"] - 1) * 4096
         bits[start : start + 4096] |= np.frombuffer(row["bits"], np.uint8)
     return rows.sparkSession.sparkContext.broadcast(bits)
 
 
-def _may_match(rows: DataFrame, *columns: str | Column) -> Column:
-    """Whether ``columns`` may equal the columns of some row of ``rows``: always
-    true if they do, and rarely if they do not."""
+def _may_match(rows: DataFrame, count: int, *columns: str) -> Column:
+    """Whether ``columns`` may equal the columns of some of the ``count`` ``rows``:
+    always true if they do, and rarely if they do not."""
+    used = _slots_in_use(rows, F.xxhash64(*rows.columns), count)
 
-    def slot(*values: str | Column) -> Column:
-        return F.pmod(F.xxhash64(*values), F.lit(FILTER_SLOTS))
+    @F.arrow_udf("boolean")
+    def in_use(hashes: pa.Array) -> pa.Array:
+        return pa.array(_in_use(used.value, hashes.to_numpy().view(np.uint64)))
 
-    used = _slots_in_use(rows, slot(*rows.columns))
+    return in_use(F.xxhash64(*columns))
 
-    @F.arrow_udf("boolean")
-    def in_use(slots: pa.Array) -> pa.Array:
-        at = slots.to_numpy()
-        return pa.array((used.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
 
-    return in_use(slot(*columns))
+def _lines_in_use(removed: DataFrame) -> Broadcast:
+    """A filter of the lines in ``removed`` (id, text key, line), with some slots for each."""
+
+    @F.arrow_udf("long")
+    def place_hash(ids: pa.Array, keys: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.array(_place_hashes(ids.to_numpy(), keys.to_numpy(), numbers.to_numpy()).view(np.int64))
+
+    hashes = removed.select(place_hash(*removed.columns).alias("hash"))
+    shifted = F.explode(F.array(*[F.shiftrightunsigned("hash", shift) for shift in SHIFTS]))
+    return _slots_in_use(hashes.select(shifted.alias("hash")), F.col("hash"), len(SHIFTS) * removed.count())
+
+
+def _marked_lines(used: Broadcast, identity: list[Column], text: Column, in_doubt: Broadcast | None = None) -> Column:
+    """Numbers of the lines of a text that the filter ``used`` knows: all that it was
+    made of and, rarely, others. Null for documents that the filter ``in_doubt`` knows."""
+
+    def marked(ids: pa.Array, keys: pa.Array, counts: pa.Array, hashes: pa.Array) -> pa.Array:
+        found, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int32)]
+        for start in range(0, len(ids), DOCUMENTS_AT_ONCE):
+            own_ids, own_keys, lines = (c.slice(start, DOCUMENTS_AT_ONCE).to_numpy() for c in (ids, keys, counts))
+            document = np.repeat(np.arange(len(lines)), lines)
+            number = np.arange(len(document)) - np.repeat(np.cumsum(lines) - lines, lines)
+            places = _place_hashes(own_ids[document], own_keys[document], number)
+            known = np.logical_and.reduce([_in_use(used.value, places >> np.uint64(shift)) for shift in SHIFTS])
+            found.append(number[known].astype(np.int32))
+            sizes.append(np.bincount(document[known], minlength=len(lines)).astype(np.int32))
+        ends = np.cumsum(np.concatenate(sizes), dtype=np.int32)
+        unknown = None if in_doubt is None else pa.array(_in_use(in_doubt.value, hashes.to_numpy().view(np.uint64)))
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)), mask=unknown)
+
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+    # Marked as nondeterministic, it runs once per row, also where rows are filtered by it.
+    return F.arrow_udf(marked, "array<int>").asNondeterministic()(*identity, breaks + 1, F.xxhash64(*identity))
 
 
 def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
     """The words of the lines that ``entries`` name (and of a few others), and a summary of them."""
-    shared = _slots_in_use(entries, F.col("slot"))
+    shared = _slots_in_use(entries, F.col("place_hash"), entries.count())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches):
@@ -356,9 +401,10 @@ def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Places of the lines whose words are similar to those of a line they are paired with."""
     pairs = _written(pairs.distinct())
+    count = pairs.count()
     # Only sets that a pair needs are shuffled.
-    own = sets.where(_may_match(pairs.select(*PLACE), *PLACE))
-    others = sets.where(_may_match(pairs.select(*[f"{c}_2" for c in PLACE]), *PLACE))
+    own = sets.where(_may_match(pairs.select(*PLACE), count, *PLACE))
+    others = sets.where(_may_match(pairs.select(*[f"{c}_2" for c in PLACE]), count, *PLACE))
     others = others.select(*[F.col(c).alias(f"{c}_2") for c in PLACE], F.col("words").alias("words_2"))
     both = pairs.join(own, PLACE).join(others, [f"{c}_2" for c in PLACE])
     common = F.size(F.array_intersect("words", "words_2"))
@@ -376,7 +422,7 @@ def _near_matches(documents: DataFrame, frequency: np.ndarray, threshold: float,
     # Only words at which an unmatched line has further candidates are looked at again.
     entries = entries.select("token", *PLACE, "size", "at", "rank", "more")
     waiting = entries.where("more").join(found, PLACE, "left_anti").select("token")
-    entries = entries.where(_may_match(waiting, "token"))
+    entries = entries.where(_may_match(waiting, entries.count(), "token"))
     entries = _written(entries.join(sets.select(*PLACE, *SUMMARY).dropDuplicates(PLACE), PLACE))
     waiting, low, high = entries.where("more").join(found, PLACE, "left_anti").checkpoint(), 0, FIRST_STEP
     earlier = [F.col(c).alias(f"{c}_2") for c in [*PLACE, "size", "at", "rank", *SUMMARY]]
@@ -414,7 +460,8 @@ def drop_repeated_lines(
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    buckets = max(32, documents.count() // DOCUMENTS_PER_BUCKET)
+    count = documents.count()
+    buckets = max(32, count // DOCUMENTS_PER_BUCKET)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     own_id = F.coalesce(F.col(id_column).cast("long"), F.lit(int(LAST)))
     # A hash of the text tells rows with equal ids apart; without such rows there is nothing to send.
@@ -433,11 +480,16 @@ def drop_repeated_lines(
     removed = near.union(equal).groupBy("id", "text_key").agg(F.array_sort(F.collect_set("line")).alias("removed_lines"))
     names = {"id": "__id", "text_key": "__text_key", "removed_lines": "__removed"}
     removed = _written(removed.withColumnsRenamed(names))
-    # Documents that surely keep all their lines need no shuffle.
-    named = documents.withColumns({names["id"]: identity[0], names["text_key"]: identity[1]})
-    named = named.withColumn("__affected", _may_match(removed.select("__id", "__text_key"), "__id", "__text_key"))
-    whole = named.where(~F.col("__affected")).withColumn("__removed", F.lit(None).cast("array<int>"))
-    joined = named.where("__affected").join(removed, ["__id", "__text_key"], "left").unionByName(whole)
+    own = ["__id", "__text_key"]
+    used = _lines_in_use(removed.select(*own, F.explode("__removed").alias("line")))
+    named = documents.withColumns(dict(zip(own, identity, strict=True)))
+    marked = named.select(*own, _marked_lines(used, identity, text).alias("__removed"))
+    mistaken = marked.where(F.size("__removed") > 0).join(removed, [*own, "__removed"], "left_anti")
+    # Only documents with a line marked by mistake are shuffled.
+    in_doubt = _slots_in_use(mistaken.select(*own), F.xxhash64(*own), count)
+    named = named.withColumn("__removed", _marked_lines(used, identity, text, in_doubt))
+    exact = named.where("__removed IS NULL").drop("__removed").join(removed, own, "left")
+    joined = named.where("__removed IS NOT NULL").unionByName(exact)
     numbers = F.coalesce("__removed", F.array().cast("array<int>"))
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(numbers, i))
     clean = F.when(F.size(numbers) > 0, F.array_join(kept, "\n")).otherwise(F.col(text_column))
